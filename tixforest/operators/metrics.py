@@ -34,8 +34,8 @@ def error_rate(preds: DataFrame, label: str = "label", predicted: str = "predict
 
 def error_text(error: Column, digits: int = 6) -> Column:
     """The error rounded half-up and written with exactly ``digits`` decimals; null stays null."""
-    rounded = F.round(error.cast("decimal(38,18)"), digits)
-    return F.when(error.isNotNull(), F.format_string(f"%.{digits}f", rounded.cast(f"decimal(38,{digits})")))
+    rounded = F.round(error.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})")
+    return rounded.cast("string")
 
 
 def error_report(preds: DataFrame, target: str, period: int, label: str = "label",
@@ -83,7 +83,6 @@ def best_fold(fold_metrics: DataFrame, fold: str = "fold", accuracy: str = "accu
         F.max(usable).alias("_best_acc"),
         F.avg("accuracy").alias("mean_accuracy"),
         F.count(F.lit(1)).cast("int").alias("n_folds"),
-        F.min("fold").alias("_first"),
     )
     best = F.when(F.col("_best_acc").isNull(), F.lit(0)).otherwise(F.col("_best"))
     chosen = agg.select(best.cast("int").alias("best_fold"), "mean_accuracy", "n_folds")

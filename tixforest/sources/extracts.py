@@ -52,6 +52,12 @@ def extract_path(folder: str, year: int) -> str:
     return f"{folder.rstrip('/')}/summons_fy{year}.parquet"
 
 
+def extract_files(folder: str, year: int) -> str:
+    """Glob of one fiscal year's extract files in ``folder``, for streaming: a landing folder may
+    receive a year as several files."""
+    return f"{folder.rstrip('/')}/summons_fy{year}*.parquet"
+
+
 def align_extract(df: DataFrame, fiscal_year: int, required: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
     """Put one extract into the ticket-table layout by column name and tag its fiscal year.
 
