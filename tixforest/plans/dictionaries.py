@@ -123,7 +123,8 @@ def encode_all_attributes(spark: SparkSession, folder: str) -> DataFrame:
     columns pass through unchanged."""
     rows = tickets(spark, folder)
     encoded = encode(rows, all_year_dictionary(spark, folder), ATTRIBUTES)
-    return encoded.select(*TICKET_COLUMNS)
+    passthrough = [c for c in TICKET_COLUMNS if c not in ("fiscal_year", "summons_number") and c not in ATTRIBUTES]
+    return encoded.select("fiscal_year", "summons_number", *ATTRIBUTES, *passthrough)
 
 
 def decode_encoded_rows(spark: SparkSession, folder: str) -> DataFrame:
