@@ -43,6 +43,7 @@ def number_values(values: DataFrame, num_partitions: int | None = None) -> DataF
         groups=["attribute"],
         out="id",
         num_partitions=num_partitions,
+        materialize=True,
     )
 
 

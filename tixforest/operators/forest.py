@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tixforest.operators.examples import with_vector
-from tixforest.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -91,12 +90,24 @@ class FittedForest:
         return list(self.forest.featureImportances.toArray())
 
 
+# Rows per partition of a training table. A forest pass emits per-partition statistics for every
+# node it grows (bins x classes x sampled features each), so fewer, larger partitions keep that
+# shuffle small; the floor keeps several cores busy on small tables.
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(spark, n_rows: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    wanted = -(-n_rows // ROWS_PER_FIT_PARTITION)
+    return int(max(min(4, cores), min(wanted, 4 * cores)))
+
+
 def training_layout(examples: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Fix the row layout before a fit: hash-partition on the example itself and sort within
     partitions, so the same examples always give the same trees, whatever their input order.
     Only the label and feature columns are kept, which keeps the cached table narrow."""
-    n = num_partitions or shuffle_partitions(examples.sparkSession)
     narrow = examples.select(F.col("label").cast("double").alias("label"), F.col("features"))
+    n = num_partitions or fit_partitions(examples.sparkSession, narrow.count())
     return narrow.repartition(n, F.xxhash64("label", "features")).sortWithinPartitions("label", "features")
 
 

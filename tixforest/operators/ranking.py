@@ -26,12 +26,15 @@ def number_rows(
     out: str = "id",
     start: int = 0,
     num_partitions: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``out`` = start, start+1, ... within each group, following ``order``.
 
     ``groups`` must be a non-null, low-cardinality key (such as an attribute name): the offset
     table has one row per partition and group and is broadcast. Rows that tie on every ordering column
-    get distinct consecutive numbers in an unspecified order.
+    get distinct consecutive numbers in an unspecified order. With ``materialize`` the numbered
+    rows are checkpointed as well, for small results (such as dictionaries) that many later
+    joins read.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -57,4 +60,5 @@ def number_rows(
     numbered = ranged.join(F.broadcast(offsets), on=on, how="inner").withColumn(
         out, (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)).cast("bigint")
     )
-    return numbered.select(*df.columns, out)
+    numbered = numbered.select(*df.columns, out)
+    return numbered.checkpoint(eager=True) if materialize else numbered
