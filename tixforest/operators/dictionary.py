@@ -102,19 +102,21 @@ def encode(
     All lookups go into one plan: with broadcast dictionaries that is a single stage of hash
     joins over the tickets and no shuffle of the ticket rows. The size of each dictionary is
     checked first; an attribute over ``broadcast_limit`` entries is joined by shuffle instead.
+    Values the dictionary lacks get -1; null gets the null entry's id, if there is one.
     """
     sizes = entry_counts(dictionary)
     out = df
-    for a in attributes:
-        small = sizes.get(a, 0) <= broadcast_limit
-        target = a if suffix == "" else f"{a}{suffix}"
-        tmp = f"_enc_{a}"
-        out = lookup(out, a, dictionary, attribute=a, out=tmp, broadcast=small)
-        if suffix == "":
-            out = out.withColumn(a, F.col(tmp)).drop(tmp)
-        else:
-            out = out.withColumnRenamed(tmp, target)
-    return out
+    for i, a in enumerate(attributes):
+        entries = _attribute_entries(dictionary, a, f"_ev{i}", f"_eid{i}")
+        if sizes.get(a, 0) <= broadcast_limit:
+            entries = F.broadcast(entries)
+        out = out.join(entries, out[a].eqNullSafe(entries[f"_ev{i}"]), "left")
+    ids = {a: F.coalesce(F.col(f"_eid{i}"), F.lit(MISSING_ID).cast("bigint")) for i, a in enumerate(attributes)}
+    if suffix == "":
+        cols = [ids[c].alias(c) if c in ids else F.col(c) for c in df.columns]
+    else:
+        cols = [F.col(c) for c in df.columns] + [ids[a].alias(f"{a}{suffix}") for a in attributes]
+    return out.select(*cols)
 
 
 def decode(
