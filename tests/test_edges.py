@@ -135,3 +135,27 @@ def test_lookup_keeps_row_count(spark):
     rows = spark.createDataFrame([("GY",)] * 5 + [("gy",), (None,)], "c string")
     got = lookup(rows, "c", d, out="id").collect()
     assert len(got) == 7 and sorted(r["id"] for r in got) == [-1, -1, 0, 0, 0, 0, 0]
+
+
+def test_published_csv_headers_map_to_slugs(spark, scratch_dir):
+    from tixforest.sources.csv_files import read_published_extract
+
+    # A tiny published-style extract made up for the test, in its own column order.
+    path = f"{scratch_dir}/fy2021.csv"
+    with open(path, "w") as fh:
+        fh.write("Summons Number,Plate Type,Vehicle Make,Vehicle Body Type,Issuing Agency,Vehicle Expiration Date,"
+                 "Street Name,Intersecting Street,Vehicle Color,Vehicle Year,Violation Description\n")
+        fh.write('1234567890,PAS,TOYOT ,4DSD,T,0,"Broadway, N",,GY,2015,"No ""Standing"""\n')
+    df = read_published_extract(spark, path, 2021)
+    row = df.head()
+    assert row["fiscal_year"] == 2021 and row["summons_number"] == 1234567890
+    assert row["vehicle_make"] == "TOYOT " and row["street_name"] == "Broadway, N"
+    assert row["intersecting_street"] is None and row["violation_description"] == 'No "Standing"'
+    assert row["meter_number"] is None
+
+
+def test_error_rate_agrees_with_spark_evaluator(spark):
+    from tixforest.operators.metrics import evaluator_accuracy
+
+    preds = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 3.0), (0.0, 0.0)], "label double, predicted_label double")
+    assert error_rate(preds).head()["accuracy"] == pytest.approx(evaluator_accuracy(preds))

@@ -32,6 +32,17 @@ def error_rate(preds: DataFrame, label: str = "label", predicted: str = "predict
     return agg.withColumn("accuracy", accuracy).withColumn("error", F.lit(1.0) - F.col("accuracy"))
 
 
+def evaluator_accuracy(preds: DataFrame, label: str = "label", predicted: str = "predicted_label") -> float | None:
+    """Accuracy from Spark's multiclass evaluator, as a cross-check of ``error_rate``; None for
+    no rows."""
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    if preds.isEmpty():
+        return None
+    evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol=predicted, metricName="accuracy")
+    return evaluator.evaluate(preds.select(F.col(label).cast("double"), F.col(predicted).cast("double")))
+
+
 def error_text(error: Column, digits: int = 6) -> Column:
     """The error rounded half-up and written with exactly ``digits`` decimals; null stays null."""
     rounded = F.round(error.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})")
