@@ -330,7 +330,7 @@ def example_forest_holdout(spark: SparkSession, folder: str, train_fraction: flo
 
 def train_best_forest(spark: SparkSession, folder: str, target: str = "vehicle_make", k: int = 8,
                       seed: int = 12345, settings: ForestSettings = PROJECT_SETTINGS,
-                      model_out: str | None = None, overwrite: bool = False, parallelism: int = 2) -> DataFrame:
+                      model_out: str | None = None, overwrite: bool = False, parallelism: int = 4) -> DataFrame:
     """Cross-validate a forest over FY2021-22 in ``k`` hash folds of the summons number, save the
     most accurate fold's model (not refitted) and return every fold's accuracy."""
     result, _ = _train_best(spark, folder, target, k, seed, settings, model_out, overwrite, parallelism)
@@ -373,13 +373,13 @@ def test_forest_out_of_time(spark: SparkSession, folder: str, target: str = "veh
     """Score FY2023 with the saved best-fold model of ``target`` (trained first when no model path
     is given) and report its error rate."""
     if model_path is None:
-        _, model_path = _train_best(spark, folder, target, 8, 12345, PROJECT_SETTINGS, None, False, 2)
+        _, model_path = _train_best(spark, folder, target, 8, 12345, PROJECT_SETTINGS, None, False, 4)
     return score_out_of_time(spark, folder, model_path)
 
 
 def evaluate_all_targets(spark: SparkSession, folder: str, targets: tuple[str, ...] = MODELLED_TARGETS,
                          run_dir: str | None = None, k: int = 8, seed: int = 12345,
-                         settings: ForestSettings = PROJECT_SETTINGS, parallelism: int = 2) -> DataFrame:
+                         settings: ForestSettings = PROJECT_SETTINGS, parallelism: int = 4) -> DataFrame:
     """Cross-validate, save and test out of time one forest per target. Tickets are encoded once
     for all targets. Each finished target appends its metric row to ``run_dir/metrics``, so a
     rerun with the same ``run_dir`` resumes with the targets not yet done."""

@@ -40,11 +40,13 @@ def parse_lines(lines: DataFrame, num_features: int = 40, line_col: str = "line"
     )
     parsed = lines.withColumn("_idx", idx).withColumn("_vals", vals).withColumn("reason", reason)
     status = F.when(skipped, "skipped").when(F.col("reason").isNotNull(), "quarantined").otherwise("valid")
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)),
-        lambda i: F.when(F.array_position(F.col("_idx"), i) > 0,
-                         F.element_at(F.col("_vals"), F.array_position(F.col("_idx"), i).cast("int")))
-        .otherwise(F.lit(0.0)),
+    # Scatter the (index, value) pairs into a zero vector in one pass over the pairs; the pair
+    # arrays are evaluated once, not once per slot.
+    pairs_iv = F.arrays_zip(F.col("_idx").alias("i"), F.col("_vals").alias("v"))
+    dense = F.aggregate(
+        pairs_iv,
+        F.array_repeat(F.lit(0.0), num_features),
+        lambda acc, pv: F.transform(acc, lambda x, j: F.when(j + 1 == pv["i"], pv["v"]).otherwise(x)),
     )
     ok = status == "valid"
     return parsed.select(
