@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.dictionary import (
-    attribute_values,
     build_dictionaries,
     decode,
     encode,

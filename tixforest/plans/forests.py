@@ -29,7 +29,7 @@ from tixforest.operators.forest import (
     fit_forest,
     predict,
 )
-from tixforest.operators.metrics import confusion_matrix, error_rate, error_text, filter_correct, is_correct, top_correct
+from tixforest.operators.metrics import confusion_matrix, error_rate, error_text, is_correct, top_correct
 from tixforest.plans.examples import valid_libsvm_points
 from tixforest.plans.inputs import all_year_dictionary, tickets
 from tixforest.session import fresh_dir
