@@ -159,3 +159,12 @@ def test_error_rate_agrees_with_spark_evaluator(spark):
 
     preds = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 3.0), (0.0, 0.0)], "label double, predicted_label double")
     assert error_rate(preds).head()["accuracy"] == pytest.approx(evaluator_accuracy(preds))
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_shuffle_and_broadcast_lookups_agree(spark, limit):
+    d = spark.createDataFrame([("a", None, 0), ("a", "x", 1), ("a", "y", 2), ("b", "x", 0)],
+                              "attribute string, value string, id long")
+    rows = spark.createDataFrame([(None, None), ("x", "x"), ("y", None), ("z", "q")] * 3, "a string, b string")
+    got = sorted((r["a_id"], r["b_id"]) for r in encode(rows, d, ["a", "b"], suffix="_id", broadcast_limit=limit).collect())
+    assert got == sorted([(0, -1), (1, 0), (2, -1), (-1, -1)] * 3)

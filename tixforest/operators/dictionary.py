@@ -106,12 +106,15 @@ def encode(
     """
     sizes = entry_counts(dictionary)
     out = df
+    ids = {}
     for i, a in enumerate(attributes):
-        entries = _attribute_entries(dictionary, a, f"_ev{i}", f"_eid{i}")
+        value, ident = f"_ev{i}", f"_eid{i}"
+        entries = _attribute_entries(dictionary, a, value, ident)
         if sizes.get(a, 0) <= broadcast_limit:
-            entries = F.broadcast(entries)
-        out = out.join(entries, out[a].eqNullSafe(entries[f"_ev{i}"]), "left")
-    ids = {a: F.coalesce(F.col(f"_eid{i}"), F.lit(MISSING_ID).cast("bigint")) for i, a in enumerate(attributes)}
+            out = out.join(F.broadcast(entries), out[a].eqNullSafe(entries[value]), "left")
+            ids[a] = F.coalesce(F.col(ident), F.lit(MISSING_ID).cast("bigint"))
+        else:
+            out, ids[a] = _shuffle_lookup(out, a, dictionary, entries, value, ident, df.columns)
     if suffix == "":
         cols = [ids[c].alias(c) if c in ids else F.col(c) for c in df.columns]
     else:
@@ -119,6 +122,30 @@ def encode(
     return out.select(*cols)
 
 
+NULL_SALTS = 1024  # rows with a null value are spread over this many join keys
+
+
+def _shuffle_lookup(out: DataFrame, a: str, dictionary: DataFrame, entries: DataFrame, value: str, ident: str,
+                    row_columns: list[str]):
+    """Shuffle join for a dictionary too large to broadcast. Null values never take part in the
+    join (their id is the null entry's, looked up once), and their join keys are salted so a
+    mostly-null column does not pile into one task; skewed non-null values are split by
+    adaptive execution's skew-join handling."""
+    null_row = dictionary.where((F.col("attribute") == a) & F.col("value").isNull()).select("id").head()
+    null_id = int(null_row["id"]) if null_row is not None else MISSING_ID
+    key, is_null = f"{value}_k", f"{value}_n"
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), F.lit(NULL_SALTS)).cast("string")
+    left = out.withColumn(is_null, F.col(a).isNull()).withColumn(
+        key, F.when(F.col(a).isNull(), salt).otherwise(F.col(a))
+    )
+    right = entries.where(F.col(value).isNotNull()).withColumn(f"{is_null}_r", F.lit(False))
+    cond = (left[key] == right[value]) & (left[is_null] == right[f"{is_null}_r"])
+    joined = left.join(right, cond, "left").drop(key, f"{is_null}_r")
+    ident_col = F.when(F.col(is_null), F.lit(null_id).cast("bigint")).otherwise(
+        F.coalesce(F.col(ident), F.lit(MISSING_ID).cast("bigint")))
+    return joined, ident_col
+
+
 def decode(
     encoded: DataFrame,
     dictionary: DataFrame,
