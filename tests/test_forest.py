@@ -72,3 +72,12 @@ def test_class_probabilities_leave_out_unseen_class(fitted):
     for r in rows.collect():
         assert r["n"] % model.n_classes == 0
         assert r["s"] / (r["n"] // model.n_classes) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_confidence_buckets_cover_every_prediction(spark, small, fitted):
+    data, model = fitted
+    out = forests.error_by_confidence(spark, small).collect()
+    assert sum(r["n_rows"] for r in out) == data.test.count()
+    for r in out:
+        assert r["confidence_from"] <= r["mean_confidence"] <= r["confidence_to"]
+        assert 0.0 <= r["accuracy"] <= 1.0

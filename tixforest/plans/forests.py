@@ -182,6 +182,27 @@ def error_by_group(spark: SparkSession, folder: str, group: str = "registration_
     )
 
 
+def error_by_confidence(spark: SparkSession, folder: str, buckets: int = 10) -> DataFrame:
+    """FY2023 plate-type predictions grouped by the forest's confidence (equal-width buckets over
+    [0, 1]): rows, mean confidence and accuracy per bucket, to see whether confident predictions
+    can be trusted more than the others."""
+    _, _, scored = _scored_plate_types(spark, folder)
+    bucket = F.least(F.floor(F.col("confidence") * buckets), F.lit(buckets - 1)).cast("int")
+    return scored.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.count_if(is_correct()).cast("bigint").alias("n_correct"),
+    ).select(
+        "bucket",
+        (F.col("bucket") / F.lit(float(buckets))).alias("confidence_from"),
+        ((F.col("bucket") + 1) / F.lit(float(buckets))).alias("confidence_to"),
+        "n_rows",
+        "mean_confidence",
+        "n_correct",
+        (F.col("n_correct") / F.col("n_rows")).alias("accuracy"),
+    )
+
+
 def feature_importance_by_attribute(spark: SparkSession, folder: str, target: str = "plate_type",
                                     settings: ForestSettings = PROJECT_SETTINGS) -> DataFrame:
     """The nine predicting attributes ranked by their share of the forest's impurity decrease."""
