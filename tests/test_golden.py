@@ -46,3 +46,34 @@ def test_reordered_columns_align_by_name(spark, scratch_dir):
     assert [r["vehicle_body_type"] for r in got.collect()] == ["SUBN", "VAN", "4DSD"]
     assert got.where(F.col("meter_number").isNull()).count() == 0
     assert tickets(spark, scratch_dir).where("fiscal_year = 2021 AND meter_number IS NOT NULL").count() == 0
+
+
+def test_ingest_rerun_replaces_partitions(spark, scratch_dir):
+    from tixforest.sources.extracts import ingest_extracts
+
+    write_eight_tickets(spark, f"{scratch_dir}/in")
+    table = f"{scratch_dir}/table"
+    first, _ = ingest_extracts(spark, f"{scratch_dir}/in", table)
+    assert first.count() == 8
+    again, quarantine = ingest_extracts(spark, f"{scratch_dir}/in", table, years=(2022,))
+    assert again.count() == 8 and quarantine.count() == 0
+    assert [r["fiscal_year"] for r in again.groupBy("fiscal_year").count().orderBy("fiscal_year").collect()] == [
+        2021, 2022, 2023]
+
+
+def test_missing_attribute_fails_before_writing(spark, scratch_dir):
+    import pytest
+
+    from tixforest.sources.extracts import ingest_extracts
+
+    write_eight_tickets(spark, f"{scratch_dir}/in")
+    spark.read.parquet(f"{scratch_dir}/in/summons_fy2023.parquet").drop("vehicle_color").write.parquet(
+        f"{scratch_dir}/bad/summons_fy2023.parquet")
+    for y in (2021, 2022):
+        spark.read.parquet(f"{scratch_dir}/in/summons_fy{y}.parquet").write.parquet(
+            f"{scratch_dir}/bad/summons_fy{y}.parquet")
+    with pytest.raises(ValueError, match="vehicle_color"):
+        ingest_extracts(spark, f"{scratch_dir}/bad", f"{scratch_dir}/table")
+    import os
+
+    assert not os.path.exists(f"{scratch_dir}/table")
