@@ -65,6 +65,7 @@ class FittedForest:
     feature_names: list[str]
     settings: ForestSettings
     dictionary: DataFrame | None = field(default=None, repr=False)
+    n_train: int | None = None
 
     @property
     def forest(self) -> RandomForestClassificationModel:
@@ -102,13 +103,16 @@ def fit_partitions(spark, n_rows: int) -> int:
     return int(max(min(4, cores), min(wanted, 4 * cores)))
 
 
-def training_layout(examples: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def training_layout(examples: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """Fix the row layout before a fit: hash-partition on the example itself and sort within
     partitions, so the same examples always give the same trees, whatever their input order.
-    Only the label and feature columns are kept, which keeps the cached table narrow."""
+    Only the label and feature columns are kept, which keeps the cached table narrow. Returns
+    the laid-out table and its row count."""
     narrow = examples.select(F.col("label").cast("double").alias("label"), F.col("features"))
-    n = num_partitions or fit_partitions(examples.sparkSession, narrow.count())
-    return narrow.repartition(n, F.xxhash64("label", "features")).sortWithinPartitions("label", "features")
+    n_rows = narrow.count()
+    n = num_partitions or fit_partitions(examples.sparkSession, n_rows)
+    laid_out = narrow.repartition(n, F.xxhash64("label", "features")).sortWithinPartitions("label", "features")
+    return laid_out, n_rows
 
 
 def fit_forest(
@@ -122,7 +126,8 @@ def fit_forest(
     """Fit the four-stage pipeline on examples with ``label`` (double) and ``features``
     (``array<double>``). The training table is laid out, persisted for the passes of the
     indexers and the forest, and released afterwards."""
-    train = with_vector(training_layout(examples, num_partitions)).persist(StorageLevel.MEMORY_AND_DISK)
+    laid_out, n_rows = training_layout(examples, num_partitions)
+    train = with_vector(laid_out).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         label_indexer = StringIndexer(
             inputCol="label",
@@ -162,7 +167,7 @@ def fit_forest(
     finally:
         train.unpersist()
     names = feature_names or [f"f{i + 1}" for i in range(_width(examples))]
-    return FittedForest(model, labels, target, names, settings, dictionary)
+    return FittedForest(model, labels, target, names, settings, dictionary, n_rows)
 
 
 def _width(examples: DataFrame) -> int:

@@ -47,11 +47,29 @@ class TargetData:
     dictionary: DataFrame
     train: DataFrame
     test: DataFrame
+    examples: DataFrame | None = None
 
     @property
     def features(self) -> list[str]:
         return feature_order(self.target)
 
+    def persisted(self) -> "TargetData":
+        """The same data with the encoded examples of both periods persisted once, so a fit and a
+        scoring pass do not encode the tickets twice. Call ``release`` when done."""
+        if self.examples is None:
+            return self
+        cached = self.examples.persist(StorageLevel.MEMORY_AND_DISK)
+        return TargetData(self.target, self.dictionary, _period(cached, TRAINING_YEARS),
+                          _period(cached, HOLDOUT_YEARS), cached)
+
+    def release(self) -> None:
+        if self.examples is not None:
+            self.examples.unpersist()
+
+
+def _period(examples: DataFrame, years: tuple[int, ...]) -> DataFrame:
+    return examples.where(F.col("fiscal_year").isin(list(years)))
+
 
 def prepare(spark: SparkSession, folder: str, target: str, dictionary: DataFrame | None = None,
             keep: tuple[str, ...] = KEEP) -> TargetData:
@@ -62,9 +80,7 @@ def prepare(spark: SparkSession, folder: str, target: str, dictionary: DataFrame
     rows = tickets(spark, folder).select(*keep, *[a for a in ATTRIBUTES if a not in keep])
     encoded = encode(rows, dictionary, ATTRIBUTES)
     examples = labelled_examples(encoded, target, ATTRIBUTES, keep)
-    train = examples.where(F.col("fiscal_year").isin(list(TRAINING_YEARS)))
-    test = examples.where(F.col("fiscal_year").isin(list(HOLDOUT_YEARS)))
-    return TargetData(target, dictionary, train, test)
+    return TargetData(target, dictionary, _period(examples, TRAINING_YEARS), _period(examples, HOLDOUT_YEARS), examples)
 
 
 def fit_target(data: TargetData, settings: ForestSettings) -> FittedForest:
@@ -81,36 +97,44 @@ def _label_values(dictionary: DataFrame, target: str, id_col: str, value_col: st
 
 def target_report(spark: SparkSession, folder: str, target: str = "plate_type",
                   settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit a forest for ``target`` on FY2021-22 and measure it on FY2023 in one job."""
-    data = prepare(spark, folder, target)
-    fitted = fit_target(data, settings)
-    n_train = data.train.count()
-    m = error_rate(predict(fitted, data.test))
-    return m.select(
-        F.lit(data.target).alias("target"),
-        F.lit(n_train).cast("bigint").alias("n_train"),
-        F.col("n_rows").alias("n_test"),
-        "n_correct",
-        "accuracy",
-        "error",
-    )
+    """Fit a forest for ``target`` on FY2021-22 and measure it on FY2023 in one job. The encoded
+    examples are persisted once for the fit and the scoring pass, and released afterwards."""
+    data = prepare(spark, folder, target).persisted()
+    try:
+        fitted = fit_target(data, settings)
+        m = error_rate(predict(fitted, data.test)).head()
+    finally:
+        data.release()
+    row = (data.target, fitted.n_train, m["n_rows"], m["n_correct"], m["accuracy"], m["error"])
+    return spark.createDataFrame([row], REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("target", T.StringType()),
+        T.StructField("n_train", T.LongType()),
+        T.StructField("n_test", T.LongType()),
+        T.StructField("n_correct", T.LongType()),
+        T.StructField("accuracy", T.DoubleType()),
+        T.StructField("error", T.DoubleType()),
+    ]
+)
 
 
 def _fit_summary(spark: SparkSession, folder: str, target: str, settings: ForestSettings,
                  model_out: str | None, overwrite: bool) -> DataFrame:
-    data = prepare(spark, folder, target)
-    fitted = fit_target(data, settings)
-    save_forest(spark, fitted, model_out or fresh_dir(spark, f"forest-{data.target}"), overwrite=overwrite)
-    m = error_rate(predict(fitted, data.train))
-    return m.select(
-        F.lit(data.target).alias("target"),
-        F.col("n_rows").alias("n_train"),
-        F.lit(fitted.n_classes).cast("bigint").alias("n_classes"),
-        F.lit(len(fitted.feature_names)).cast("int").alias("n_features"),
-        F.lit(settings.num_trees).cast("int").alias("n_trees"),
-        F.lit(fitted.depth_reached()).cast("int").alias("depth_reached"),
-        F.col("accuracy").alias("train_accuracy"),
-    )
+    data = prepare(spark, folder, target).persisted()
+    try:
+        fitted = fit_target(data, settings)
+        save_forest(spark, fitted, model_out or fresh_dir(spark, f"forest-{data.target}"), overwrite=overwrite)
+        m = error_rate(predict(fitted, data.train)).head()
+    finally:
+        data.release()
+    row = (data.target, m["n_rows"], fitted.n_classes, len(fitted.feature_names), settings.num_trees,
+           fitted.depth_reached(), m["accuracy"])
+    schema = ("target string, n_train bigint, n_classes bigint, n_features int, n_trees int, depth_reached int, "
+              "train_accuracy double")
+    return spark.createDataFrame([row], schema)
 
 
 def fit_forest_default_settings(spark: SparkSession, folder: str, target: str = "issuing_agency",
@@ -280,20 +304,22 @@ def evaluate_with_training_dictionaries(spark: SparkSession, folder: str, target
     (encoded as -1); an unseen label counts as wrong."""
     target = resolve_target(target)
     train_rows = tickets(spark, folder, TRAINING_YEARS).select(*ATTRIBUTES)
-    data = prepare(spark, folder, target, dictionary=build_dictionaries(train_rows))
-    fitted = fit_target(data, DEFAULT_SETTINGS)
-    n_train = data.train.count()
-    scored = predict(fitted, data.test)
-    m = scored.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_test"),
-        F.count_if(F.col("label") == -1.0).cast("bigint").alias("n_unseen_label"),
-        F.count_if(is_correct()).cast("bigint").alias("n_correct"),
-    )
-    acc = F.try_divide(F.col("n_correct").cast("double"), F.col("n_test").cast("double"))
-    return m.select(
-        F.lit(target).alias("target"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "n_unseen_label",
-        "n_correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("error"),
-    )
+    data = prepare(spark, folder, target, dictionary=build_dictionaries(train_rows)).persisted()
+    try:
+        fitted = fit_target(data, DEFAULT_SETTINGS)
+        m = predict(fitted, data.test).agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_test"),
+            F.count_if(F.col("label") == -1.0).cast("bigint").alias("n_unseen_label"),
+            F.count_if(is_correct()).cast("bigint").alias("n_correct"),
+        ).head()
+    finally:
+        data.release()
+    acc = m["n_correct"] / m["n_test"] if m["n_test"] else None
+    row = (target, fitted.n_train, m["n_test"], m["n_unseen_label"], m["n_correct"], acc,
+           None if acc is None else 1.0 - acc)
+    schema = ("target string, n_train bigint, n_test bigint, n_unseen_label bigint, n_correct bigint, "
+              "accuracy double, error double")
+    return spark.createDataFrame([row], schema)
 
 
 def target_predictability_ranking(spark: SparkSession, folder: str, targets: tuple[str, ...] = ATTRIBUTES,
@@ -339,14 +365,15 @@ def example_forest_holdout(spark: SparkSession, folder: str, train_fraction: flo
     """Default forest on 70% of the valid LibSVM lines (by a hash of the line number), error on
     the other 30%."""
     points = valid_libsvm_points(spark, folder).withColumn("part", holdout_part("line_no", train_fraction, seed))
-    train = points.where(F.col("part") == "train")
-    test = points.where(F.col("part") == "test")
-    fitted = fit_forest(train, DEFAULT_SETTINGS, target="label",
-                        feature_names=[f"slot_{i}" for i in range(1, 41)])
-    n_train = train.count()
-    m = error_rate(predict(fitted, test))
-    return m.select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_rows").alias("n_test"), "n_correct",
-                    "accuracy", "error")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit_forest(points.where(F.col("part") == "train"), DEFAULT_SETTINGS, target="label",
+                            feature_names=[f"slot_{i}" for i in range(1, 41)])
+        m = error_rate(predict(fitted, points.where(F.col("part") == "test"))).head()
+    finally:
+        points.unpersist()
+    row = (fitted.n_train, m["n_rows"], m["n_correct"], m["accuracy"], m["error"])
+    return spark.createDataFrame([row], "n_train bigint, n_test bigint, n_correct bigint, accuracy double, error double")
 
 
 def train_best_forest(spark: SparkSession, folder: str, target: str = "vehicle_make", k: int = 8,
