@@ -81,3 +81,22 @@ def test_confidence_buckets_cover_every_prediction(spark, small, fitted):
     for r in out:
         assert r["confidence_from"] <= r["mean_confidence"] <= r["confidence_to"]
         assert 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_evaluate_all_targets_resumes(spark, small, scratch_dir):
+    from tixforest.operators.forest import ForestSettings
+
+    tiny = ForestSettings(num_trees=3, max_depth=3, max_bins=32)
+    run = f"{scratch_dir}/run"
+    first = forests.evaluate_all_targets(spark, small, targets=("issuing_agency",), run_dir=run, k=3,
+                                         settings=tiny).collect()
+    both = forests.evaluate_all_targets(spark, small, targets=("issuing_agency", "plate_type"), run_dir=run, k=3,
+                                        settings=tiny).collect()
+    assert [r["target"] for r in first] == ["issuing_agency"]
+    assert sorted(r["target"] for r in both) == ["issuing_agency", "plate_type"]
+    again = {r["target"]: r for r in both}["issuing_agency"]
+    assert again == first[0]
+    assert spark.read.parquet(f"{run}/metrics").count() == 2
+    for r in both:
+        assert r["n_train"] > 0 and r["n_test"] > 0 and 0 <= r["best_fold"] < 3
+        assert r["error_2023"] == pytest.approx(1 - r["accuracy_2023"])
