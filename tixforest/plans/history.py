@@ -12,7 +12,7 @@ from tixforest.operators.versions import current_versions
 from tixforest.plans.inputs import tickets
 from tixforest.session import fresh_dir
 from tixforest.sources.csv_files import read_csv_extracts, write_csv_extracts
-from tixforest.sources.extracts import ALL_YEARS, TICKET_COLUMNS, ingest_extracts, read_extract
+from tixforest.sources.extracts import ALL_YEARS, TICKET_COLUMNS, ingest_extracts
 from tixforest.sources.ticket_table import merge_into, read_current
 
 
@@ -34,11 +34,12 @@ def extract_csv_round_trip(spark: SparkSession, folder: str, out: str | None = N
 
 
 def merge_extract_corrections(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Merge each yearly extract in turn into a ticket table keyed by summons number; the latest
-    delivered version of every ticket wins and older versions never replace newer ones."""
+    """Upsert the rows of all yearly extracts into a ticket table keyed by summons number (created
+    when absent); the latest delivered version of every ticket wins and older versions never
+    replace newer ones. Merging the same rows again, or the years one at a time and in any
+    order, gives the same table."""
     table = table or fresh_dir(spark, "current-tickets")
-    for year in ALL_YEARS:
-        merge_into(spark, table, read_extract(spark, folder, year), batch_id=f"fy{year}")
+    merge_into(spark, table, tickets(spark, folder), batch_id="fy" + "-".join(str(y) for y in ALL_YEARS))
     return read_current(spark, table)
 
 
