@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tixforest.session import ensure_checkpoint_dir, shuffle_partitions
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+MATERIALIZED_ROWS_PER_PARTITION = 1_000_000
 
 
 def number_rows(
@@ -61,4 +62,10 @@ def number_rows(
         out, (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(start)).cast("bigint")
     )
     numbered = numbered.select(*df.columns, out)
-    return numbered.checkpoint(eager=True) if materialize else numbered
+    if not materialize:
+        return numbered
+    # A small result read by many later joins is stored in few partitions: each broadcast of it
+    # then reads one or two files instead of one per range partition.
+    total = counts.agg(F.sum("_n")).head()[0] or 0
+    parts = max(1, -(-int(total) // MATERIALIZED_ROWS_PER_PARTITION))
+    return numbered.coalesce(parts).checkpoint(eager=True)

@@ -64,13 +64,18 @@ def align_extract(df: DataFrame, fiscal_year: int, required: tuple[str, ...] = A
     Missing optional columns become null; a missing required attribute is an error raised
     before any data is read.
     """
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in required if c not in present]
     if missing:
         raise ValueError(f"extract for fiscal year {fiscal_year} lacks columns: {', '.join(missing)}")
-    cols = [F.lit(int(fiscal_year)).cast("int").alias("fiscal_year")]
+    cols = [F.lit(int(fiscal_year)).alias("fiscal_year")]
     for name, dtype in SOURCE_COLUMNS:
-        cols.append((F.col(name) if name in present else F.lit(None)).cast(dtype).alias(name))
+        if name not in present:
+            cols.append(F.lit(None).cast(dtype.simpleString()).alias(name))
+        elif present[name] != dtype:
+            cols.append(F.col(name).cast(dtype.simpleString()).alias(name))
+        else:
+            cols.append(F.col(name))
     return df.select(*cols)
 
 
