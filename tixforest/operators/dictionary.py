@@ -71,23 +71,19 @@ def lookup(
     dictionary: DataFrame,
     attribute: str | None = None,
     out: str | None = None,
-    broadcast: bool = True,
+    broadcast_limit: int = BROADCAST_ENTRY_LIMIT,
 ) -> DataFrame:
     """Add the id of ``column``'s value (``out``, default ``<column>_id``); -1 when absent.
 
     Null matches the null entry if the dictionary has one. The row count never changes as long
     as the dictionary holds each value once (see ``sources.dictionary_store.check_unique``).
+    The attribute's entries are broadcast only up to ``broadcast_limit``.
     """
     attribute = attribute or column
     out = out or f"{column}_id"
-    tmp_v, tmp_id = f"_dv_{column}", f"_did_{column}"
-    entries = _attribute_entries(dictionary, attribute, tmp_v, tmp_id)
-    if broadcast:
-        entries = F.broadcast(entries)
-    joined = df.join(entries, df[column].eqNullSafe(entries[tmp_v]), "left")
-    return joined.withColumn(out, F.coalesce(F.col(tmp_id), F.lit(MISSING_ID).cast("bigint"))).drop(
-        tmp_v, tmp_id
-    )
+    encoded = encode(df, dictionary, [column], suffix="_lk",
+                     broadcast_limit=broadcast_limit, attribute_names={column: attribute})
+    return encoded.withColumnRenamed(f"{column}_lk", out)
 
 
 def encode(
@@ -96,6 +92,7 @@ def encode(
     attributes: Sequence[str] = ATTRIBUTES,
     suffix: str = "",
     broadcast_limit: int = BROADCAST_ENTRY_LIMIT,
+    attribute_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Replace each attribute by its id (``suffix=''``) or add ``<attribute><suffix>`` columns.
 
@@ -103,18 +100,21 @@ def encode(
     joins over the tickets and no shuffle of the ticket rows. The size of each dictionary is
     checked first; an attribute over ``broadcast_limit`` entries is joined by shuffle instead.
     Values the dictionary lacks get -1; null gets the null entry's id, if there is one.
+    ``attribute_names`` maps a column to the dictionary attribute it is looked up in, when the
+    two names differ.
     """
+    names = attribute_names or {}
     sizes = entry_counts(dictionary)
     out = df
     ids = {}
     for i, a in enumerate(attributes):
         value, ident = f"_ev{i}", f"_eid{i}"
-        entries = _attribute_entries(dictionary, a, value, ident)
-        if sizes.get(a, 0) <= broadcast_limit:
+        entries = _attribute_entries(dictionary, names.get(a, a), value, ident)
+        if sizes.get(names.get(a, a), 0) <= broadcast_limit:
             out = out.join(F.broadcast(entries), out[a].eqNullSafe(entries[value]), "left")
             ids[a] = F.coalesce(F.col(ident), F.lit(MISSING_ID).cast("bigint"))
         else:
-            out, ids[a] = _shuffle_lookup(out, a, dictionary, entries, value, ident, df.columns)
+            out, ids[a] = _shuffle_lookup(out, a, names.get(a, a), dictionary, entries, value, ident, df.columns)
     if suffix == "":
         cols = [ids[c].alias(c) if c in ids else F.col(c) for c in df.columns]
     else:
@@ -125,13 +125,13 @@ def encode(
 NULL_SALTS = 1024  # rows with a null value are spread over this many join keys
 
 
-def _shuffle_lookup(out: DataFrame, a: str, dictionary: DataFrame, entries: DataFrame, value: str, ident: str,
-                    row_columns: list[str]):
+def _shuffle_lookup(out: DataFrame, a: str, attribute: str, dictionary: DataFrame, entries: DataFrame, value: str,
+                    ident: str, row_columns: list[str]):
     """Shuffle join for a dictionary too large to broadcast. Null values never take part in the
     join (their id is the null entry's, looked up once), and their join keys are salted so a
     mostly-null column does not pile into one task; skewed non-null values are split by
     adaptive execution's skew-join handling."""
-    null_row = dictionary.where((F.col("attribute") == a) & F.col("value").isNull()).select("id").head()
+    null_row = dictionary.where((F.col("attribute") == attribute) & F.col("value").isNull()).select("id").head()
     null_id = int(null_row["id"]) if null_row is not None else MISSING_ID
     key, is_null = f"{value}_k", f"{value}_n"
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in row_columns]), F.lit(NULL_SALTS)).cast("string")

@@ -8,6 +8,7 @@ in training cannot be predicted and counts as wrong.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,8 @@ def fit_target(data: TargetData, settings: ForestSettings) -> FittedForest:
 
 
 def _label_values(dictionary: DataFrame, target: str, id_col: str, value_col: str) -> DataFrame:
-    """The target's dictionary as ``(id_col, value_col)``, for decoding ids to raw text."""
+    """The target's dictionary as ``(id_col, value_col)``, for decoding ids to raw text. Joins
+    with it carry no broadcast hint: Spark broadcasts it only when its statistics are small."""
     return dictionary.where(F.col("attribute") == target).select(
         F.col("id").cast("double").alias(id_col), F.col("value").alias(value_col)
     )
@@ -162,7 +164,7 @@ def predict_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Every FY2023 ticket with the plate type a forest trained on FY2021-22 predicts for it,
     as dictionary id and raw text, and the forest's confidence."""
     data, _, scored = _scored_plate_types(spark, folder)
-    values = F.broadcast(_label_values(data.dictionary, "plate_type", "_pid", "predicted_value"))
+    values = _label_values(data.dictionary, "plate_type", "_pid", "predicted_value")
     return scored.join(values, scored["predicted_label"] == values["_pid"], "left").select(
         "summons_number", "extracted_at", "label", "predicted_label", "predicted_value", "confidence"
     )
@@ -179,8 +181,8 @@ def confusion_matrix_out_of_time(spark: SparkSession, folder: str) -> DataFrame:
     """True against predicted plate types of FY2023 tickets, with raw texts and counts."""
     data, _, scored = _scored_plate_types(spark, folder)
     cm = confusion_matrix(scored)
-    truth = F.broadcast(_label_values(data.dictionary, "plate_type", "_lid", "label_value"))
-    guess = F.broadcast(_label_values(data.dictionary, "plate_type", "_pid", "predicted_value"))
+    truth = _label_values(data.dictionary, "plate_type", "_lid", "label_value")
+    guess = _label_values(data.dictionary, "plate_type", "_pid", "predicted_value")
     return (
         cm.join(truth, cm["label"] == truth["_lid"], "left")
         .join(guess, cm["predicted_label"] == guess["_pid"], "left")
@@ -323,22 +325,23 @@ def evaluate_with_training_dictionaries(spark: SparkSession, folder: str, target
 
 
 def target_predictability_ranking(spark: SparkSession, folder: str, targets: tuple[str, ...] = ATTRIBUTES,
-                                  settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+                                  settings: ForestSettings = DEFAULT_SETTINGS, parallelism: int = 4) -> DataFrame:
     """Every attribute as target: forest accuracy on FY2023 against the majority-value baseline,
-    ranked by the lift."""
+    ranked by the lift. Tickets are encoded once; the per-target fits run a few at a time."""
     dictionary = all_year_dictionary(spark, folder)
     rows = tickets(spark, folder).select(*KEEP, *ATTRIBUTES)
     encoded = encode(rows, dictionary, ATTRIBUTES).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def measure(t: str):
+        examples = labelled_examples(encoded, t, ATTRIBUTES, KEEP)
+        data = TargetData(t, dictionary, _period(examples, TRAINING_YEARS), _period(examples, HOLDOUT_YEARS))
+        fitted = fit_target(data, settings)
+        acc = error_rate(predict(fitted, data.test)).head()["accuracy"]
+        return t, fitted.n_classes, _majority_accuracy(data), acc
+
     try:
-        out = []
-        for t in targets:
-            examples = labelled_examples(encoded, t, ATTRIBUTES, KEEP)
-            data = TargetData(t, dictionary, examples.where(F.col("fiscal_year") < 2023),
-                              examples.where(F.col("fiscal_year") == 2023))
-            fitted = fit_target(data, settings)
-            acc = error_rate(predict(fitted, data.test)).head()["accuracy"]
-            base = _majority_accuracy(data)
-            out.append((t, fitted.n_classes, base, acc))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            out = list(pool.map(measure, targets))
     finally:
         encoded.unpersist()
     scored = [(t, n, b, a, (a - b) if a is not None and b is not None else None) for t, n, b, a in out]
