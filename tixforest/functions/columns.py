@@ -39,9 +39,13 @@ def holdout_part(key: Column | str, train_fraction: float = 0.7, seed: int = 123
     return F.when(u < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test"))
 
 
+# White space trimmed from the ends of text: blank, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strict_decimal(c: Column | str) -> Column:

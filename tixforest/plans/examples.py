@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES, feature_order, resolve_target
@@ -147,27 +148,36 @@ def holdout_split(spark: SparkSession, folder: str, train_fraction: float = 0.7,
 
 def index_categorical_features(spark: SparkSession, folder: str, max_categories: int = 4) -> DataFrame:
     """Which of the 40 slots are categorical (at most ``max_categories`` distinct values, absent
-    zeros included) and the index of each of their values: 0.0 first, the rest ascending."""
-    points = valid_libsvm_points(spark, folder)
-    cells = points.select(F.posexplode("features").alias("pos", "value")).select(
-        (F.col("pos") + 1).cast("int").alias("slot"), "value"
-    )
-    # A cheap sketch first: a slot far above the limit is continuous without an exact count.
-    sketch = cells.groupBy("slot").agg(F.approx_count_distinct("value", 0.01).alias("approx"))
-    maybe = sketch.where(F.col("approx") <= 10 * max_categories + 10).select("slot")
-    exact = cells.join(F.broadcast(maybe), "slot").distinct()
-    per_slot = exact.groupBy("slot").agg(F.count(F.lit(1)).alias("n_values"))
-    categorical = per_slot.where(F.col("n_values") <= max_categories).select("slot")
-    cat_values = exact.join(F.broadcast(categorical), "slot")
-    w = Window.partitionBy("slot").orderBy((F.col("value") != 0.0).asc(), F.col("value").asc())
-    cat_rows = cat_values.select(
-        "slot",
-        F.lit(True).alias("categorical"),
-        "value",
-        (F.row_number().over(w) - 1).cast("int").alias("category_index"),
-    )
-    cont_rows = sketch.select("slot").join(F.broadcast(categorical), "slot", "left_anti").select(
-        "slot", F.lit(False).alias("categorical"), F.lit(None).cast("double").alias("value"),
-        F.lit(None).cast("int").alias("category_index"),
-    )
-    return cat_rows.unionByName(cont_rows)
+    zeros included) and the index of each of their values: 0.0 first, the rest ascending.
+
+    The parsed points are persisted once for the two passes; the answer has at most a handful of
+    rows per slot, so it is computed here and returned as a small table."""
+    points = valid_libsvm_points(spark, folder).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        points.count()  # parse once, before the branches below read the cached rows
+        cells = points.select(F.posexplode("features").alias("pos", "value")).select(
+            (F.col("pos") + 1).cast("int").alias("slot"), "value"
+        )
+        # A cheap sketch first: a slot far above the limit is continuous without an exact count.
+        sketch = cells.groupBy("slot").agg(F.approx_count_distinct("value", 0.01).alias("approx"))
+        maybe = sketch.where(F.col("approx") <= 10 * max_categories + 10).select("slot")
+        exact = cells.join(F.broadcast(maybe), "slot").distinct()
+        per_slot = exact.groupBy("slot").agg(F.count(F.lit(1)).alias("n_values"))
+        categorical = per_slot.where(F.col("n_values") <= max_categories).select("slot")
+        cat_values = exact.join(F.broadcast(categorical), "slot")
+        w = Window.partitionBy("slot").orderBy((F.col("value") != 0.0).asc(), F.col("value").asc())
+        cat_rows = cat_values.select(
+            "slot",
+            F.lit(True).alias("categorical"),
+            "value",
+            (F.row_number().over(w) - 1).cast("int").alias("category_index"),
+        )
+        cont_rows = sketch.select("slot").join(F.broadcast(categorical), "slot", "left_anti").select(
+            "slot", F.lit(False).alias("categorical"), F.lit(None).cast("double").alias("value"),
+            F.lit(None).cast("int").alias("category_index"),
+        )
+        result = cat_rows.unionByName(cont_rows)
+        rows = result.collect()
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, result.schema)

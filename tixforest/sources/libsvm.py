@@ -14,40 +14,44 @@ from pyspark.sql import functions as F
 
 from tixforest.functions.columns import DECIMAL_PATTERN, trim_space
 
-_PAIR_PATTERN = r"^[0-9]+:" + DECIMAL_PATTERN[1:]
+_NUMBER = DECIMAL_PATTERN[1:-1]  # the decimal-number pattern without its anchors
+# A whole well-formed line: a numeric label, then index:value pairs separated by blanks or tabs.
+_LINE_PATTERN = rf"^{_NUMBER}([ \t]+[0-9]+:{_NUMBER})*$"
 
 
 def parse_lines(lines: DataFrame, num_features: int = 40, line_col: str = "line") -> DataFrame:
     """Classify and parse raw lines. Adds ``status`` ('valid', 'skipped' for blank and '#'
     comment lines, 'quarantined'), ``reason`` (why a line was quarantined), ``label`` and
-    ``features`` (``num_features`` doubles, absent slots 0.0) for valid lines."""
+    ``features`` (``num_features`` doubles, absent slots 0.0) for valid lines.
+
+    Everything is a native expression (regular expressions, array and map functions) with no
+    per-element lambda, so the parse runs in generated code with common parts computed once."""
     text = trim_space(F.col(line_col))
-    tokens = F.split(text, r"[ \t]+")
-    label_tok = F.element_at(tokens, 1)
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    bad_pair = F.exists(pairs, lambda p: ~p.rlike(_PAIR_PATTERN))
-    out_of_range = F.exists(idx, lambda i: i.isNull() | (i < 1) | (i > num_features))
-    not_rising = (F.array_sort(idx) != idx) | (F.size(F.array_distinct(idx)) != F.size(idx))
+    label_tok = F.split(text, r"[ \t]+").getItem(0)
+    idx = F.regexp_extract_all(text, F.lit(r"[ \t]([0-9]+):"), 1).try_cast("array<int>")
+    vals = F.regexp_extract_all(text, F.lit(r":([^ \t]+)"), 1).try_cast("array<double>")
     skipped = text.isNull() | (text == "") | text.startswith("#")
+    well_formed = text.rlike(_LINE_PATTERN)
+    in_range = F.coalesce(F.array_min(idx) >= 1, F.lit(True)) & F.coalesce(F.array_max(idx) <= num_features, F.lit(True))
+    rising = (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
     reason = (
         F.when(skipped, F.lit(None))
         .when(~label_tok.rlike(DECIMAL_PATTERN), F.lit("label is not a number"))
-        .when(bad_pair, F.lit("feature is not index:number"))
-        .when(out_of_range, F.lit(f"index outside 1..{num_features}"))
-        .when(not_rising, F.lit("indices not strictly rising"))
+        .when(~well_formed, F.lit("feature is not index:number"))
+        .when(idx.isNull() | (F.size(F.array_compact(idx)) != F.size(idx)) | ~in_range,
+              F.lit(f"index outside 1..{num_features}"))
+        .when(~rising, F.lit("indices not strictly rising"))
     )
     parsed = lines.withColumn("_idx", idx).withColumn("_vals", vals).withColumn("reason", reason)
     status = F.when(skipped, "skipped").when(F.col("reason").isNotNull(), "quarantined").otherwise("valid")
-    # Scatter the (index, value) pairs into a zero vector in one pass over the pairs; the pair
-    # arrays are evaluated once, not once per slot.
-    pairs_iv = F.arrays_zip(F.col("_idx").alias("i"), F.col("_vals").alias("v"))
-    dense = F.aggregate(
-        pairs_iv,
-        F.array_repeat(F.lit(0.0), num_features),
-        lambda acc, pv: F.transform(acc, lambda x, j: F.when(j + 1 == pv["i"], pv["v"]).otherwise(x)),
+    # Scatter the pairs into a dense vector: the given slots plus zeros for the missing ones,
+    # sorted by slot.
+    missing = F.array_except(F.sequence(F.lit(1), F.lit(num_features)), F.col("_idx"))
+    full = F.map_concat(
+        F.map_from_arrays(F.col("_idx"), F.col("_vals")),
+        F.map_from_arrays(missing, F.array_repeat(F.lit(0.0), F.size(missing))),
     )
+    dense = F.array_sort(F.map_entries(full)).getField("value")
     ok = status == "valid"
     return parsed.select(
         *lines.columns,
