@@ -3,7 +3,7 @@
 Each ``.sql`` file holds the query-specific part; ``common.sql`` defines the shared common
 table expressions (the combined ticket table, stacked attribute values, dictionaries, encoded
 tickets and folds) over tables registered under their own names: ``summons_fy2021``,
-``summons_fy2022``, ``summons_fy2023`` and ``prior_dictionary``. The tests run these queries
+``summons_fy2022``, ``summons_fy2023``, ``prior_dictionary`` and ``libsvm_lines``. The tests run these queries
 next to the Spark jobs and compare the rows.
 """
 
@@ -52,6 +52,9 @@ REFERENCE_FILES: dict[str, str] = {
     "encode_training_examples": "vehicle_make_training_examples.sql",
     "encode_holdout_examples": "vehicle_make_holdout_examples.sql",
     "libsvm_round_trip": "plate_type_points.sql",
+    "parse_libsvm_lines": "libsvm_points.sql",
+    "holdout_split": "libsvm_holdout.sql",
+    "index_categorical_features": "libsvm_categorical_slots.sql",
 }
 
 

@@ -52,4 +52,23 @@ encoded AS (
 folds AS (
   SELECT *, (('0x' || substr(md5('12345:' || summons_number::VARCHAR), 1, 8))::BIGINT % 8)::INTEGER AS fold
   FROM tickets WHERE fiscal_year < 2023
+),
+libsvm_trimmed AS (
+  SELECT line_no, trim(line, ' 	' || chr(10) || chr(11) || chr(12) || chr(13)) AS t FROM libsvm_lines
+),
+libsvm_parsed AS (
+  SELECT line_no, t,
+         TRY_CAST(regexp_extract_all(t, '[ \t]([0-9]+):', 1) AS INTEGER[]) AS idx,
+         TRY_CAST(regexp_extract_all(t, ':([^ \t]+)', 1) AS DOUBLE[]) AS vals
+  FROM libsvm_trimmed
+  WHERE t IS NOT NULL AND t <> '' AND NOT starts_with(t, '#')
+    AND regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?([ \t]+[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)*')
+),
+libsvm_points AS (
+  SELECT line_no, string_split_regex(t, '[ \t]+')[1]::DOUBLE AS label,
+         list_transform(range(1, 41), lambda i: coalesce(vals[list_position(idx, i)], 0.0)) AS features
+  FROM libsvm_parsed
+  WHERE len(list_filter(idx, lambda x: x IS NULL)) = 0
+    AND coalesce(list_min(idx) >= 1 AND list_max(idx) <= 40, true)
+    AND idx = list_sort(idx) AND len(list_distinct(idx)) = len(idx)
 )
