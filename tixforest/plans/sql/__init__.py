@@ -55,6 +55,7 @@ REFERENCE_FILES: dict[str, str] = {
     "parse_libsvm_lines": "libsvm_points.sql",
     "holdout_split": "libsvm_holdout.sql",
     "index_categorical_features": "libsvm_categorical_slots.sql",
+    "encode_examples_all_targets": "all_target_examples.sql",
 }
 
 
