@@ -1,32 +1,53 @@
 """A stored table of current ticket versions that batches are merged into.
 
-Without a transactional table format, the table is kept copy-on-write: each merge writes a new
-version folder (the current rows plus the distinct ``(summons_number, extracted_at)`` pairs
-seen so far) and then appends one row to a small commit log. Readers take the highest committed
-version, so a merge that fails half way leaves the previous version in place, and a batch id
-already in the log is never applied twice.
+Without a transactional table format the table is kept copy-on-write, by ranges of summons
+numbers. Summons numbers are issued in sequence, so new tickets land in the newest ranges and
+only corrections and repeats reach back into older ones; a merge therefore rewrites just the
+ranges its batch touches. Each merge writes, for those ranges only, a new version of the current
+rows and of the distinct ``(summons_number, extracted_at)`` pairs seen so far (from which the
+version count follows), and then appends one manifest row per rewritten range plus one commit
+row. Readers take, per range, the latest committed version. A merge that fails half way leaves
+the previous versions in place, and a batch id already committed is never applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.versions import CURRENT_COLUMNS, reduce_current
 
+# Width of one summons-number range (one rewrite unit of the table).
+RANGE_WIDTH = 1_000_000
 
-def _log(spark: SparkSession, path: str) -> DataFrame | None:
+_ROW_COLUMNS = ["summons_number", "fiscal_year", "extracted_at", *ATTRIBUTES]
+_MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.IntegerType()),
+        T.StructField("range_id", T.LongType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
+
+def range_of(summons: str = "summons_number"):
+    """The summons-number range a ticket belongs to."""
+    return F.floor(F.col(summons) / F.lit(RANGE_WIDTH)).cast("bigint")
+
+
+def _manifest(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{path}/_commits")
+        return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{path}/_manifest")
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
-    log = _log(spark, path)
+    log = _manifest(spark, path)
     if log is None:
         return 0
     v = log.agg(F.max("version")).head()[0]
@@ -34,40 +55,74 @@ def latest_version(spark: SparkSession, path: str) -> int:
 
 
 def applied_batches(spark: SparkSession, path: str) -> set[str]:
-    log = _log(spark, path)
+    log = _manifest(spark, path)
     if log is None:
         return set()
     return {r["batch"] for r in log.select("batch").where(F.col("batch").isNotNull()).distinct().collect()}
 
 
+def _live_ranges(spark: SparkSession, path: str) -> dict[int, int]:
+    """Range id -> latest version holding it (one row per range; the range count is bounded by
+    the span of summons numbers over the range width)."""
+    log = _manifest(spark, path)
+    if log is None:
+        return {}
+    rows = log.where(F.col("range_id").isNotNull()).groupBy("range_id").agg(F.max("version").alias("v")).collect()
+    return {int(r["range_id"]): int(r["v"]) for r in rows}
+
+
+def _paths(path: str, kind: str, ranges: dict[int, int]) -> list[str]:
+    return [f"{path}/{kind}/v{v:06d}/range_id={r}" for r, v in sorted(ranges.items())]
+
+
+_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("summons_number", T.LongType()),
+        T.StructField("fiscal_year", T.IntegerType()),
+        T.StructField("extracted_at", T.TimestampNTZType()),
+    ]
+    + [T.StructField(a, T.StringType()) for a in ATTRIBUTES]
+)
+
+
+_PAIRS_SCHEMA = T.StructType(
+    [T.StructField("summons_number", T.LongType()), T.StructField("extracted_at", T.TimestampNTZType())]
+)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current ticket table: one row per summons number with ``n_versions``."""
-    v = latest_version(spark, path)
-    if v == 0:
-        raise FileNotFoundError(f"no committed ticket table at {path}")
-    rows = spark.read.parquet(f"{path}/v{v:06d}/current")
-    versions = spark.read.parquet(f"{path}/v{v:06d}/versions").groupBy("summons_number").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_versions")
-    )
+    ranges = _live_ranges(spark, path)
+    if not ranges:
+        if latest_version(spark, path) == 0:
+            raise FileNotFoundError(f"no committed ticket table at {path}")
+        return spark.createDataFrame([], _ROWS_SCHEMA).withColumn(
+            "n_versions", F.lit(0).cast("bigint")).select(*CURRENT_COLUMNS)
+    rows = spark.read.schema(_ROWS_SCHEMA).parquet(*_paths(path, "current", ranges))
+    versions = spark.read.schema(_PAIRS_SCHEMA).parquet(*_paths(path, "versions", ranges)).groupBy(
+        "summons_number").agg(F.count(F.lit(1)).cast("bigint").alias("n_versions"))
     return rows.join(versions, "summons_number").select(*CURRENT_COLUMNS)
 
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, batch_id: str | None = None) -> int:
-    """Merge ticket rows into the table at ``path`` (created on first use). Returns the new
-    version, or the current one when ``batch_id`` was already applied."""
+    """Merge ticket rows into the table at ``path`` (created on first use). Only the summons
+    ranges the batch touches are rewritten. Returns the new version, or the current one when
+    ``batch_id`` was already applied."""
     if batch_id is not None and batch_id in applied_batches(spark, path):
         return latest_version(spark, path)
-    v = latest_version(spark, path)
-    cols = ["summons_number", "fiscal_year", "extracted_at", *ATTRIBUTES]
-    incoming = batch.select(*cols)
-    pairs = batch.select("summons_number", "extracted_at")
-    if v > 0:
-        incoming = spark.read.parquet(f"{path}/v{v:06d}/current").select(*cols).unionByName(incoming)
-        pairs = spark.read.parquet(f"{path}/v{v:06d}/versions").unionByName(pairs)
-    nxt = v + 1
-    reduce_current(incoming).write.mode("overwrite").parquet(f"{path}/v{nxt:06d}/current")
-    pairs.distinct().write.mode("overwrite").parquet(f"{path}/v{nxt:06d}/versions")
-    spark.createDataFrame([(nxt, batch_id)], "version int, batch string").write.mode("append").parquet(
-        f"{path}/_commits"
-    )
+    nxt = latest_version(spark, path) + 1
+    incoming = batch.select(*_ROW_COLUMNS).where(F.col("summons_number").isNotNull())
+    touched = sorted(int(r[0]) for r in incoming.select(range_of()).distinct().collect())
+    live = {r: v for r, v in _live_ranges(spark, path).items() if r in set(touched)}
+    rows, pairs = incoming, incoming.select("summons_number", "extracted_at")
+    if live:
+        rows = spark.read.schema(_ROWS_SCHEMA).parquet(*_paths(path, "current", live)).unionByName(rows)
+        pairs = spark.read.schema(_PAIRS_SCHEMA).parquet(*_paths(path, "versions", live)).unionByName(pairs)
+    if touched:
+        reduce_current(rows).withColumn("range_id", range_of()).write.mode("errorifexists").partitionBy(
+            "range_id").parquet(f"{path}/current/v{nxt:06d}")
+        pairs.distinct().withColumn("range_id", range_of()).write.mode("errorifexists").partitionBy(
+            "range_id").parquet(f"{path}/versions/v{nxt:06d}")
+    manifest = [(nxt, r, None) for r in touched] + [(nxt, None, batch_id)]
+    spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
     return nxt
