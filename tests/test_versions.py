@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.helpers import rows_of
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.versions import current_versions
@@ -45,3 +47,19 @@ def test_merge_order_and_repeats_do_not_matter(spark, scratch_dir):
     merge_into(spark, f"{scratch_dir}/a", rows, batch_id="all-again")
     a, b = rows_of(read_current(spark, f"{scratch_dir}/a")), rows_of(read_current(spark, f"{scratch_dir}/b"))
     assert a == b == rows_of(current_versions(rows))
+
+
+def test_merge_rewrites_only_touched_ranges(spark, scratch_dir):
+    import os
+
+    from tixforest.sources.ticket_table import RANGE_WIDTH
+
+    rows = _rows(spark).withColumn("summons_number", F.col("summons_number") * RANGE_WIDTH)
+    path = f"{scratch_dir}/t"
+    merge_into(spark, path, rows, batch_id="all")
+    one = rows.where(F.col("summons_number") == 2 * RANGE_WIDTH).limit(1).withColumn("vehicle_color", F.lit("NEW"))
+    v = merge_into(spark, path, one, batch_id="one")
+    written = sorted(d for d in os.listdir(f"{path}/current/v{v:06d}") if d.startswith("range_id="))
+    assert written == ["range_id=2"]
+    cur = {r["summons_number"]: r for r in read_current(spark, path).collect()}
+    assert len(cur) == 3 and cur[RANGE_WIDTH]["vehicle_color"] == "GRY"
