@@ -119,10 +119,12 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, batch_id: str |
         rows = spark.read.schema(_ROWS_SCHEMA).parquet(*_paths(path, "current", live)).unionByName(rows)
         pairs = spark.read.schema(_PAIRS_SCHEMA).parquet(*_paths(path, "versions", live)).unionByName(pairs)
     if touched:
-        reduce_current(rows).withColumn("range_id", range_of()).write.mode("errorifexists").partitionBy(
-            "range_id").parquet(f"{path}/current/v{nxt:06d}")
-        pairs.distinct().withColumn("range_id", range_of()).write.mode("errorifexists").partitionBy(
-            "range_id").parquet(f"{path}/versions/v{nxt:06d}")
+        # One writer per range (a range holds at most RANGE_WIDTH tickets), so each range version
+        # is one file of bounded size rather than a file per task.
+        current = reduce_current(rows).withColumn("range_id", range_of()).repartition("range_id")
+        current.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/current/v{nxt:06d}")
+        seen = pairs.distinct().withColumn("range_id", range_of()).repartition("range_id")
+        seen.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/versions/v{nxt:06d}")
     manifest = [(nxt, r, None) for r in touched] + [(nxt, None, batch_id)]
     spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
     return nxt
