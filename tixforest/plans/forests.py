@@ -146,7 +146,7 @@ def fit_forest_default_settings(spark: SparkSession, folder: str, target: str =
     return _fit_summary(spark, folder, target, DEFAULT_SETTINGS, model_out, overwrite)
 
 
-def fit_forest_reference_settings(spark: SparkSession, folder: str, target: str = "vehicle_make",
+def fit_forest_project_settings(spark: SparkSession, folder: str, target: str = "vehicle_make",
                                   model_out: str | None = None, overwrite: bool = False) -> DataFrame:
     """Fit a forest with the project's settings (96 trees, depth 5, 128 bins) on all FY2021-22
     examples, save it with its dictionaries, and summarise the fit."""
