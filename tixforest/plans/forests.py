@@ -49,6 +49,7 @@ class TargetData:
     train: DataFrame
     test: DataFrame
     examples: DataFrame | None = None
+    input_partitions: int | None = None
 
     @property
     def features(self) -> list[str]:
@@ -59,9 +60,14 @@ class TargetData:
         scoring pass do not encode the tickets twice. Call ``release`` when done."""
         if self.examples is None:
             return self
-        cached = self.examples.persist(StorageLevel.MEMORY_AND_DISK)
+        examples = self.examples
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        if self.input_partitions is not None and self.input_partitions < cores:
+            # Few large input files: spread the rows so scoring and fitting use every core.
+            examples = examples.repartition(cores)
+        cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
         return TargetData(self.target, self.dictionary, _period(cached, TRAINING_YEARS),
-                          _period(cached, HOLDOUT_YEARS), cached)
+                          _period(cached, HOLDOUT_YEARS), cached, self.input_partitions)
 
     def release(self) -> None:
         if self.examples is not None:
@@ -81,7 +87,10 @@ def prepare(spark: SparkSession, folder: str, target: str, dictionary: DataFrame
     rows = tickets(spark, folder).select(*keep, *[a for a in ATTRIBUTES if a not in keep])
     encoded = encode(rows, dictionary, ATTRIBUTES)
     examples = labelled_examples(encoded, target, ATTRIBUTES, keep)
-    return TargetData(target, dictionary, _period(examples, TRAINING_YEARS), _period(examples, HOLDOUT_YEARS), examples)
+    # Partitions of the file scan (planning only, no job): tells whether the input is spread.
+    n_in = rows.rdd.getNumPartitions()
+    return TargetData(target, dictionary, _period(examples, TRAINING_YEARS), _period(examples, HOLDOUT_YEARS),
+                      examples, n_in)
 
 
 def fit_target(data: TargetData, settings: ForestSettings) -> FittedForest:
