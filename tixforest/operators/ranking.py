@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tixforest.session import ensure_checkpoint_dir, shuffle_partitions
+from tixforest.session import ensure_checkpoint_dir
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 MATERIALIZED_ROWS_PER_PARTITION = 1_000_000
@@ -39,10 +39,12 @@ def number_rows(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    # Without an explicit count, adaptive execution may merge neighbouring range partitions,
+    # which keeps them in key order, so small inputs do not spread over many tiny tasks.
+    ranged_input = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(n, *keys)
+        ranged_input
         .sortWithinPartitions(*keys)
         .withColumn("_rowpos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
