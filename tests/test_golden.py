@@ -77,3 +77,23 @@ def test_missing_attribute_fails_before_writing(spark, scratch_dir):
     import os
 
     assert not os.path.exists(f"{scratch_dir}/table")
+
+
+def test_extending_a_dictionary_twice_changes_nothing(spark, scratch_dir):
+    from tests.helpers import rows_of
+    from tixforest.plans.dictionaries import merge_new_year, write_dictionary_versioned
+    from tixforest.plans.inputs import training_dictionary
+
+    write_eight_tickets(spark, f"{scratch_dir}/in")
+    store = f"{scratch_dir}/store"
+    base = training_dictionary(spark, f"{scratch_dir}/in").withColumn("added_in", F.lit(2022))
+    write_dictionary_versioned(base, store, version=1)
+    holdout = tickets(spark, f"{scratch_dir}/in", (2023,))
+    once = rows_of(merge_new_year(spark, store, holdout, 2023))
+    twice = rows_of(merge_new_year(spark, store, holdout, 2023))
+    assert once == twice
+    added = {(a, v): i for a, v, i, y in once if y == 2023}
+    assert added == {("vehicle_make", "TESLA"): 4, ("vehicle_expiration_date", "20240630"): 5,
+                     ("plate_type", "SRF"): 3, ("vehicle_year", "2022"): 4}
+    kept = {(a, v): i for a, v, i, y in once if y == 2022}
+    assert kept == {(a, v): i for a, v, i, y in rows_of(base)}
