@@ -97,6 +97,41 @@ class FittedForest:
 ROWS_PER_FIT_PARTITION = 50_000
 
 
+def _memory_mb(text: str) -> int:
+    """Size in MiB of a Spark memory setting such as '512m', '4g' or '1024' (MiB)."""
+    text = text.strip().lower().rstrip("b")
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text))
+
+
+def stats_memory_mb(spark, requested: int) -> int:
+    """Memory one forest task may use for node statistics: at most ``requested``, and no more
+    than the executor's user memory (about 40% of the heap above 300 MiB) split over the tasks
+    it runs at once. Too large a value makes a many-class forest run out of memory; a smaller
+    one only means more passes over the data."""
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = executor_memory_mb(spark)
+    tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    budget = max(heap - 300, 64) * 0.4
+    return int(max(8, min(requested, budget // max(tasks, 1))))
+
+
+def executor_memory_mb(spark) -> int:
+    """Heap of one executor (the driver, in local mode) from the session's settings."""
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    return _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+
+
+def fit_parallelism(spark, requested: int) -> int:
+    """How many forests to fit at once: ``requested``, reduced to one per 2 GiB of executor heap
+    so that concurrent fits do not exhaust memory with their node statistics."""
+    return int(max(1, min(requested, executor_memory_mb(spark) // 2048)))
+
+
 def fit_partitions(spark, n_rows: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     wanted = -(-n_rows // ROWS_PER_FIT_PARTITION)
@@ -147,7 +182,7 @@ def fit_forest(
             seed=settings.seed,
             bootstrap=settings.bootstrap,
             subsamplingRate=settings.subsampling_rate,
-            maxMemoryInMB=settings.max_memory_mb,
+            maxMemoryInMB=stats_memory_mb(examples.sparkSession, settings.max_memory_mb),
             cacheNodeIds=settings.cache_node_ids,
         )
         pipeline = Pipeline(

@@ -28,6 +28,7 @@ from tixforest.operators.forest import (
     ForestSettings,
     class_probabilities as class_probability_rows,
     fit_forest,
+    fit_parallelism,
     predict,
 )
 from tixforest.operators.metrics import confusion_matrix, error_rate, error_text, is_correct, top_correct
@@ -349,7 +350,7 @@ def target_predictability_ranking(spark: SparkSession, folder: str, targets: tup
         return t, fitted.n_classes, _majority_accuracy(data), acc
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism)) as pool:
             out = list(pool.map(measure, targets))
     finally:
         encoded.unpersist()
