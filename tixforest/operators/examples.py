@@ -47,6 +47,7 @@ def strict_label(column: str) -> Column:
 
 
 def cast_label(df: DataFrame, column: str, out: str = "label") -> DataFrame:
+    """Add ``out``: the label text of ``column`` as a double, failing the job on a bad label."""
     return df.withColumn(out, strict_label(column))
 
 

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorIndexer, VectorIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -236,6 +236,3 @@ def class_probabilities(fitted: FittedForest, scored: DataFrame, keep: list[str]
         *keep, F.element_at(labels, F.col("_pos") + 1).alias("class_label"), "probability"
     )
 
-
-def label_indexer_of(model: PipelineModel) -> StringIndexerModel:
-    return model.stages[0]

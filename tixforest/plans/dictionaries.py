@@ -60,6 +60,7 @@ def _presence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_values_with_year(df: DataFrame) -> DataFrame:
+    """``(fiscal_year, attribute, value)``, one row per ticket and attribute."""
     return df.select("fiscal_year", *ATTRIBUTES).unpivot(["fiscal_year"], list(ATTRIBUTES), "attribute", "value")
 
 
@@ -168,6 +169,8 @@ def extend_dictionary_with_new_year(spark: SparkSession, folder: str, store: str
 
 
 def write_dictionary_versioned(dictionary: DataFrame, store: str, version: int) -> None:
+    """Store a dictionary as version ``version`` of ``store`` and record it in the store's log;
+    readers take the highest logged version."""
     dictionary.select("attribute", "value", "id", "added_in").write.mode("errorifexists").parquet(
         f"{store}/v{version:06d}"
     )
@@ -175,6 +178,7 @@ def write_dictionary_versioned(dictionary: DataFrame, store: str, version: int)
 
 
 def latest_dictionary(spark: SparkSession, store: str) -> tuple[DataFrame, int]:
+    """The newest stored dictionary version and its number."""
     version = spark.read.parquet(f"{store}/_log").agg(F.max("version")).head()[0]
     return spark.read.parquet(f"{store}/v{version:06d}"), int(version)
 

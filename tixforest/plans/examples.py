@@ -37,6 +37,8 @@ def encoded_tickets(spark: SparkSession, folder: str, years: tuple[int, ...],
 
 def examples_for(spark: SparkSession, folder: str, target: str, years: tuple[int, ...],
                  dictionary: DataFrame | None = None, keep: tuple[str, ...] = KEEP) -> DataFrame:
+    """Labelled examples of ``target`` for the rows of ``years``: ``keep`` columns, ``label``
+    and the nine feature ids."""
     target = resolve_target(target)
     return labelled_examples(encoded_tickets(spark, folder, years, dictionary, keep), target, ATTRIBUTES, keep)
 
@@ -137,6 +139,7 @@ def parse_libsvm_lines(spark: SparkSession, folder: str, quarantine_out: str | N
 
 
 def valid_libsvm_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed lines of the LibSVM line table as ``line_no``, ``label``, ``features``."""
     return valid_points(parse_lines(_lines(spark, folder), 40)).select("line_no", "label", "features")
 
 

@@ -95,6 +95,7 @@ def prepare(spark: SparkSession, folder: str, target: str, dictionary: DataFrame
 
 
 def fit_target(data: TargetData, settings: ForestSettings) -> FittedForest:
+    """Fit the forest pipeline on the training examples; the result keeps the dictionaries."""
     return fit_forest(data.train, settings, target=data.target, feature_names=data.features,
                       dictionary=data.dictionary)
 
