@@ -106,15 +106,18 @@ def _memory_mb(text: str) -> int:
     return int(float(text))
 
 
-def stats_memory_mb(spark, requested: int) -> int:
+def stats_memory_mb(spark, requested: int, fit_tasks: int | None = None) -> int:
     """Memory one forest task may use for node statistics: at most ``requested``, and no more
     than the executor's user memory (about 40% of the heap above 300 MiB) split over the tasks
-    it runs at once. Too large a value makes a many-class forest run out of memory; a smaller
-    one only means more passes over the data."""
+    it runs at once (its cores, or fewer when the fits in flight have fewer partitions). Too
+    large a value makes a many-class forest run out of memory; a smaller one only means more
+    passes over the data."""
     conf = spark.sparkContext.getConf()
     local = spark.sparkContext.master.startswith("local")
     heap = executor_memory_mb(spark)
     tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    if fit_tasks is not None:
+        tasks = min(tasks, fit_tasks * fit_parallelism(spark, MAX_CONCURRENT_FITS))
     budget = max(heap - 300, 64) * 0.4
     return int(max(8, min(requested, budget // max(tasks, 1))))
 
@@ -126,6 +129,9 @@ def executor_memory_mb(spark) -> int:
     return _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
 
 
+MAX_CONCURRENT_FITS = 4
+
+
 def fit_parallelism(spark, requested: int) -> int:
     """How many forests to fit at once: ``requested``, reduced to one per 2 GiB of executor heap
     so that concurrent fits do not exhaust memory with their node statistics."""
@@ -138,16 +144,16 @@ def fit_partitions(spark, n_rows: int) -> int:
     return int(max(min(4, cores), min(wanted, 4 * cores)))
 
 
-def training_layout(examples: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, int]:
+def training_layout(examples: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, int, int]:
     """Fix the row layout before a fit: hash-partition on the example itself and sort within
     partitions, so the same examples always give the same trees, whatever their input order.
     Only the label and feature columns are kept, which keeps the cached table narrow. Returns
-    the laid-out table and its row count."""
+    the laid-out table, its row count and its partition count."""
     narrow = examples.select(F.col("label").cast("double").alias("label"), F.col("features"))
     n_rows = narrow.count()
     n = num_partitions or fit_partitions(examples.sparkSession, n_rows)
     laid_out = narrow.repartition(n, F.xxhash64("label", "features")).sortWithinPartitions("label", "features")
-    return laid_out, n_rows
+    return laid_out, n_rows, n
 
 
 def fit_forest(
@@ -161,7 +167,7 @@ def fit_forest(
     """Fit the four-stage pipeline on examples with ``label`` (double) and ``features``
     (``array<double>``). The training table is laid out, persisted for the passes of the
     indexers and the forest, and released afterwards."""
-    laid_out, n_rows = training_layout(examples, num_partitions)
+    laid_out, n_rows, laid_out_partitions = training_layout(examples, num_partitions)
     train = with_vector(laid_out).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         label_indexer = StringIndexer(
@@ -182,7 +188,7 @@ def fit_forest(
             seed=settings.seed,
             bootstrap=settings.bootstrap,
             subsamplingRate=settings.subsampling_rate,
-            maxMemoryInMB=stats_memory_mb(examples.sparkSession, settings.max_memory_mb),
+            maxMemoryInMB=stats_memory_mb(examples.sparkSession, settings.max_memory_mb, laid_out_partitions),
             cacheNodeIds=settings.cache_node_ids,
         )
         pipeline = Pipeline(
