@@ -100,3 +100,18 @@ def test_evaluate_all_targets_resumes(spark, small, scratch_dir):
     for r in both:
         assert r["n_train"] > 0 and r["n_test"] > 0 and 0 <= r["best_fold"] < 3
         assert r["error_2023"] == pytest.approx(1 - r["accuracy_2023"])
+
+
+def test_out_of_time_scoring_reports_and_keeps_top_rows(spark, small, fitted, scratch_dir):
+    data, model = fitted
+    save_forest(spark, model, f"{scratch_dir}/bundle")
+    row = forests.score_out_of_time(spark, small, f"{scratch_dir}/bundle", top_out=f"{scratch_dir}/top").head()
+    assert row["target"] == "plate_type" and row["period"] == 2023
+    assert row["n_test"] == data.test.count()
+    assert row["error"] == pytest.approx(1 - row["accuracy"])
+    assert row["error_text"] == f"{round(row['error'] + 1e-12, 6):.6f}"
+    top = spark.read.parquet(f"{scratch_dir}/top").orderBy("rank").collect()
+    assert 0 < len(top) <= 20 and [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    assert all(r["label"] == r["predicted_label"] for r in top)
+    ids = [r["predicted_label"] for r in top]
+    assert ids == sorted(ids, reverse=True)
