@@ -44,3 +44,23 @@ def test_current_ticket_stream_matches_batch(spark, small, scratch_dir):
     _land(read_extract(spark, small, 2022), f"{landing}/summons_fy2022")
     run_to_end(start_merging(spark, f"{landing}/*", table, ckpt))
     assert rows_of(read_current(spark, table)) == rows_of(current_versions(tickets(spark, small)))
+
+
+def test_score_stream_matches_batch_scoring(spark, small, scratch_dir):
+    from tixforest.operators.forest import DEFAULT_SETTINGS, predict
+    from tixforest.plans.forests import fit_target, prepare
+    from tixforest.sources.model_store import load_forest, save_forest
+    from tixforest.streaming.score_arrivals import OUTPUT_COLUMNS as SCORED, start_scoring
+
+    data = prepare(spark, small, "plate_type")
+    save_forest(spark, fit_target(data, DEFAULT_SETTINGS), f"{scratch_dir}/model")
+    bundle = load_forest(spark, f"{scratch_dir}/model")
+    rows = read_extract(spark, small, 2023)
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    _land(rows.where(F.col("summons_number") % 2 == 0), f"{landing}/part1")
+    run_to_end(start_scoring(spark, f"{landing}/*", bundle, out, ckpt, fiscal_year=2023))
+    _land(rows.where(F.col("summons_number") % 2 == 1), f"{landing}/part2")
+    run_to_end(start_scoring(spark, f"{landing}/*", bundle, out, ckpt, fiscal_year=2023))
+    got = rows_of(spark.read.parquet(out).select(*SCORED))
+    expected = rows_of(predict(bundle, data.test).select(*SCORED))
+    assert got == expected
