@@ -115,3 +115,12 @@ def test_out_of_time_scoring_reports_and_keeps_top_rows(spark, small, fitted, sc
     assert all(r["label"] == r["predicted_label"] for r in top)
     ids = [r["predicted_label"] for r in top]
     assert ids == sorted(ids, reverse=True)
+
+
+def test_group_errors_add_up(spark, small):
+    groups = forests.error_by_group(spark, small).collect()
+    overall = forests.target_report(spark, small).head()
+    assert sum(r["share"] for r in groups) == pytest.approx(1.0)
+    assert sum(r["n_rows"] for r in groups) == overall["n_test"]
+    assert sum(r["n_correct"] for r in groups) == overall["n_correct"]
+    assert len({r["group_value"] for r in groups}) == len(groups)
