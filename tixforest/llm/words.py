@@ -119,3 +119,23 @@ def window_hashes(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[n
     for k in range(width):
         total = total + np.where(k < length, padded[at + k] * _POSITION_FACTORS[k], np.uint64(0))
     return mixed(total), bounds
+
+
+def spans(piece: Piece, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``words``, but every byte belongs to a span: each one is a run of spaces with the run
+    of other characters behind it."""
+    n = len(piece.data)
+    space = np.zeros(n + 1, bool)
+    space[1:] = spaces[piece.data]
+    opens = space[1:] & ~space[:-1]
+    opens[piece.bounds[piece.bounds < n]] = True
+    starts = np.flatnonzero(opens)
+    ends = np.append(starts[1:], n) if n else starts
+    return starts, ends, np.searchsorted(starts, piece.bounds)
+
+
+def gather(rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """The runs ``rows[starts[i] : starts[i] + lengths[i]]`` of the picked ``i``, end to end."""
+    sizes = lengths[picked]
+    before = np.cumsum(sizes) - sizes
+    return rows[np.repeat(starts[picked] - before, sizes) + np.arange(sizes.sum())]
