@@ -16,7 +16,8 @@ import tiktoken
 from tixforest.llm.words import Piece, gather, span_hashes, spans
 
 SPLIT_RULE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_SPANS = 300_000
+# Spans that a worker keeps between texts and tasks, to bound its memory.
+KEPT_SPANS = 600_000
 
 # White space beyond ASCII (NEL, no-break space, ogham, U+2000 to U+200A, line and paragraph
 # separators, narrow no-break space, medium and ideographic space) in UTF-8.
@@ -41,6 +42,18 @@ def read_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in vocabulary if token not in special}
 
 
+_tokenizers: dict[int, ByteTokenizer] = {}
+
+
+def tokenizer_of(vocabulary: dict[bytes, int]) -> ByteTokenizer:
+    """One tokenizer per worker, so that later tasks start with the spans it has met."""
+    key = hash(frozenset(vocabulary.items()))
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = ByteTokenizer(vocabulary)
+    return _tokenizers[key]
+
+
 class ByteTokenizer:
     """Encodes pieces of a text column; keeps the ids of spans it has met."""
 

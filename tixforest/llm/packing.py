@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tixforest.llm.byte_tokens import ByteTokenizer, read_vocabulary
+from tixforest.llm.byte_tokens import read_vocabulary, tokenizer_of
 from tixforest.llm.words import pieces
 from tixforest.session import ensure_checkpoint_dir
 
@@ -102,7 +102,7 @@ def placement(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarr
 
 
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: dict[bytes, int], size: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = ByteTokenizer(vocabulary)
+    tokenizer = tokenizer_of(vocabulary)
     task = TaskContext.get().partitionId()
     met = np.zeros(size + 1, np.int64)
     for batch in batches:
