@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms for adult, gambling and scam sites; each strict one is enough on its own.
+# Terms for adult, gambling, piracy and spam sites; each strict one is enough on its own.
 STRICT_TERMS = (
-    "porn", "porno", "pornhub", "xxx", "hentai", "milf", "camgirls", "escorts", "onlinecasino",
-    "pokies", "sportsbook", "warez", "keygen", "viagra", "cialis",
+    "camgirls", "cialis", "escorts", "hentai", "keygen", "milf", "onlinecasino", "pokies", "porn", "pornhub",
+    "porno", "spam", "spammer", "sportsbook", "viagra", "warez", "xxx",
 )
-# Terms that need company: they also name towns, health pages, games and shops.
+# Terms that need company: they also name towns, health pages, games, shops and offers.
 SOFT_TERMS = (
-    "sex", "sexy", "nude", "naked", "adult", "erotic", "fetish", "webcam", "casino", "poker",
-    "slots", "betting", "jackpot", "bonus", "crack", "torrent", "pills", "pharmacy", "loans", "dating",
+    "ads", "adult", "adults", "bet", "bets", "betting", "bonus", "casino", "cheap", "crack", "dating", "discount",
+    "erotic", "fetish", "free", "hot", "jackpot", "loans", "money", "naked", "nude", "pharmacy", "pills", "poker",
+    "popup", "prize", "replica", "sex", "sexy", "slots", "torrent", "track", "tracker", "tracking", "webcam", "win",
+    "winner", "x",
 )
 DISTINCT_SOFT_TERMS = 2
 
