@@ -137,7 +137,7 @@ def _listed(table: pa.Table, buckets: int) -> pa.Table:
         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:
                 own = order[a:b]
-                rows.append((block, i, kind, keys[own].tobytes(), counts[own].astype(np.int64).tobytes()))
+                rows.append((block, i, kind, keys[own].tobytes(), counts[own].astype(np.int32).tobytes()))
     return _table(rows, ["block", "bucket", "kind", "keys", "counts"])
 
 
@@ -158,7 +158,7 @@ def _byte_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16, np.int64)
     for batch in batches:
         for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
-            keys, counts = (np.frombuffer(x.as_buffer(), np.int64) for x in (keys, counts))
+            keys, counts = np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32)
             total += np.bincount(keys & 0xFFFF, counts, 1 << 16).astype(np.int64)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["pair", "n"])
@@ -168,9 +168,9 @@ def _entries(table: pa.Table, short: np.ndarray) -> pa.Table:
     """Add up a bucket's counts and return to each block its keys' counts or log10 probabilities."""
     kind = table.column("kind")[0].as_py()
     own = [np.frombuffer(x, np.int64) for x in table.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()])
+    counts = np.concatenate([np.frombuffer(x, np.int32) for x in table.column("counts").to_pylist()])
     keys, counts = _summed(np.concatenate(own), counts)
-    values = counts.astype(np.float64) if kind == WORDS else byte_log10s(keys, counts, short)
+    values = (counts if kind == WORDS else byte_log10s(keys, counts, short)).astype(np.float32)
     totals = (int(counts.sum()), int((counts > 0).sum())) if kind == WORDS else (0, 0)
     rows = []
     for block, mine in zip(table.column("block").to_pylist(), own, strict=True):
@@ -228,10 +228,10 @@ def _scored(table: pa.Table, entries: pa.Table, total: int, distinct: int) -> pa
     for kind in (WORDS, RUNS):
         own = entries.filter(pc.equal(entries.column("kind"), kind))
         keys, values = (
-            np.frombuffer(b"".join(own.column(c).to_pylist()), t) for c, t in (("keys", np.int64), ("entries", np.float64))
+            np.frombuffer(b"".join(own.column(c).to_pylist()), t) for c, t in (("keys", np.int64), ("entries", np.float32))
         )
         order = np.argsort(keys)
-        known[kind] = keys[order], values[order]
+        known[kind] = keys[order], values[order].astype(np.float64)
     sums = []
     for piece in _lowered(table.column("text")):
         row = []
