@@ -30,7 +30,7 @@ CHUNK = 4
 CHUNK_ERRORS = 1
 MAX_DISTANCE = (CHUNK_ERRORS + 1) * (VALUES // CHUNK) - 1
 SMALL_BUCKET = 24
-BLOCK_DOCS = 400
+BLOCK_SHINGLES = 200_000
 
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,6 +61,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     groups = connected_components(_candidate_links(sets)).withColumnsRenamed(
         {"node": "id", "component": "group"}
     )
+    groups = groups.join(sets.select(F.col("first_id").alias("id"), "n_shingles"), "id")
     links = _confirmed_links(texts, groups.checkpoint(), percent)
     components = connected_components(links).withColumnRenamed("node", "first_id")
     classes = sets.drop("signature").join(components, "first_id", "left").select(
@@ -179,7 +180,7 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, percent: int) -> DataF
     then compared with every block, so no link is missed and a group of true copies costs only
     as much as it has documents.
     """
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("id") / BLOCK_DOCS).alias("blocks"))
+    sizes = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     placed = (
         groups.join(sizes, "group")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
