@@ -42,24 +42,41 @@ def test_merge_order_and_repeats_do_not_matter(spark, scratch_dir):
     by_year = {y: rows.where(f"fiscal_year = {y}") for y in (2021, 2022, 2023)}
     for order, path in [((2021, 2022, 2023), "a"), ((2023, 2021, 2022), "b")]:
         for y in order:
-            merge_into(spark, f"{scratch_dir}/{path}", by_year[y], batch_id=f"fy{y}")
-    merge_into(spark, f"{scratch_dir}/a", rows, batch_id="all-again")
-    merge_into(spark, f"{scratch_dir}/a", rows, batch_id="all-again")
+            merge_into(spark, f"{scratch_dir}/{path}", by_year[y])
+    merge_into(spark, f"{scratch_dir}/a", rows)
+    merge_into(spark, f"{scratch_dir}/a", rows)
     a, b = rows_of(read_current(spark, f"{scratch_dir}/a")), rows_of(read_current(spark, f"{scratch_dir}/b"))
     assert a == b == rows_of(current_versions(rows))
 
 
 def test_merge_rewrites_only_touched_ranges(spark, scratch_dir):
+    import glob
     import os
 
     from tixforest.sources.ticket_table import RANGE_WIDTH
 
     rows = _rows(spark).withColumn("summons_number", F.col("summons_number") * RANGE_WIDTH)
     path = f"{scratch_dir}/t"
-    merge_into(spark, path, rows, batch_id="all")
+    merge_into(spark, path, rows)
     one = rows.where(F.col("summons_number") == 2 * RANGE_WIDTH).limit(1).withColumn("vehicle_color", F.lit("NEW"))
-    v = merge_into(spark, path, one, batch_id="one")
-    written = sorted(d for d in os.listdir(f"{path}/current/v{v:06d}") if d.startswith("range_id="))
+    v = merge_into(spark, path, one)
+    written = sorted(d for d in os.listdir(glob.glob(f"{path}/current/v{v:06d}-*")[0]) if d.startswith("range_id="))
     assert written == ["range_id=2"]
     cur = {r["summons_number"]: r for r in read_current(spark, path).collect()}
     assert len(cur) == 3 and cur[RANGE_WIDTH]["vehicle_color"] == "GRY"
+
+
+def test_a_half_written_merge_does_not_block_the_next(spark, scratch_dir, monkeypatch):
+    from tixforest.sources import ticket_table
+
+    rows, path = _rows(spark), f"{scratch_dir}/t"
+    merge_into(spark, path, rows.where("fiscal_year = 2021"))
+    with monkeypatch.context() as stopped:
+        # Fails between the table's files and its manifest, as a stop there would.
+        stopped.setattr(ticket_table, "_MANIFEST_SCHEMA", ticket_table._MANIFEST_SCHEMA["version"])
+        try:
+            merge_into(spark, path, rows)
+        except Exception:
+            pass
+    merge_into(spark, path, rows)
+    assert rows_of(read_current(spark, path)) == rows_of(current_versions(rows))

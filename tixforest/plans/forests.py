@@ -85,7 +85,8 @@ def prepare(spark: SparkSession, folder: str, target: str, dictionary: DataFrame
     target = resolve_target(target)
     dictionary = dictionary if dictionary is not None else all_year_dictionary(spark, folder)
     keep = tuple(dict.fromkeys(keep))
-    rows = tickets(spark, folder).select(*keep, *[a for a in ATTRIBUTES if a not in keep])
+    raw = {f"raw_{a}": F.col(a) for a in ATTRIBUTES}  # encoding replaces the attributes themselves
+    rows = tickets(spark, folder).withColumns(raw).select(*keep, *[a for a in ATTRIBUTES if a not in keep])
     encoded = encode(rows, dictionary, ATTRIBUTES)
     examples = labelled_examples(encoded, target, ATTRIBUTES, keep)
     # Partitions of the file scan (planning only, no job): tells whether the input is spread.
@@ -203,6 +204,7 @@ def confusion_matrix_out_of_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_by_group(spark: SparkSession, folder: str, group: str = "registration_state") -> DataFrame:
     """FY2023 error rate and ticket share per raw value of a grouping column."""
+    group = f"raw_{group}" if group in ATTRIBUTES else group
     keep = tuple(dict.fromkeys(KEEP + (group,)))
     _, _, scored = _scored_plate_types(spark, folder, keep=keep)
     grouped = scored.groupBy(F.col(group).cast("string").alias("group_value")).agg(
@@ -457,14 +459,15 @@ def evaluate_all_targets(spark: SparkSession, folder: str, targets: tuple[str, .
                 examples = labelled_examples(encoded, t, ATTRIBUTES, KEEP)
                 data = TargetData(t, dictionary, examples.where(F.col("fiscal_year") < 2023),
                                   examples.where(F.col("fiscal_year") == 2023))
-                folds, path = _train_best(spark, folder, t, k, seed, settings, f"{run_dir}/models/{t}", False,
+                folds, path = _train_best(spark, folder, t, k, seed, settings, f"{run_dir}/models/{t}", True,
                                           parallelism, data=data)
                 f = folds.collect()
                 best = next(r for r in f if r["is_best"])
                 accs = [r["accuracy"] for r in f if r["accuracy"] is not None]
                 bundle = load_forest(spark, path)
                 m = error_rate(predict(bundle, data.test)).head()
-                row = (t, bundle.n_classes, sum(r["n_test"] for r in f), m["n_rows"], best["fold"], best["accuracy"],
+                n_classes = data.train.select("label").distinct().count()
+                row = (t, n_classes, sum(r["n_test"] for r in f), m["n_rows"], best["fold"], best["accuracy"],
                        sum(accs) / len(accs) if accs else None, m["accuracy"],
                        (1.0 - m["accuracy"]) if m["accuracy"] is not None else None)
                 spark.createDataFrame([row], METRIC_SCHEMA).write.mode("append").parquet(f"{run_dir}/metrics")

@@ -39,7 +39,7 @@ def merge_extract_corrections(spark: SparkSession, folder: str, table: str | Non
     replace newer ones. Merging the same rows again, or the years one at a time and in any
     order, gives the same table."""
     table = table or fresh_dir(spark, "current-tickets")
-    merge_into(spark, table, tickets(spark, folder), batch_id="fy" + "-".join(str(y) for y in ALL_YEARS))
+    merge_into(spark, table, tickets(spark, folder))
     return read_current(spark, table)
 
 

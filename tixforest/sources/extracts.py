@@ -109,21 +109,19 @@ def ingest_extracts(
     """Load yearly extracts into a ticket table partitioned by fiscal year.
 
     Rows without a summons number or delivery time go to a quarantine table with a reason.
-    Only the partitions of the loaded years are replaced (dynamic partition overwrite), so
-    loading a year again replaces it rather than adding to it. Returns (tickets, quarantine)
+    Only the folders of the loaded years are replaced, in both tables, so loading a year again
+    replaces it rather than adding to it. Returns (tickets, quarantine)
     as read back from storage.
     """
     tickets = read_extracts(spark, folder, years).withColumn("_reason", quarantine_reason())
     good = tickets.where(F.col("_reason").isNull()).drop("_reason")
     bad = tickets.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        good.write.mode("overwrite").partitionBy("fiscal_year").parquet(table_path)
-        qpath = quarantine_path or f"{table_path.rstrip('/')}_quarantine"
-        bad.write.mode("overwrite").partitionBy("fiscal_year").parquet(qpath)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    qpath = quarantine_path or f"{table_path.rstrip('/')}_quarantine"
+    for rows, path in ((good, table_path), (bad, qpath)):
+        for year in years:
+            # Each year's folder is replaced even when no row is left for it.
+            of_year = rows.where(F.col("fiscal_year") == year).drop("fiscal_year")
+            of_year.write.mode("overwrite").parquet(f"{path}/fiscal_year={year}")
     return read_ticket_table(spark, table_path), spark.read.schema(bad.schema).parquet(qpath)
 
 

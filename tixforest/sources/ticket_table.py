@@ -7,11 +7,14 @@ ranges its batch touches. Each merge writes, for those ranges only, a new versio
 rows and of the distinct ``(summons_number, extracted_at)`` pairs seen so far (from which the
 version count follows), and then appends one manifest row per rewritten range plus one commit
 row. Readers take, per range, the latest committed version. A merge that fails half way leaves
-the previous versions in place, and a batch id already committed is never applied twice.
+the previous versions in place: every attempt writes to folders of its own, which count only once
+the manifest names them. Merging the same rows again changes nothing, so a replay is harmless.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +30,7 @@ _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
         T.StructField("range_id", T.LongType()),
-        T.StructField("batch", T.StringType()),
+        T.StructField("folder", T.StringType()),
     ]
 )
 
@@ -54,25 +57,20 @@ def latest_version(spark: SparkSession, path: str) -> int:
     return int(v or 0)
 
 
-def applied_batches(spark: SparkSession, path: str) -> set[str]:
-    log = _manifest(spark, path)
-    if log is None:
-        return set()
-    return {r["batch"] for r in log.select("batch").where(F.col("batch").isNotNull()).distinct().collect()}
-
-
-def _live_ranges(spark: SparkSession, path: str) -> dict[int, int]:
-    """Range id -> latest version holding it (one row per range; the range count is bounded by
+def _live_ranges(spark: SparkSession, path: str) -> dict[int, str]:
+    """Range id -> folder of the latest version holding it (one row per range; the range count is bounded by
     the span of summons numbers over the range width)."""
     log = _manifest(spark, path)
     if log is None:
         return {}
-    rows = log.where(F.col("range_id").isNotNull()).groupBy("range_id").agg(F.max("version").alias("v")).collect()
-    return {int(r["range_id"]): int(r["v"]) for r in rows}
+    rows = log.where(F.col("range_id").isNotNull()).groupBy("range_id").agg(
+        F.max_by("folder", "version").alias("folder")
+    ).collect()
+    return {int(r["range_id"]): r["folder"] for r in rows}
 
 
-def _paths(path: str, kind: str, ranges: dict[int, int]) -> list[str]:
-    return [f"{path}/{kind}/v{v:06d}/range_id={r}" for r, v in sorted(ranges.items())]
+def _paths(path: str, kind: str, ranges: dict[int, str]) -> list[str]:
+    return [f"{path}/{kind}/{folder}/range_id={r}" for r, folder in sorted(ranges.items())]
 
 
 _ROWS_SCHEMA = T.StructType(
@@ -104,16 +102,14 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(versions, "summons_number").select(*CURRENT_COLUMNS)
 
 
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, batch_id: str | None = None) -> int:
-    """Merge ticket rows into the table at ``path`` (created on first use). Only the summons
-    ranges the batch touches are rewritten. Returns the new version, or the current one when
-    ``batch_id`` was already applied."""
-    if batch_id is not None and batch_id in applied_batches(spark, path):
-        return latest_version(spark, path)
+def merge_into(spark: SparkSession, path: str, batch: DataFrame) -> int:
+    """Merge ticket rows into the table at ``path`` (created on first use) and return its new
+    version. Only the summons ranges the batch touches are rewritten."""
     nxt = latest_version(spark, path) + 1
+    folder = f"v{nxt:06d}-{uuid.uuid4().hex[:12]}"
     incoming = batch.select(*_ROW_COLUMNS).where(F.col("summons_number").isNotNull())
     touched = sorted(int(r[0]) for r in incoming.select(range_of()).distinct().collect())
-    live = {r: v for r, v in _live_ranges(spark, path).items() if r in set(touched)}
+    live = {r: f for r, f in _live_ranges(spark, path).items() if r in set(touched)}
     rows, pairs = incoming, incoming.select("summons_number", "extracted_at")
     if live:
         rows = spark.read.schema(_ROWS_SCHEMA).parquet(*_paths(path, "current", live)).unionByName(rows)
@@ -122,9 +118,9 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, batch_id: str |
         # One writer per range (a range holds at most RANGE_WIDTH tickets), so each range version
         # is one file of bounded size rather than a file per task.
         current = reduce_current(rows).withColumn("range_id", range_of()).repartition("range_id")
-        current.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/current/v{nxt:06d}")
+        current.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/current/{folder}")
         seen = pairs.distinct().withColumn("range_id", range_of()).repartition("range_id")
-        seen.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/versions/v{nxt:06d}")
-    manifest = [(nxt, r, None) for r in touched] + [(nxt, None, batch_id)]
+        seen.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/versions/{folder}")
+    manifest = [(nxt, r, folder) for r in touched] + [(nxt, None, None)]
     spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
     return nxt

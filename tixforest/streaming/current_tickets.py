@@ -14,12 +14,12 @@ def start_merging(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Start a stream that upserts each micro-batch into the ticket table at ``table``.
 
     The merge keeps the latest delivered version per summons number, so batches may arrive in
-    any order. A micro-batch replayed after a restart carries the same batch id and is skipped.
+    any order, and a micro-batch replayed after a restart changes nothing.
     """
     rows = extract_stream(spark, source, files_per_batch)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_into(batch.sparkSession, table, batch, batch_id=f"epoch-{epoch_id}")
+        merge_into(batch.sparkSession, table, batch)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

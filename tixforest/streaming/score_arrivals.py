@@ -12,7 +12,7 @@ from tixforest.operators.forest import DEFAULT_SETTINGS, FittedForest, predict
 from tixforest.plans.forests import fit_target, prepare
 from tixforest.session import fresh_dir
 from tixforest.sources.extracts import extract_files
-from tixforest.sources.model_store import load_forest, save_forest
+from tixforest.sources.model_store import is_complete, load_forest, save_forest
 from tixforest.streaming.sources import extract_stream, run_to_end
 
 OUTPUT_COLUMNS = ("summons_number", "extracted_at", "label", "predicted_label")
@@ -34,11 +34,12 @@ def start_scoring(spark: SparkSession, source: str, bundle: FittedForest, out: s
 def stream_score_arrivals(spark: SparkSession, folder: str, run_dir: str | None = None,
                           target: str = "plate_type") -> DataFrame:
     """Fit and save a default forest on FY2021-22, load it once, then score the FY2023 extract as
-    a stream and return the scored table."""
+    a stream and return the scored table. A restart with the same ``run_dir`` reuses the saved model."""
     run_dir = run_dir or fresh_dir(spark, "stream-score")
     model_path = f"{run_dir}/model"
-    data = prepare(spark, folder, target)
-    save_forest(spark, fit_target(data, DEFAULT_SETTINGS), model_path)
+    if not is_complete(spark, model_path):
+        data = prepare(spark, folder, target)
+        save_forest(spark, fit_target(data, DEFAULT_SETTINGS), model_path, overwrite=True)
     bundle = load_forest(spark, model_path)
     query = start_scoring(spark, extract_files(folder, 2023), bundle, f"{run_dir}/scored", f"{run_dir}/checkpoint",
                           fiscal_year=2023)

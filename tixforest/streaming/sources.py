@@ -16,7 +16,7 @@ def extract_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
     """Stream the extract files under ``path`` (a folder or a glob), aligned by column name.
 
     A column missing from a file arrives as null. The fiscal year is ``fiscal_year`` when given,
-    otherwise read from the file name (``..._fy2023...``).
+    otherwise read from the file name (the last ``summons_fy2023`` in its path).
     """
     stream = (
         spark.readStream.schema(SOURCE_SCHEMA)
@@ -26,7 +26,7 @@ def extract_stream(spark: SparkSession, path: str, files_per_batch: int = 1,
     if fiscal_year is not None:
         year = F.lit(int(fiscal_year))
     else:
-        year = F.regexp_extract(F.col("_metadata.file_path"), r"fy(\d{4})", 1).cast("int")
+        year = F.regexp_extract(F.col("_metadata.file_path"), r"^.*summons_fy(\d{4})", 1).cast("int")
     return stream.select(year.cast("int").alias("fiscal_year"), *[F.col(c) for c, _ in SOURCE_COLUMNS])
 
 
