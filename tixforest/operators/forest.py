@@ -91,10 +91,16 @@ class FittedForest:
         return list(self.forest.featureImportances.toArray())
 
 
-# Rows per partition of a training table. A forest pass emits per-partition statistics for every
-# node it grows (bins x classes x sampled features each), so fewer, larger partitions keep that
-# shuffle small; the floor keeps several cores busy on small tables.
+# A forest pass emits statistics for every node it grows (bins x classes x sampled features) from
+# each partition, so few and large partitions keep that shuffle small. The layout follows the row
+# count alone: the same tickets give the same trees on every machine.
 ROWS_PER_FIT_PARTITION = 50_000
+MAX_ROWS_PER_FIT_PARTITION = 500_000
+SPREAD_PARTITIONS = 8
+
+# Heap of an executor that one fit may count on while others run beside it.
+HEAP_MB_PER_FIT = 1024
+MAX_CONCURRENT_FITS = 8
 
 
 def _memory_mb(text: str) -> int:
@@ -106,22 +112,6 @@ def _memory_mb(text: str) -> int:
     return int(float(text))
 
 
-def stats_memory_mb(spark, requested: int, fit_tasks: int | None = None) -> int:
-    """Memory one forest task may use for node statistics: at most ``requested``, and no more
-    than the executor's user memory (about 40% of the heap above 300 MiB) split over the tasks
-    it runs at once (its cores, or fewer when the fits in flight have fewer partitions). Too
-    large a value makes a many-class forest run out of memory; a smaller one only means more
-    passes over the data."""
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = executor_memory_mb(spark)
-    tasks = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    if fit_tasks is not None:
-        tasks = min(tasks, fit_tasks * fit_parallelism(spark, MAX_CONCURRENT_FITS))
-    budget = max(heap - 300, 64) * 0.4
-    return int(max(8, min(requested, budget // max(tasks, 1))))
-
-
 def executor_memory_mb(spark) -> int:
     """Heap of one executor (the driver, in local mode) from the session's settings."""
     conf = spark.sparkContext.getConf()
@@ -129,31 +119,25 @@ def executor_memory_mb(spark) -> int:
     return _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
 
 
-MAX_CONCURRENT_FITS = 4
-
+def fit_parallelism(spark, requested: int = MAX_CONCURRENT_FITS) -> int:
+    """How many forests to fit at once: ``requested``, or fewer on small executors. It changes
+    only how long the fits take, never their trees."""
+    return int(max(1, min(requested, executor_memory_mb(spark) // HEAP_MB_PER_FIT)))
 
-def fit_parallelism(spark, requested: int) -> int:
-    """How many forests to fit at once: ``requested``, reduced to one per 2 GiB of executor heap
-    so that concurrent fits do not exhaust memory with their node statistics."""
-    return int(max(1, min(requested, executor_memory_mb(spark) // 2048)))
 
+def fit_partitions(n_rows: int) -> int:
+    """Partitions of a training table: one for a small table, eight for a middling one, and then
+    as many as keep each of them within ``MAX_ROWS_PER_FIT_PARTITION`` rows."""
+    spread = min(-(-n_rows // ROWS_PER_FIT_PARTITION), SPREAD_PARTITIONS)
+    return max(1, spread, -(-n_rows // MAX_ROWS_PER_FIT_PARTITION))
 
-def fit_partitions(spark, n_rows: int) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    wanted = -(-n_rows // ROWS_PER_FIT_PARTITION)
-    return int(max(min(4, cores), min(wanted, 4 * cores)))
 
-
-def training_layout(examples: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, int, int]:
-    """Fix the row layout before a fit: hash-partition on the example itself and sort within
-    partitions, so the same examples always give the same trees, whatever their input order.
-    Only the label and feature columns are kept, which keeps the cached table narrow. Returns
-    the laid-out table, its row count and its partition count."""
-    narrow = examples.select(F.col("label").cast("double").alias("label"), F.col("features"))
-    n_rows = narrow.count()
-    n = num_partitions or fit_partitions(examples.sparkSession, n_rows)
-    laid_out = narrow.repartition(n, F.xxhash64("label", "features")).sortWithinPartitions("label", "features")
-    return laid_out, n_rows, n
+def placed_examples(examples: DataFrame) -> DataFrame:
+    """``label``, ``features`` and ``place``, a hash of the whole row. Keys that the examples carry
+    spread equal examples over the partitions."""
+    return examples.select(
+        F.col("label").cast("double").alias("label"), "features", F.xxhash64(*examples.columns).alias("place")
+    )
 
 
 def fit_forest(
@@ -162,12 +146,19 @@ def fit_forest(
     target: str = "label",
     feature_names: list[str] | None = None,
     dictionary: DataFrame | None = None,
-    num_partitions: int | None = None,
+    n_rows: int | None = None,
 ) -> FittedForest:
     """Fit the four-stage pipeline on examples with ``label`` (double) and ``features``
-    (``array<double>``). The training table is laid out, persisted for the passes of the
-    indexers and the forest, and released afterwards."""
-    laid_out, n_rows, laid_out_partitions = training_layout(examples, num_partitions)
+    (``array<double>``).
+
+    The rows are dealt by ``placed_examples`` and sorted within partitions, so the trees depend on
+    neither the input's order nor the machine. The table is persisted for the passes of the
+    indexers and the forest. Callers that know ``n_rows`` save the count."""
+    placed = placed_examples(examples)
+    if n_rows is None:
+        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+        n_rows = placed.count()
+    laid_out = placed.repartition(fit_partitions(n_rows), "place").drop("place").sortWithinPartitions("label", "features")
     train = with_vector(laid_out).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         label_indexer = StringIndexer(
@@ -188,7 +179,7 @@ def fit_forest(
             seed=settings.seed,
             bootstrap=settings.bootstrap,
             subsamplingRate=settings.subsampling_rate,
-            maxMemoryInMB=stats_memory_mb(examples.sparkSession, settings.max_memory_mb, laid_out_partitions),
+            maxMemoryInMB=settings.max_memory_mb,
             cacheNodeIds=settings.cache_node_ids,
         )
         pipeline = Pipeline(
@@ -207,6 +198,7 @@ def fit_forest(
         model = pipeline.fit(train)
     finally:
         train.unpersist()
+        placed.unpersist()
     names = feature_names or [f"f{i + 1}" for i in range(_width(examples))]
     return FittedForest(model, labels, target, names, settings, dictionary, n_rows)
 

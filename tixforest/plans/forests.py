@@ -8,10 +8,11 @@ in training cannot be predicted and counts as wrong.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -23,6 +24,7 @@ from tixforest.operators.dictionary import build_dictionaries, encode
 from tixforest.operators.examples import labelled_examples
 from tixforest.operators.forest import (
     DEFAULT_SETTINGS,
+    MAX_CONCURRENT_FITS,
     PROJECT_SETTINGS,
     FittedForest,
     ForestSettings,
@@ -211,11 +213,11 @@ def error_by_group(spark: SparkSession, folder: str, group: str = "registration_
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(is_correct()).cast("bigint").alias("n_correct"),
     )
-    n_all = scored.count()
+    everything = Window.partitionBy()  # one row per group
     return grouped.select(
         "group_value",
         "n_rows",
-        F.try_divide(F.col("n_rows"), F.lit(n_all)).alias("share"),
+        (F.col("n_rows") / F.sum("n_rows").over(everything)).alias("share"),
         "n_correct",
         (F.lit(1.0) - F.col("n_correct") / F.col("n_rows")).alias("error"),
     )
@@ -338,7 +340,7 @@ def evaluate_with_training_dictionaries(spark: SparkSession, folder: str, target
 
 
 def target_predictability_ranking(spark: SparkSession, folder: str, targets: tuple[str, ...] = ATTRIBUTES,
-                                  settings: ForestSettings = DEFAULT_SETTINGS, parallelism: int = 4) -> DataFrame:
+                                  settings: ForestSettings = DEFAULT_SETTINGS, parallelism: int = MAX_CONCURRENT_FITS) -> DataFrame:
     """Every attribute as target: forest accuracy on FY2023 against the majority-value baseline,
     ranked by the lift. Tickets are encoded once; the per-target fits run a few at a time."""
     dictionary = all_year_dictionary(spark, folder)
@@ -394,7 +396,7 @@ def example_forest_holdout(spark: SparkSession, folder: str, train_fraction: flo
 
 def train_best_forest(spark: SparkSession, folder: str, target: str = "vehicle_make", k: int = 8,
                       seed: int = 12345, settings: ForestSettings = PROJECT_SETTINGS,
-                      model_out: str | None = None, overwrite: bool = False, parallelism: int = 4) -> DataFrame:
+                      model_out: str | None = None, overwrite: bool = False, parallelism: int = MAX_CONCURRENT_FITS) -> DataFrame:
     """Cross-validate a forest over FY2021-22 in ``k`` hash folds of the summons number, save the
     most accurate fold's model (not refitted) and return every fold's accuracy."""
     result, _ = _train_best(spark, folder, target, k, seed, settings, model_out, overwrite, parallelism)
@@ -404,7 +406,8 @@ def train_best_forest(spark: SparkSession, folder: str, target: str = "vehicle_m
 def _train_best(spark, folder, target, k, seed, settings, model_out, overwrite, parallelism, data=None):
     target = resolve_target(target)
     data = data or prepare(spark, folder, target)
-    examples = data.train.withColumn("fold", fold_of("summons_number", k, seed)).select("label", "features", "fold")
+    examples = data.train.withColumn("fold", fold_of("summons_number", k, seed)).select(
+        "summons_number", "label", "features", "fold")
     examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv = cross_validate(spark, examples, k, settings, parallelism=parallelism, target=target,
@@ -419,17 +422,29 @@ def _train_best(spark, folder, target, k, seed, settings, model_out, overwrite,
 
 def score_out_of_time(spark: SparkSession, folder: str, model_path: str, period: int = 2023,
                       top_out: str | None = None) -> DataFrame:
-    """Score FY``period`` tickets with a saved forest bundle and report the error; the twenty
-    correct rows with the highest predicted id are written next to it for inspection."""
+    """Score the tickets of fiscal year ``period`` with a saved forest bundle and report the error.
+    The twenty correct rows with the highest predicted id are written to ``top_out``, by default
+    a new folder next to the model, so a model can be tested any number of times."""
     bundle = load_forest(spark, model_path)
-    data = prepare(spark, folder, bundle.target, dictionary=bundle.dictionary)
-    scored = predict(bundle, data.test)
-    top_correct(scored).write.mode("errorifexists").parquet(top_out or f"{model_path}_top_correct_{period}")
-    m = error_rate(scored)
-    return m.select(
-        F.lit(bundle.target).alias("target"), F.lit(int(period)).alias("period"), F.col("n_rows").alias("n_test"),
-        "n_correct", "accuracy", "error", error_text(F.col("error")).alias("error_text"),
-    )
+    top_out = top_out or f"{model_path}_top_correct_{period}_{uuid.uuid4().hex[:12]}"
+    return _scored_period(bundle, tickets(spark, folder, (period,)), period, top_out).select(
+        "target", "period", "n_test", "n_correct", "accuracy", "error", "error_text")
+
+
+def _scored_period(bundle: FittedForest, rows: DataFrame, period: int, top_out: str) -> DataFrame:
+    """Score raw tickets once, keep the top correct rows and return the error as one row."""
+    examples = labelled_examples(encode(rows, bundle.dictionary, ATTRIBUTES), bundle.target, ATTRIBUTES, KEEP)
+    scored = predict(bundle, examples).select("summons_number", "extracted_at", "label", "predicted_label")
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        top_correct(scored).write.parquet(top_out)
+        m = error_rate(scored).head()
+    finally:
+        scored.unpersist()
+    row = (bundle.target, int(period), m["n_rows"], m["n_correct"], m["accuracy"], m["error"])
+    result = rows.sparkSession.createDataFrame(
+        [row], "target string, period int, n_test bigint, n_correct bigint, accuracy double, error double")
+    return result.withColumn("error_text", error_text(F.col("error")))
 
 
 def test_forest_out_of_time(spark: SparkSession, folder: str, target: str = "vehicle_make",
@@ -437,16 +452,17 @@ def test_forest_out_of_time(spark: SparkSession, folder: str, target: str = "veh
     """Score FY2023 with the saved best-fold model of ``target`` (trained first when no model path
     is given) and report its error rate."""
     if model_path is None:
-        _, model_path = _train_best(spark, folder, target, 8, 12345, PROJECT_SETTINGS, None, False, 4)
+        _, model_path = _train_best(spark, folder, target, 8, 12345, PROJECT_SETTINGS, None, False,
+                                    MAX_CONCURRENT_FITS)
     return score_out_of_time(spark, folder, model_path)
 
 
 def evaluate_all_targets(spark: SparkSession, folder: str, targets: tuple[str, ...] = MODELLED_TARGETS,
                          run_dir: str | None = None, k: int = 8, seed: int = 12345,
-                         settings: ForestSettings = PROJECT_SETTINGS, parallelism: int = 4) -> DataFrame:
+                         settings: ForestSettings = PROJECT_SETTINGS, parallelism: int = MAX_CONCURRENT_FITS) -> DataFrame:
     """Cross-validate, save and test out of time one forest per target. Tickets are encoded once
-    for all targets. Each finished target appends its metric row to ``run_dir/metrics``, so a
-    rerun with the same ``run_dir`` resumes with the targets not yet done."""
+    for all targets. Each finished target appends its metric row, with the folder of
+    its model, to ``run_dir/metrics``, so a rerun with the same ``run_dir`` resumes with the targets not yet done."""
     run_dir = run_dir or fresh_dir(spark, "evaluate-all-targets")
     done = _finished_targets(spark, f"{run_dir}/metrics")
     todo = [t for t in targets if t not in done]
@@ -459,8 +475,8 @@ def evaluate_all_targets(spark: SparkSession, folder: str, targets: tuple[str, .
                 examples = labelled_examples(encoded, t, ATTRIBUTES, KEEP)
                 data = TargetData(t, dictionary, examples.where(F.col("fiscal_year") < 2023),
                                   examples.where(F.col("fiscal_year") == 2023))
-                folds, path = _train_best(spark, folder, t, k, seed, settings, f"{run_dir}/models/{t}", True,
-                                          parallelism, data=data)
+                folds, path = _train_best(spark, folder, t, k, seed, settings, f"{run_dir}/models/{t}-{uuid.uuid4().hex[:12]}",
+                                          False, parallelism, data=data)
                 f = folds.collect()
                 best = next(r for r in f if r["is_best"])
                 accs = [r["accuracy"] for r in f if r["accuracy"] is not None]
@@ -469,11 +485,12 @@ def evaluate_all_targets(spark: SparkSession, folder: str, targets: tuple[str, .
                 n_classes = data.train.select("label").distinct().count()
                 row = (t, n_classes, sum(r["n_test"] for r in f), m["n_rows"], best["fold"], best["accuracy"],
                        sum(accs) / len(accs) if accs else None, m["accuracy"],
-                       (1.0 - m["accuracy"]) if m["accuracy"] is not None else None)
+                       (1.0 - m["accuracy"]) if m["accuracy"] is not None else None, path)
                 spark.createDataFrame([row], METRIC_SCHEMA).write.mode("append").parquet(f"{run_dir}/metrics")
         finally:
             encoded.unpersist()
-    return spark.read.schema(METRIC_SCHEMA).parquet(f"{run_dir}/metrics").where(F.col("target").isin(list(targets)))
+    metrics = spark.read.schema(METRIC_SCHEMA).parquet(f"{run_dir}/metrics")
+    return metrics.where(F.col("target").isin(list(targets))).drop("model")
 
 
 METRIC_SCHEMA = T.StructType(
@@ -487,6 +504,7 @@ METRIC_SCHEMA = T.StructType(
         T.StructField("cv_accuracy_mean", T.DoubleType()),
         T.StructField("accuracy_2023", T.DoubleType()),
         T.StructField("error_2023", T.DoubleType()),
+        T.StructField("model", T.StringType()),
     ]
 )
 
