@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tixforest.attributes import resolve_target
 from tixforest.functions.columns import fold_of, row_hash
-from tixforest.operators.dictionary import build_dictionaries, encode, lookup
+from tixforest.operators.dictionary import build_dictionaries, decode, encode, lookup
 from tixforest.operators.examples import cast_features, cast_label
 from tixforest.operators.metrics import best_fold, error_rate, error_report
 from tixforest.operators.ranking import number_rows
@@ -161,10 +161,24 @@ def test_error_rate_agrees_with_spark_evaluator(spark):
     assert error_rate(preds).head()["accuracy"] == pytest.approx(evaluator_accuracy(preds))
 
 
-@pytest.mark.parametrize("limit", [0, 10])
+@pytest.mark.parametrize("limit", [0, 1 << 20])
 def test_shuffle_and_broadcast_lookups_agree(spark, limit):
     d = spark.createDataFrame([("a", None, 0), ("a", "x", 1), ("a", "y", 2), ("b", "x", 0)],
                               "attribute string, value string, id long")
     rows = spark.createDataFrame([(None, None), ("x", "x"), ("y", None), ("z", "q")] * 3, "a string, b string")
     got = sorted((r["a_id"], r["b_id"]) for r in encode(rows, d, ["a", "b"], suffix="_id", broadcast_limit=limit).collect())
     assert got == sorted([(0, -1), (1, 0), (2, -1), (-1, -1)] * 3)
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_decoding_gives_back_known_values_only(spark, limit):
+    d = spark.createDataFrame([("a", None, 0), ("a", "x", 1)], "attribute string, value string, id long")
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate([0, 1, -1, None, 7] * 4)], "n int, a long")
+    got = {r["n"]: r["a"] for r in decode(rows, d, ["a"], broadcast_limit=limit).collect()}
+    assert got == {i: "x" if i % 5 == 1 else None for i in range(20)}
+
+
+def test_a_value_held_twice_stops_the_encoding(spark):
+    d = spark.createDataFrame([("a", "x", 0), ("a", "x", 1)], "attribute string, value string, id long")
+    with pytest.raises(DictionaryConflict):
+        encode(spark.createDataFrame([("x",)], "a string"), d, ["a"])

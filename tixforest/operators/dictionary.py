@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.ranking import number_rows
+from tixforest.sources.dictionary_store import DictionaryConflict
 
 MISSING_ID = -1
 
-# Dictionaries up to this many entries per attribute are broadcast to every task; larger ones are
-# joined with a shuffle, where adaptive execution splits skewed values.
-BROADCAST_ENTRY_LIMIT = 2_000_000
+# Broadcast dictionaries of one job may take this many bytes together; the others are joined with a
+# shuffle, where adaptive execution splits skewed values.
+BROADCAST_BYTES = 256 << 20
+ENTRY_BYTES = 64  # what an entry takes in a hash table besides its text
 
 
 def attribute_values(tickets: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -54,9 +56,26 @@ def build_dictionaries(
     return number_values(distinct_values(tickets, attributes), num_partitions)
 
 
-def entry_counts(dictionary: DataFrame) -> dict[str, int]:
-    """Entries per attribute (a tiny aggregate), used to size joins."""
-    return {r["attribute"]: r["n"] for r in dictionary.groupBy("attribute").agg(F.count(F.lit(1)).alias("n")).collect()}
+def entry_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """Bytes that each attribute's entries take in memory. A value held twice would duplicate rows
+    in a join, so it raises ``DictionaryConflict``."""
+    per_value = dictionary.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"))
+    size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint") + ENTRY_BYTES
+    found = per_value.groupBy("attribute").agg(F.sum(size).alias("size"), F.max("n").alias("n")).collect()
+    repeated = sorted(str(r["attribute"]) for r in found if r["n"] > 1)
+    if repeated:
+        raise DictionaryConflict(f"dictionary holds repeated values of {', '.join(repeated)}")
+    return {r["attribute"]: r["size"] for r in found}
+
+
+def broadcastable(sizes: dict[str, int], attributes: Sequence[str], limit: int) -> set[str]:
+    """The attributes, smallest first, whose entries stay within ``limit`` bytes together."""
+    chosen, total = set(), 0
+    for a in sorted(set(attributes), key=lambda a: (sizes.get(a, 0), a)):
+        total += sizes.get(a, 0)
+        if total <= limit:
+            chosen.add(a)
+    return chosen
 
 
 def _attribute_entries(dictionary: DataFrame, attribute: str, value_col: str, id_col: str) -> DataFrame:
@@ -71,13 +90,13 @@ def lookup(
     dictionary: DataFrame,
     attribute: str | None = None,
     out: str | None = None,
-    broadcast_limit: int = BROADCAST_ENTRY_LIMIT,
+    broadcast_limit: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the id of ``column``'s value (``out``, default ``<column>_id``); -1 when absent.
 
-    Null matches the null entry if the dictionary has one. The row count never changes as long
-    as the dictionary holds each value once (see ``sources.dictionary_store.check_unique``).
-    The attribute's entries are broadcast only up to ``broadcast_limit``.
+    Null matches the null entry if the dictionary has one. The row count never changes and a
+    dictionary that holds a value twice is rejected. The attribute's entries are broadcast only up
+    to ``broadcast_limit`` bytes.
     """
     attribute = attribute or column
     out = out or f"{column}_id"
@@ -91,26 +110,26 @@ def encode(
     dictionary: DataFrame,
     attributes: Sequence[str] = ATTRIBUTES,
     suffix: str = "",
-    broadcast_limit: int = BROADCAST_ENTRY_LIMIT,
+    broadcast_limit: int = BROADCAST_BYTES,
     attribute_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Replace each attribute by its id (``suffix=''``) or add ``<attribute><suffix>`` columns.
 
     All lookups go into one plan: with broadcast dictionaries that is a single stage of hash
-    joins over the tickets and no shuffle of the ticket rows. The size of each dictionary is
-    checked first; an attribute over ``broadcast_limit`` entries is joined by shuffle instead.
+    joins over the tickets and no shuffle of the ticket rows. The sizes are
+    checked first; dictionaries beyond ``broadcast_limit`` bytes together are joined by shuffle.
     Values the dictionary lacks get -1; null gets the null entry's id, if there is one.
     ``attribute_names`` maps a column to the dictionary attribute it is looked up in, when the
     two names differ.
     """
     names = attribute_names or {}
-    sizes = entry_counts(dictionary)
+    small = broadcastable(entry_sizes(dictionary), [names.get(a, a) for a in attributes], broadcast_limit)
     out = df
     ids = {}
     for i, a in enumerate(attributes):
         value, ident = f"_ev{i}", f"_eid{i}"
         entries = _attribute_entries(dictionary, names.get(a, a), value, ident)
-        if sizes.get(names.get(a, a), 0) <= broadcast_limit:
+        if names.get(a, a) in small:
             out = out.join(F.broadcast(entries), out[a].eqNullSafe(entries[value]), "left")
             ids[a] = F.coalesce(F.col(ident), F.lit(MISSING_ID).cast("bigint"))
         else:
@@ -150,17 +169,22 @@ def decode(
     encoded: DataFrame,
     dictionary: DataFrame,
     attributes: Sequence[str] = ATTRIBUTES,
-    broadcast_limit: int = BROADCAST_ENTRY_LIMIT,
+    broadcast_limit: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Replace each attribute id by its raw value; -1 and unknown ids decode to null."""
-    sizes = entry_counts(dictionary)
+    """Replace each attribute id by its raw value; -1 and unknown ids decode to null.
+    In shuffle joins, rows without an id are spread over many keys that no entry has."""
+    small = broadcastable(entry_sizes(dictionary), attributes, broadcast_limit)
+    salt = -1 - F.pmod(F.xxhash64(*encoded.columns), F.lit(NULL_SALTS))
     out = encoded
     for a in attributes:
         tmp_v, tmp_id = f"_dec_v_{a}", f"_dec_id_{a}"
         entries = _attribute_entries(dictionary, a, tmp_v, tmp_id)
-        if sizes.get(a, 0) <= broadcast_limit:
-            entries = F.broadcast(entries)
-        out = out.join(entries, out[a] == entries[tmp_id], "left").withColumn(a, F.col(tmp_v)).drop(tmp_v, tmp_id)
+        if a in small:
+            out = out.join(F.broadcast(entries), out[a] == entries[tmp_id], "left")
+        else:
+            keyed = out.withColumn("_dec_key", F.when(F.col(a) >= 0, F.col(a)).otherwise(salt))
+            out = keyed.join(entries, keyed["_dec_key"] == entries[tmp_id], "left").drop("_dec_key")
+        out = out.withColumn(a, F.col(tmp_v)).drop(tmp_v, tmp_id)
     return out
 
 

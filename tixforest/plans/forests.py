@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ from tixforest.operators.metrics import confusion_matrix, error_rate, error_text
 from tixforest.plans.examples import valid_libsvm_points
 from tixforest.plans.inputs import all_year_dictionary, tickets
 from tixforest.session import fresh_dir
-from tixforest.sources.extracts import HOLDOUT_YEARS, TRAINING_YEARS
+from tixforest.sources.csv_files import read_published_extract
+from tixforest.sources.dictionary_store import read_dictionary, write_dictionary
+from tixforest.sources.extracts import ALL_YEARS, HOLDOUT_YEARS, TRAINING_YEARS
 from tixforest.sources.model_store import forest_node_table, load_forest, save_forest
 
 KEEP = ("summons_number", "fiscal_year", "extracted_at")
@@ -244,17 +247,66 @@ def error_by_confidence(spark: SparkSession, folder: str, buckets: int = 10) ->
     )
 
 
+def error_by_precinct_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Plate-type error per raw violation precinct and fiscal year. Each year is scored by a default
+    forest trained on all earlier years, so the first year has no rows."""
+    data = prepare(spark, folder, "plate_type", keep=KEEP + ("violation_precinct",)).persisted()
+    results = []
+    try:
+        for year in ALL_YEARS[1:]:
+            train = _period(data.examples, tuple(y for y in ALL_YEARS if y < year))
+            fitted = fit_forest(train, DEFAULT_SETTINGS, target=data.target, feature_names=data.features)
+            scored = predict(fitted, _period(data.examples, (year,)))
+            results.append(scored.groupBy("fiscal_year", "violation_precinct").agg(
+                F.count(F.lit(1)).alias("n_rows"), F.count_if(is_correct()).alias("n_correct")
+            ).checkpoint())
+    finally:
+        data.release()
+    of_year = Window.partitionBy("fiscal_year")  # one row per precinct
+    return reduce(DataFrame.unionByName, results).select(
+        "fiscal_year",
+        "violation_precinct",
+        "n_rows",
+        (F.col("n_rows") / F.sum("n_rows").over(of_year)).alias("share"),
+        "n_correct",
+        (F.lit(1.0) - F.col("n_correct") / F.col("n_rows")).alias("error"),
+    )
+
+
+def _ranked_importances(fitted: FittedForest) -> list[tuple[str, float, int]]:
+    """(attribute, share of the impurity decrease, rank) of each feature; ties by name."""
+    found = fitted.importances()
+    total = sum(found)
+    shares = [(a, float(v / total) if total > 0 else 0.0) for a, v in zip(fitted.feature_names, found)]
+    return [(a, v, i + 1) for i, (a, v) in enumerate(sorted(shares, key=lambda r: (-r[1], r[0])))]
+
+
 def feature_importance_by_attribute(spark: SparkSession, folder: str, target: str = "plate_type",
                                     settings: ForestSettings = PROJECT_SETTINGS) -> DataFrame:
     """The nine predicting attributes ranked by their share of the forest's impurity decrease."""
-    data = prepare(spark, folder, target)
-    fitted = fit_target(data, settings)
-    imps = fitted.importances()
-    total = sum(imps)
-    rows = [(a, float(v / total) if total > 0 else 0.0) for a, v in zip(fitted.feature_names, imps)]
-    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
-    out = [(a, v, i + 1) for i, (a, v) in enumerate(ranked)]
-    return spark.createDataFrame(out, "attribute string, importance double, rank int")
+    fitted = fit_target(prepare(spark, folder, target), settings)
+    return spark.createDataFrame(_ranked_importances(fitted), "attribute string, importance double, rank int")
+
+
+def importance_all_targets(spark: SparkSession, folder: str, targets: tuple[str, ...] = MODELLED_TARGETS,
+                           settings: ForestSettings = PROJECT_SETTINGS,
+                           parallelism: int = MAX_CONCURRENT_FITS) -> DataFrame:
+    """The ranking of ``feature_importance_by_attribute`` for several targets. Tickets are encoded
+    once, and the forests are fitted side by side."""
+    rows = tickets(spark, folder, TRAINING_YEARS).select(*KEEP, *ATTRIBUTES)
+    encoded = encode(rows, all_year_dictionary(spark, folder), ATTRIBUTES).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def rank(target: str) -> list[tuple[str, str, float, int]]:
+        fitted = fit_forest(labelled_examples(encoded, target, ATTRIBUTES, KEEP), settings, target=target,
+                            feature_names=feature_order(target))
+        return [(target, *row) for row in _ranked_importances(fitted)]
+
+    try:
+        with ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism)) as pool:
+            ranked = [row for rows in pool.map(rank, targets) for row in rows]
+    finally:
+        encoded.unpersist()
+    return spark.createDataFrame(ranked, "target string, attribute string, importance double, rank int")
 
 
 def describe_forest_nodes(spark: SparkSession, folder: str, target: str = "plate_type",
@@ -516,3 +568,34 @@ def _finished_targets(spark: SparkSession, path: str) -> set[str]:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return set()
         raise
+
+
+def report_from_published_files(spark: SparkSession, files: dict[int, str], target: str = "vehicle_make",
+                                period: int = 2023, settings: ForestSettings = PROJECT_SETTINGS, k: int = 8,
+                                seed: int = 12345, out: str | None = None) -> DataFrame:
+    """From published CSV files, one path per fiscal year, to a forest's error in year ``period``.
+
+    All earlier years train: dictionaries are built and stored, the best of ``k`` folds' models is
+    saved with them, and the tickets of ``period`` are scored. ``out`` receives the tickets,
+    dictionaries and model; the order of the files' columns doesn't matter."""
+    target = resolve_target(target)
+    out = out or fresh_dir(spark, "published-report")
+    published = reduce(DataFrame.unionByName, [read_published_extract(spark, p, y) for y, p in sorted(files.items())])
+    published.write.parquet(f"{out}/tickets")
+    rows = spark.read.parquet(f"{out}/tickets").select(*KEEP, *ATTRIBUTES)
+    write_dictionary(build_dictionaries(rows.select(*ATTRIBUTES)), f"{out}/dictionaries")
+    dictionary = read_dictionary(spark, f"{out}/dictionaries")
+
+    encoded = encode(rows.where(F.col("fiscal_year") < period), dictionary, ATTRIBUTES)
+    train = labelled_examples(encoded, target, ATTRIBUTES, KEEP)
+    data = TargetData(target, dictionary, train, train.limit(0))
+    folds, path = _train_best(spark, out, target, k, seed, settings, f"{out}/model", False, MAX_CONCURRENT_FITS, data)
+    size = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("classes")).head()
+    best = folds.where("is_best").head()["fold"]
+    scored = _scored_period(load_forest(spark, path), rows.where(F.col("fiscal_year") == period), period,
+                            f"{out}/top_correct")
+    return scored.select(
+        "target", "period", F.lit(size["classes"]).cast("bigint").alias("n_classes"),
+        F.lit(size["n"]).cast("bigint").alias("n_train"), "n_test", F.lit(best).cast("int").alias("best_fold"),
+        "n_correct", "accuracy", "error", "error_text",
+    )

@@ -56,6 +56,7 @@ REFERENCE_FILES: dict[str, str] = {
     "holdout_split": "libsvm_holdout.sql",
     "index_categorical_features": "libsvm_categorical_slots.sql",
     "encode_examples_all_targets": "all_target_examples.sql",
+    "violation_disparity_by_state": "state_disparity.sql",
 }
 
 
