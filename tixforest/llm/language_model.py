@@ -137,10 +137,32 @@ def _listed(table: pa.Table, buckets: int) -> pa.Table:
         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:
                 own = order[a:b]
-                rows.append((block, i, kind, keys[own].tobytes(), counts[own].astype(np.int32).tobytes()))
+                rows.append((block, i, kind, _packed_keys(keys[own]), _packed(counts[own].astype(np.int32))))
     return _table(rows, ["block", "bucket", "kind", "keys", "counts"])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers in compressed form, with equal places of their bytes next to each other."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, dtype: type) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    width = np.dtype(dtype).itemsize
+    planes = pa.decompress(packed[8:], n * width, "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(width, n).T.copy().view(dtype).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in ascending order, stored as their differences."""
+    return _packed(np.diff(keys, prepend=np.int64(0)))
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, np.int64))
+
+
 def _bucket(keys: np.ndarray, kind: int, buckets: int) -> np.ndarray:
     """Byte runs meet by the last two bytes of context, so that all longer contexts are whole."""
     shared = (keys >> 8) & 0xFFFF if kind == RUNS else keys
@@ -157,8 +179,8 @@ def _table(rows: list[tuple], names: list[str]) -> pa.Table:
 def _byte_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
-            keys, counts = np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32)
+        for keys, counts in zip(*(batch.column(c).to_pylist() for c in ("keys", "counts")), strict=True):
+            keys, counts = _unpacked_keys(keys), _unpacked(counts, np.int32)
             total += np.bincount(keys & 0xFFFF, counts, 1 << 16).astype(np.int64)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["pair", "n"])
@@ -167,14 +189,15 @@ def _byte_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _entries(table: pa.Table, short: np.ndarray) -> pa.Table:
     """Add up a bucket's counts and return to each block its keys' counts or log10 probabilities."""
     kind = table.column("kind")[0].as_py()
-    own = [np.frombuffer(x, np.int64) for x in table.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.int32) for x in table.column("counts").to_pylist()])
+    own = [_unpacked_keys(x) for x in table.column("keys").to_pylist()]
+    counts = np.concatenate([_unpacked(x, np.int32) for x in table.column("counts").to_pylist()])
     keys, counts = _summed(np.concatenate(own), counts)
     values = (counts if kind == WORDS else byte_log10s(keys, counts, short)).astype(np.float32)
     totals = (int(counts.sum()), int((counts > 0).sum())) if kind == WORDS else (0, 0)
     rows = []
     for block, mine in zip(table.column("block").to_pylist(), own, strict=True):
-        rows.append((block, kind, mine.tobytes(), values[np.searchsorted(keys, mine)].tobytes(), *totals))
+        found = _packed(values[np.searchsorted(keys, mine)])
+        rows.append((block, kind, _packed_keys(mine), found, *totals))
         totals = (0, 0)
     return _table(rows, ["block", "kind", "keys", "entries", "n_words", "n_distinct"])
 
@@ -227,8 +250,9 @@ def _scored(table: pa.Table, entries: pa.Table, total: int, distinct: int) -> pa
     known = {}
     for kind in (WORDS, RUNS):
         own = entries.filter(pc.equal(entries.column("kind"), kind))
-        keys, values = (
-            np.frombuffer(b"".join(own.column(c).to_pylist()), t) for c, t in (("keys", np.int64), ("entries", np.float32))
+        keys = np.concatenate([np.zeros(0, np.int64), *map(_unpacked_keys, own.column("keys").to_pylist())])
+        values = np.concatenate(
+            [np.zeros(0, np.float32), *(_unpacked(x, np.float32) for x in own.column("entries").to_pylist())]
         )
         order = np.argsort(keys)
         known[kind] = keys[order], values[order].astype(np.float64)
