@@ -182,3 +182,20 @@ def test_a_value_held_twice_stops_the_encoding(spark):
     d = spark.createDataFrame([("a", "x", 0), ("a", "x", 1)], "attribute string, value string, id long")
     with pytest.raises(DictionaryConflict):
         encode(spark.createDataFrame([("x",)], "a string"), d, ["a"])
+
+
+def test_csv_tells_nulls_empty_texts_and_null_markers_apart(spark, scratch_dir):
+    values = [None, "", "\\N", "null", "a\nb", "x\\", " "]
+    rows = [(2021, i, v, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "fiscal_year int, n int, vehicle_make string, street_name string")
+    write_csv_extracts(df, f"{scratch_dir}/csv")
+    back = read_csv_extracts(spark, f"{scratch_dir}/csv").collect()
+    assert {int(r.n): (r.vehicle_make, r.street_name) for r in back} == {i: (v, v) for i, v in enumerate(values)}
+
+
+def test_csv_files_of_one_folder_with_different_headers_fail(spark, scratch_dir):
+    df = spark.createDataFrame([("FORD", "MAIN ST")], "vehicle_make string, street_name string")
+    write_csv_extracts(df, f"{scratch_dir}/csv", partition_by=None)
+    write_csv_extracts(df.select("street_name", "vehicle_make"), f"{scratch_dir}/csv", "append", partition_by=None)
+    with pytest.raises(Exception, match="CSV header"):
+        read_csv_extracts(spark, f"{scratch_dir}/csv").collect()

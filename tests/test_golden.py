@@ -97,3 +97,23 @@ def test_extending_a_dictionary_twice_changes_nothing(spark, scratch_dir):
                      ("plate_type", "SRF"): 3, ("vehicle_year", "2022"): 4}
     kept = {(a, v): i for a, v, i, y in once if y == 2022}
     assert kept == {(a, v): i for a, v, i, y in rows_of(base)}
+
+
+def test_a_half_written_dictionary_is_replaced_and_a_finished_one_reused(spark, scratch_dir):
+    from tests.helpers import rows_of
+    from tixforest.plans.dictionaries import extend_dictionary_with_new_year
+    from tixforest.plans.inputs import training_dictionary
+    from tixforest.streaming.encode_arrivals import stream_encode_arrivals
+
+    folder, run, store = (f"{scratch_dir}/{name}" for name in ("in", "run", "store"))
+    write_eight_tickets(spark, folder)
+    # What a stop between a dictionary's first files and its log entry leaves behind.
+    partial = training_dictionary(spark, folder).withColumn("added_in", F.lit(2022)).limit(3)
+    for path in (f"{run}/dictionary", store):
+        partial.write.parquet(f"{path}/v000001-stopped")
+    whole = rows_of(stream_encode_arrivals(spark, folder))
+    assert rows_of(stream_encode_arrivals(spark, folder, run)) == whole
+    assert rows_of(stream_encode_arrivals(spark, folder, run)) == whole
+    extended = rows_of(extend_dictionary_with_new_year(spark, folder))
+    assert rows_of(extend_dictionary_with_new_year(spark, folder, store)) == extended
+    assert rows_of(extend_dictionary_with_new_year(spark, folder, store)) == extended

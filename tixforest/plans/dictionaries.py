@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from tixforest.sources.dictionary_store import (
 )
 from tixforest.sources.extracts import TICKET_COLUMNS
 
+_LOG_SCHEMA = "version int, folder string"
+
 
 def build_value_dictionaries(spark: SparkSession, folder: str, out: str | None = None,
                              overwrite: bool = False) -> DataFrame:
@@ -163,24 +168,32 @@ def extend_dictionary_with_new_year(spark: SparkSession, folder: str, store: str
     lack with ids after the existing ones. Existing ids never change, and merging the same year
     again adds nothing. Returns the merged dictionary with ``added_in``."""
     store = store or fresh_dir(spark, "dictionary-store")
-    base = training_dictionary(spark, folder).withColumn("added_in", F.lit(2022))
-    write_dictionary_versioned(base, store, version=1)
+    if latest_dictionary(spark, store) is None:
+        base = training_dictionary(spark, folder).withColumn("added_in", F.lit(2022))
+        write_dictionary_versioned(base, store, version=1)
     return merge_new_year(spark, store, holdout_tickets(spark, folder), 2023)
 
 
 def write_dictionary_versioned(dictionary: DataFrame, store: str, version: int) -> None:
-    """Store a dictionary as version ``version`` of ``store`` and record it in the store's log;
-    readers take the highest logged version."""
-    dictionary.select("attribute", "value", "id", "added_in").write.mode("errorifexists").parquet(
-        f"{store}/v{version:06d}"
-    )
-    dictionary.sparkSession.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{store}/_log")
-
-
-def latest_dictionary(spark: SparkSession, store: str) -> tuple[DataFrame, int]:
-    """The newest stored dictionary version and its number."""
-    version = spark.read.parquet(f"{store}/_log").agg(F.max("version")).head()[0]
-    return spark.read.parquet(f"{store}/v{version:06d}"), int(version)
+    """Store a dictionary as version ``version`` of ``store`` and record its folder in the store's
+    log. Readers take the highest logged version, so a write that stops half way is never read and
+    can be repeated."""
+    name = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+    dictionary.select("attribute", "value", "id", "added_in").write.parquet(f"{store}/{name}")
+    logged = dictionary.sparkSession.createDataFrame([(version, name)], _LOG_SCHEMA)
+    logged.coalesce(1).write.mode("append").parquet(f"{store}/_log")
+
+
+def latest_dictionary(spark: SparkSession, store: str) -> tuple[DataFrame, int] | None:
+    """The newest stored dictionary version and its number; None if nothing is stored yet."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{store}/_log")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = log.orderBy(F.desc("version"), "folder").head()
+    return newest and (spark.read.parquet(f"{store}/{newest.folder}"), newest.version)
 
 
 def merge_new_year(spark: SparkSession, store: str, new_tickets: DataFrame, year: int) -> DataFrame:
@@ -188,4 +201,4 @@ def merge_new_year(spark: SparkSession, store: str, new_tickets: DataFrame, year
     current, version = latest_dictionary(spark, store)
     merged = extend_dictionary(current, new_tickets.select(*ATTRIBUTES), ATTRIBUTES, added_in=year)
     write_dictionary_versioned(merged, store, version + 1)
-    return spark.read.parquet(f"{store}/v{version + 1:06d}")
+    return latest_dictionary(spark, store)[0]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.dictionary import encode
+from tixforest.plans.dictionaries import latest_dictionary, write_dictionary_versioned
 from tixforest.plans.inputs import training_dictionary
 from tixforest.session import fresh_dir
-from tixforest.sources.dictionary_store import read_dictionary, write_dictionary
 from tixforest.sources.extracts import extract_files
 from tixforest.streaming.sources import extract_stream, run_to_end
 
@@ -30,11 +30,14 @@ def start_encoding(spark: SparkSession, source: str, dictionary: DataFrame, out:
 
 def stream_encode_arrivals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Fix dictionaries from FY2021-22, then encode the FY2023 extract as a stream and return
-    the encoded table once everything that has arrived is processed."""
+    the encoded table once everything that has arrived is processed. A call with the ``run_dir`` of
+    an earlier one goes on where that stopped, with the same dictionaries."""
     run_dir = run_dir or fresh_dir(spark, "stream-encode")
-    dict_path = f"{run_dir}/dictionary"
-    write_dictionary(training_dictionary(spark, folder), dict_path, mode="ignore")
-    dictionary = read_dictionary(spark, dict_path)
+    store = f"{run_dir}/dictionary"
+    if latest_dictionary(spark, store) is None:
+        trained = training_dictionary(spark, folder).withColumn("added_in", F.lit(2022))
+        write_dictionary_versioned(trained, store, version=1)
+    dictionary = latest_dictionary(spark, store)[0].drop("added_in")
     query = start_encoding(spark, extract_files(folder, 2023), dictionary, f"{run_dir}/encoded",
                            f"{run_dir}/checkpoint", fiscal_year=2023)
     run_to_end(query)
