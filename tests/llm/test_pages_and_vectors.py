@@ -23,6 +23,22 @@ def test_main_text_is_the_article(spark):
     assert texts[11] == "" and texts[12] == "" and len(texts) == len(rows)
 
 
+def page_texts(spark, pages: dict[str, str | None]) -> dict[str, str]:
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages.items())]
+    return {r.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_pages_without_article_keep_their_text(spark):
+    # Invented pages whose own text stands in a <div>; menu and notice are the same on all of them.
+    page = (
+        "<html><head><title>T</title></head><body><div class='top'><ul><li>Home<li>News</ul></div><div class='post'>"
+        "<h1>Title {0}</h1><p>Text {0}</div><div>All rights reserved</div></body></html>"
+    )
+    pages = {f"http://d.example/{i}": page.format(i) for i in range(5)}
+    texts = page_texts(spark, pages | {"http://d.example/null": None, "http://few.example/": page.format("x")})
+    assert texts["http://d.example/3"] == "Title 3\nText 3" and texts["http://few.example/"] == "Title x\nText x"
+
+
 def test_rules_come_before_the_vocabulary(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/")]
     expected = {

@@ -1,20 +1,23 @@
 """The main text of web pages, found through the template that a site's pages share.
 
-Tags that occur equally often on each page of a host form an equivalence class. The class of tags
-that every page has exactly once is the frame of the host's template; it is kept as far as its
-elements nest. The frame cuts a page into slots. Slots inside the article are the content, those
-in menus, headers, footers, notices and the like are not.
-
-Occurrences are added up as one fingerprint per host and tag, so a host with very many pages is
-never gathered anywhere. Hosts with few pages use the template that all pages together have.
+A slot is the place of text within a page: the chain of containers around it, each with its class
+and role. For every host, the slots that at least three different pages have form its template.
+How often a slot occurs on each page and how its text varies from page to page tell what it is:
+text that hardly ever changes belongs to the template, all other text to the page. An ``article``
+that pages have exactly once is their main article; several of a kind are comments or teasers.
+
+Slots are counted once per page, then added up by host, so a host with very many pages is never
+gathered anywhere. Hosts with few pages use the template that all pages together have.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +26,10 @@ from pyspark.sql import functions as F
 from tixforest.session import ensure_checkpoint_dir
 
 MIN_PAGES = 3
+# Share of a slot's pages that must agree; the others may be odd or broken.
+AGREEMENT = 0.9
+# Share of all pages that a slot of the common template must have, which bounds its size.
+COMMON_SUPPORT = 0.01
 MAX_BROADCAST_HOSTS = 100_000
 
 TAG = re.compile(
@@ -30,153 +37,194 @@ TAG = re.compile(
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<![^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_UNWANTED_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo|cookie\w*|consent|notice|popup|modal|menu|nav\w*|"
-    r"sidebar|breadcrumbs?|share|social|related|comments?|replies|respond|footer|newsletter|subscribe|login)(?:$|[\s_-])",
+_NAMED = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Whole class names of slots that differ from page to page without being the page's own text.
+_SIDE_SLOT = re.compile(
+    r"(?:ads?|advert\w*|sponsored|sidebar|breadcrumbs?|related|(?:comments?|replies|respond)(?:-(?:area|section|list))?)",
     re.IGNORECASE,
 )
 
 CONTENT = frozenset(("article", "main"))
-UNWANTED = frozenset(("head", "nav", "aside", "footer", "form", "header", "button", "select", "dialog", "menu"))
-VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
+HEAD = frozenset(("head", "title", "meta", "link", "base"))
+UNWANTED = frozenset(("head", "title", "nav", "aside", "footer", "button", "select", "dialog", "menu"))
+# Elements that make a slot. All of them need an end tag or end with the element around them.
+CONTAINERS = CONTENT | UNWANTED | {"body", "div", "section", "header", "form", "ul", "ol", "table"}
 # Elements that run on within a line of text; all others begin and end a block.
 INLINE = frozenset((
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 ))
 
+_SLOTS = "host string, page long, slot string, times int, text long"
+
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``page_id, url, text`` for every page: the article's blocks, one per line.
+    """``page_id, url, text`` for every page: the blocks of its own text, one per line.
 
-    Character references are decoded, white space inside a block becomes one space, and empty
-    blocks vanish; nothing else is dropped. A page without an article, or a null one, gives an
-    empty text. Repeated pages are handled one by one.
+    That is the text in ``main`` and ``article``; of several articles only the main one counts where
+    the template tells which it is. A page with neither gives all text outside menus and the like.
+    Text that belongs to the template is left out. Character references are decoded, white space inside a block
+    becomes one space, and empty blocks vanish. A null page or one without tags gives an empty
+    text. Repeated pages are handled one by one, but count once for the template.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     rows = rows.withColumn("host", host)
-    counted = rows.mapInArrow(_occurrences, "host string, tag string, pages long, once long, place double")
-    totals = counted.groupBy("host", "tag").agg(
-        F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.sum("place").alias("place")
-    )
-    # The empty tag stands for the page itself: a frame tag occurs once on each page of the host.
-    frame = F.expr("transform(array_sort(collect_list(struct(place / once AS at, tag))), x -> x.tag)")
-    whole = totals.where("tag = ''").select("host", F.col("pages").alias("all_pages"))
-    frames = (
-        totals.where("tag <> '' and pages = once").join(whole, "host")
-        .where(F.col("once") == F.col("all_pages")).groupBy("host", "all_pages").agg(frame.alias("frame"))
-        .checkpoint()
-    )
-    shared = frames.where("host = '*'").first()
-    shared_frame = nested(shared.frame) if shared else []
-    own = frames.where((F.col("all_pages") >= min_pages) & (F.col("host") != "*")).select("host", "frame")
+    seen = rows.select("host", "html").mapInArrow(_page_slots, _SLOTS).distinct()
+    texts = seen.groupBy("host", "slot", "text").agg(
+        F.count("page").alias("pages"), F.count_if(F.col("times") == 1).alias("once")
+    ).checkpoint()
+    own = _templates(texts, min_pages).where(F.col("host") != "")
+    common = texts.groupBy("slot", "text").agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"))
+    whole = texts.where("slot = ''").agg(F.sum("pages")).first()[0] or 0
+    common = _templates(common.withColumn("host", F.lit("*")), max(min_pages, COMMON_SUPPORT * whole)).first()
+    common_template = common.template if common else []
+    own = own.checkpoint()
     own = F.broadcast(own) if own.count() <= MAX_BROADCAST_HOSTS else own
-    return rows.join(own, "host", "left").select("page_id", "url", "html", "frame").mapInArrow(
-        lambda batches: _extracted(batches, shared_frame), "page_id long, url string, text string"
+    return rows.join(own, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+        lambda batches: _extracted(batches, common_template), "page_id long, url string, text string"
     )
 
 
-def signature(match: re.Match) -> str:
-    """What makes two tags the same token: closing or not, name, and its class, id or role."""
-    closing, name, attributes = match[2], match[3].lower(), match[4]
-    if closing or not attributes:
-        return closing + name
-    names = (a or b or c for a, b, c in _NAMED.findall(attributes))
-    return " ".join([name, *names])
-
-
-def nested(frame: list[str]) -> list[str]:
-    """The tags of a frame whose elements open and close properly around each other."""
-    kept: dict[int, str] = {}
-    opened: list[tuple[int, str]] = []
-    for i, tag in enumerate(frame):
-        if tag[0] != "/":
-            opened.append((i, tag))
-            continue
-        level = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][1].split(" ")[0] == tag[1:]), None)
-        if level is not None:
-            kept |= {opened[level][0]: opened[level][1], i: tag}
-            del opened[level:]
-    return [kept[i] for i in sorted(kept)]
-
-
-def is_unwanted(tag: str) -> bool:
-    name, _, names = tag.partition(" ")
-    return name in UNWANTED or bool(names and _UNWANTED_NAME.search(names))
-
-
-def main_text(page: str, frame: list[str]) -> str:
-    """The text in the frame's content slots."""
-    framed = set(frame)
-    has_article = any(tag.partition(" ")[0] in CONTENT for tag in frame)
-    blocks: list[str] = []
+def _templates(texts: DataFrame, min_pages: float) -> DataFrame:
+    """``host, template``: its slots with a mark in front. ``=``: the text hardly changes, ``1``: a
+    main article, ``-``: a side slot. Each host with enough pages has one, if only for the page."""
+    slots = texts.groupBy("host", "slot").agg(
+        F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.max("pages").alias("alike")
+    ).where(F.col("pages") >= min_pages)
+    last = F.element_at(F.split("slot", ">"), -1)
+    marks = F.array_compact(F.array(
+        F.when(F.col("alike") >= AGREEMENT * F.col("pages"), "="),
+        F.when(last.rlike("^article( |$)") & (F.col("once") >= AGREEMENT * F.col("pages")), "1"),
+        F.when(last.rlike(f"(?i) {_SIDE_SLOT.pattern}( |$)"), "-"),
+    ))
+    marked = slots.select("host", "slot", F.explode(marks).alias("mark"))
+    templates = marked.groupBy("host").agg(F.collect_list(F.concat("mark", "slot")).alias("template"))
+    return templates.where(F.array_contains("template", "="))
+
+
+@lru_cache(100_000)
+def _label(name: str, attributes: str) -> str:
+    """An element's name with its class and role; numbers in them count as equal."""
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
+    return " ".join([name, *re.sub(r"\d+", "0", names.replace(">", "")).split()])
+
+
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
+    """Each opened container as ``(slots, "")`` and each block of text as ``(slots, text)``, where
+    ``slots`` are those around it, from the outermost to its own."""
+    opened: list[str] = []
+    slots: tuple[str, ...] = ()
     parts: list[str] = []
-    inside, skipped, at = 0, [], 0
+    at = 0
     for match in TAG.finditer(page):
-        if inside and not skipped:
-            parts.append(page[at : match.start()])
+        parts.append(page[at : match.start()])
         at = match.end()
         name = match[3]
         if name is None:
             continue
         name = name.lower()
-        if name not in INLINE and parts:
-            blocks.append("".join(parts))
-            parts = []
-        elif name in ("br", "img"):
-            parts.append(" ")
-        closing = match[2]
-        if skipped:
-            # A slot's unwanted element lasts until its own end.
-            if name == skipped[0]:
-                skipped.pop() if closing else skipped.append(name)
+        if name in INLINE:
+            if name in ("br", "img"):
+                parts.append(" ")
+            continue
+        text = "".join(parts)
+        parts = []
+        if text and not text.isspace():
+            yield slots, text
+        if opened == ["head"] and name not in HEAD:
+            opened, slots = [], ()
+        if name not in CONTAINERS:
+            continue
+        if not match[2]:
+            opened.append(name)
+            label = _label(name, match[4])
+            slots = (*slots, f"{slots[-1]}>{label}" if slots else label)
+            yield slots, ""
+        elif name in opened:
+            # Elements still open inside the closed one end with it.
+            level = len(opened) - 1 - opened[::-1].index(name)
+            del opened[level:]
+            slots = slots[:level]
+    text = "".join([*parts, page[at:]])
+    if at and text and not text.isspace():
+        yield slots, text
+
+
+@lru_cache(100_000)
+def _element(slot: str) -> str:
+    return slot.rpartition(">")[2].partition(" ")[0]
+
+
+def main_text(page: str, template: Iterable[str]) -> str:
+    """The page's own text, given the marked slots of its template."""
+    template = frozenset(template)
+    found = list(blocks(page))
+    content = {
+        slots[-1] for slots, text in found
+        if not text and _element(slots[-1]) in CONTENT and not _is_aside(slots, template)
+    }
+    main_articles = {slot for slot in content if "1" + slot in template}
+    texts = []
+    for slots, text in found:
+        if not text or (slots and "=" + slots[-1] in template) or _is_aside(slots, template):
+            continue
+        level = next((i for i, slot in enumerate(slots) if slot in content), None)
+        if content and level is None:
             continue
-        tag = signature(match)
-        if name in CONTENT and (tag in framed or not has_article):
-            inside = max(0, inside - 1) if closing else inside + 1
-        elif not closing and inside and name not in VOID and is_unwanted(tag):
-            skipped.append(name)
-    if inside and not skipped:
-        parts.append(page[at:])
-    blocks.append("".join(parts))
-    texts = (" ".join(html.unescape(block).split()) for block in blocks)
+        if level is not None:
+            # Forms in here are for readers' input, and articles within an article are comments on it.
+            articles = [slot for slot in slots if _element(slot) == "article"]
+            if len(articles) > 1 or any(_element(slot) == "form" for slot in slots[level:]):
+                continue
+            if main_articles and articles and articles[0] not in main_articles:
+                continue
+        texts.append(" ".join(html.unescape(text).split()))
     return "\n".join(text for text in texts if text)
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and tag: pages with it, pages with it exactly once, and its summed place."""
+def _is_aside(slots: tuple[str, ...], template: frozenset[str]) -> bool:
+    return any(_element(slot) in UNWANTED or "-" + slot in template for slot in slots)
+
+
+def _page_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page with tags and each of its slots: how often it occurs, and a hash of its text.
+    The empty slot stands for the page itself."""
     for batch in batches:
-        pages, once, place = Counter(), Counter(), Counter()
+        rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            tags = [signature(m) for m in TAG.finditer(page) if m[3]]
-            first = {tag: i for i, tag in reversed(list(enumerate(tags)))}
-            counts = Counter(tags)
-            for key in (host, "*"):
-                pages[key, ""] += 1
-                for tag, n in counts.items():
-                    pages[key, tag] += 1
-                    if n == 1:
-                        once[key, tag] += 1
-                        place[key, tag] += first[tag] / len(tags)
-        keys = list(pages)
+            times, texts = Counter(), defaultdict(list)
+            for slots, text in blocks(page):
+                if any(_element(slot) in UNWANTED for slot in slots):
+                    continue
+                if text:
+                    texts[slots[-1] if slots else "-"].append(" ".join(text.split()))
+                else:
+                    times[slots[-1]] += 1
+            if times or texts:
+                hashes = {slot: _hash("\n".join(own)) for slot, own in texts.items()}
+                key = _hash(repr(sorted(hashes.items())))
+                rows.append((host, key, "", 1, 0))
+                # A container without text of its own is told apart by the page.
+                rows += [(host, key, slot, n, hashes.get(slot, key)) for slot, n in times.items()]
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-             pa.array([pages[k] for k in keys], pa.int64()), pa.array([once[k] for k in keys], pa.int64()),
-             pa.array([float(place[k]) for k in keys])],
-            ["host", "tag", "pages", "once", "place"],
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "page", "slot", "times", "text"]
         )
 
 
-def _extracted(batches: Iterator[pa.RecordBatch], shared_frame: list[str]) -> Iterator[pa.RecordBatch]:
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _extracted(batches: Iterator[pa.RecordBatch], common_template: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        frames = batch.column("frame").to_pylist()
         texts = [
-            main_text(page, nested(frame) if frame else shared_frame)
-            for page, frame in zip(batch.column("html").to_pylist(), frames, strict=True)
+            main_text(page, common_template if template is None else template)
+            for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
         ]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
