@@ -39,6 +39,17 @@ def test_pages_without_article_keep_their_text(spark):
     assert texts["http://d.example/3"] == "Title 3\nText 3" and texts["http://few.example/"] == "Title x\nText x"
 
 
+def test_odd_pages_do_not_void_the_template(spark):
+    # Invented pages: readers' comments and teasers are articles too, and some pages are null or cut short.
+    page = (
+        "<body><article class='post'><p>Text {0}</p></article><div><article class='comment'>Comment {0}</article>"
+        "<article class='comment'>Reply {0}</article></div></body>"
+    )
+    pages = {f"http://c.example/{i}": page.format(i) for i in range(12)}
+    texts = page_texts(spark, pages | {"http://c.example/null": None, "http://c.example/odd": "<p>Not found"})
+    assert texts["http://c.example/3"] == "Text 3" and texts["http://c.example/odd"] == "Not found"
+
+
 def test_rules_come_before_the_vocabulary(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/")]
     expected = {
