@@ -50,6 +50,16 @@ def test_odd_pages_do_not_void_the_template(spark):
     assert texts["http://c.example/3"] == "Text 3" and texts["http://c.example/odd"] == "Not found"
 
 
+def test_names_within_an_article_drop_no_text(spark):
+    # Invented pages with names that resemble those of menus and links, and paragraphs without an end tag.
+    page = (
+        "<body><article><section id='share-capital'><p>Shares {0}</section><h2 id='related-work'>Others {0}</h2>"
+        "<p class='notice'>Note {0}<p>More {0}<ul><li class='menu'>Soup {0}<li>Rice {0}</ul><p>End {0}</article></body>"
+    )
+    texts = page_texts(spark, {f"http://n.example/{i}": page.format(i) for i in range(4)})
+    assert texts["http://n.example/2"].split("\n") == [f"{word} 2" for word in "Shares Others Note More Soup Rice End".split()]
+
+
 def test_rules_come_before_the_vocabulary(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/")]
     expected = {
