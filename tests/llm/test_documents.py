@@ -107,6 +107,16 @@ def test_packing_places_every_token_once(docs, texts, nothing):
     assert pack_documents(nothing, file).count() == 0
 
 
+def test_packing_knows_added_tokens(spark):
+    # Invented texts with the vocabulary's own end mark, whole and broken.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x  <|endoftext|>\n y", "a <|endof", "text|> b"]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    for r in pack_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string").coalesce(1), file).collect():
+        ids = [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
+        assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)))
+
+
 def test_packing_plan_uses_every_piece_and_little_padding():
     rng = random.Random(1)
     histogram = {length: rng.randint(0, 50) for length in range(1, 1025)}

@@ -26,8 +26,9 @@ _WIDE_SPACE = re.compile(
 )
 
 
-def read_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE file whose ids follow the order of its merges.
+def read_vocabulary(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Byte strings and ids of a byte-level BPE file whose ids follow the order of its merges, and
+    its added tokens with their ids.
 
     The file writes each byte as a printable character: those of Latin-1 stand for themselves,
     the others are numbered from U+0100 on.
@@ -37,30 +38,34 @@ def read_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
     with open(tokenizer_json, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
+    if any(token[rule] for token in content["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
     vocabulary = content["model"]["vocab"].items()
-    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary if token not in special}
+    return {bytes(byte_of[c] for c in token): i for token, i in vocabulary if token not in added}, added
 
 
 _tokenizers: dict[int, ByteTokenizer] = {}
 
 
-def tokenizer_of(vocabulary: dict[bytes, int]) -> ByteTokenizer:
+def tokenizer_of(vocabulary: dict[bytes, int], added: dict[str, int]) -> ByteTokenizer:
     """One tokenizer per worker, so that later tasks start with the spans it has met."""
-    key = hash(frozenset(vocabulary.items()))
+    key = hash((frozenset(vocabulary.items()), frozenset(added.items())))
     if key not in _tokenizers:
         _tokenizers.clear()
-        _tokenizers[key] = ByteTokenizer(vocabulary)
+        _tokenizers[key] = ByteTokenizer(vocabulary, added)
     return _tokenizers[key]
 
 
 class ByteTokenizer:
     """Encodes pieces of a text column; keeps the ids of spans it has met."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
+    def __init__(self, vocabulary: dict[bytes, int], added: dict[str, int]):
         self.encoding = tiktoken.Encoding(
-            "bytes", pat_str=SPLIT_RULE, mergeable_ranks=vocabulary, special_tokens={}
+            "bytes", pat_str=SPLIT_RULE, mergeable_ranks=vocabulary, special_tokens=added
         )
+        tokens = [re.escape(token.encode()) for token in added]
+        self.apart = re.compile(b"|".join([_WIDE_SPACE.pattern, *tokens]))
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.lengths[i] = len(token)
@@ -78,7 +83,7 @@ class ByteTokenizer:
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = gather(np.frombuffer(b"".join(found), np.uint32), np.cumsum(sizes) - sizes, sizes, picked)
         bounds = np.concatenate([[0], np.cumsum(sizes[picked])])[firsts]
-        return self._with_wide_spaces(piece, ids, bounds)
+        return self._with_whole_texts(piece, ids, bounds)
 
     def _ids(self, piece: Piece, hashes: list[int], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         if len(self.known) > KEPT_SPANS:
@@ -88,7 +93,8 @@ class ByteTokenizer:
         texts = [data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
         # Spans that begin with a space can be encoded in one call, as none joins its neighbours.
         joined = [k for k, t in enumerate(texts) if t[0] == 0x20 and not t.isspace()]
-        ids = self.encoding.encode_to_numpy(b"".join(texts[k] for k in joined).decode()).astype(np.uint32)
+        text = b"".join(texts[k] for k in joined).decode()
+        ids = self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.uint32)
         closed = np.cumsum([len(texts[k]) for k in joined])
         cuts = np.searchsorted(np.cumsum(self.lengths[ids]), closed) + 1
         begun = 0
@@ -100,12 +106,12 @@ class ByteTokenizer:
             self.known[hashes[new[k]]] = np.array(alone, np.uint32).tobytes()
         return [self.known[h] for h in hashes]
 
-    def _with_wide_spaces(self, piece: Piece, ids: np.ndarray, bounds: np.ndarray):
-        """Texts with white space beyond ASCII are encoded from end to end."""
-        places = [m.start() for m in _WIDE_SPACE.finditer(piece.data.tobytes())]
+    def _with_whole_texts(self, piece: Piece, ids: np.ndarray, bounds: np.ndarray):
+        """Texts with white space beyond ASCII or added tokens are encoded from end to end."""
+        places = [m.start() for m in self.apart.finditer(piece.data.tobytes())]
         if not places:
             return ids, bounds
         parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         for i in np.unique(np.searchsorted(piece.bounds, places, side="right") - 1):
-            parts[i] = np.array(self.encoding.encode_ordinary(piece.text(i).decode()), np.uint32)
+            parts[i] = np.array(self.encoding.encode(piece.text(i).decode(), allowed_special="all"), np.uint32)
         return np.concatenate(parts), np.cumsum([0, *map(len, parts)])

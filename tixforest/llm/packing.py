@@ -40,9 +40,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE_TO
     are packed like any others, and an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    vocabulary = read_vocabulary(tokenizer_json)
+    vocabulary, added = read_vocabulary(tokenizer_json)
     cut = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _cut(batches, vocabulary, size), _PIECES
+        lambda batches: _cut(batches, vocabulary, added, size), _PIECES
     ).checkpoint()
     counts = cut.groupBy("length", "task").agg(F.count("place").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,8 +101,10 @@ def placement(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarr
     return {length: np.array(rows) for length, rows in runs.items()}
 
 
-def _cut(batches: Iterator[pa.RecordBatch], vocabulary: dict[bytes, int], size: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = tokenizer_of(vocabulary)
+def _cut(
+    batches: Iterator[pa.RecordBatch], vocabulary: dict[bytes, int], added: dict[str, int], size: int
+) -> Iterator[pa.RecordBatch]:
+    tokenizer = tokenizer_of(vocabulary, added)
     task = TaskContext.get().partitionId()
     met = np.zeros(size + 1, np.int64)
     for batch in batches:
