@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixforest.llm.lines import remove_shared_lines
-from tixforest.llm.near_duplicates import link_near_duplicates
+from tixforest.llm.near_duplicates import link_rows, store_with_row_keys
 from tixforest.llm.packing import pack_documents
-from tixforest.llm.quality import judge_quality
+from tixforest.llm.quality import keep_readable
 from tixforest.llm.queries import BYTE_VOCABULARY, table, vocabulary_file
 from tixforest.session import fresh_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose lines are mostly content; null and very short texts go."""
-    judged = judge_quality(docs, table(spark, sf_dir, "labels"))
-    return docs.join(judged.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return keep_readable(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +33,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without near copies of an earlier one."""
-    copies = link_near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = store_with_row_keys(docs)
+    copies = link_rows(rows).where(~F.col("kept")).select("row_key")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

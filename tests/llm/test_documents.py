@@ -15,12 +15,13 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tixforest.llm import language_model, near_duplicates
 from tixforest.llm.language_model import score_documents
 from tixforest.llm.lines import remove_shared_lines
 from tixforest.llm.near_duplicates import link_near_duplicates
 from tixforest.llm.packing import pack_documents, plan_packs
-from tixforest.llm.quality import judge_quality
+from tixforest.llm.quality import judge_quality, keep_readable
 from tixforest.llm.sharding import shard_records
 from tixforest.llm.subwords import encode_documents
 
@@ -88,6 +89,21 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing, monkeypatch):
     assert link_near_duplicates(nothing).count() == 0
 
 
+def test_null_and_repeated_ids_are_documents_too(spark):
+    # Invented texts: a pair of copies under one id, copies without an id, and different texts under one id.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(5, one), (5, one), (None, two), (None, two), (7, two), (None, three), (8, four), (8, "few words"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([rows[0], rows[4], *rows[5:]])
+    assert {(r.id, r.component_id) for r in link_near_duplicates(docs).collect()} == {(5, 5), (None, 7), (7, 7), (None, None), (8, 8)}
+    readable = keep_readable(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
+    assert collections.Counter(map(tuple, readable)) == collections.Counter(rows[:7])
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = pack_documents(docs, file).where("start = 0").collect()
+    assert collections.Counter(r.doc_id for r in packed) == collections.Counter(i for i, _ in rows)
+
+
 def test_packing_places_every_token_once(docs, texts, nothing):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)

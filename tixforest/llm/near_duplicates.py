@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tixforest.llm.components import connected_components
 from tixforest.llm.words import LOWER, mixed, pieces, span_hashes, window_hashes, words
-from tixforest.session import ensure_checkpoint_dir
+from tixforest.session import ensure_checkpoint_dir, fresh_dir
 
 SHINGLE_WORDS = 5
 VALUES = 64
@@ -34,7 +34,7 @@ BLOCK_SHINGLES = 200_000
 
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SIGNATURES = "id long, n_shingles long, set_high long, set_low long, signature binary"
+_SIGNATURES = "row_key long, id long, n_shingles long, set_high long, set_low long, signature binary"
 
 
 def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -45,30 +45,53 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     their sets of distinct five-word shingles have ``100 * intersection >= percent * union``;
     a text of one to four words counts as a single shingle. ``component_id`` is the smallest id
     reachable over links. Null texts and texts without words have no shingles and stand alone.
-    Ids must be unique and not null. ``percent`` may be 75 or more; the search is built for 75.
+    Ids may be null or repeat; each row is a document of its own. ``percent`` may be 75 or more;
+    the search is built for 75.
+    """
+    rows = store_with_row_keys(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    return link_rows(rows, "id", "text", percent).select("id", "n_shingles", "component_id")
+
+
+def store_with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a unique ``row_key``, stored so that every later read finds the same keys."""
+    stored = fresh_dir(docs.sparkSession, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(stored)
+    return docs.sparkSession.read.parquet(stored)
+
+
+def link_rows(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 75) -> DataFrame:
+    """``(row_key, id, n_shingles, component_id, kept)`` per row of ``store_with_row_keys``.
+
+    Like ``link_near_duplicates``; of each group exactly one row is ``kept``, one with the smallest
+    id. A group's id is null only if all of its rows have none.
     """
     if percent < 75:
         raise ValueError("the signature search only guarantees similarities of 75% or more")
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    texts = rows.select("row_key", F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = texts.mapInArrow(_signatures, _SIGNATURES).checkpoint()
 
     same_set = ["n_shingles", "set_high", "set_low"]
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))
     sets = signed.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("id").alias("first_id"), F.min("signature").alias("signature")
-    )
+        first.alias("first"), F.min("signature").alias("signature")
+    ).withColumn("first_row", F.col("first.row_key"))
     sets = sets.checkpoint()
     groups = connected_components(_candidate_links(sets)).withColumnsRenamed(
         {"node": "id", "component": "group"}
     )
-    groups = groups.join(sets.select(F.col("first_id").alias("id"), "n_shingles"), "id")
+    groups = groups.join(sets.select(F.col("first_row").alias("id"), "n_shingles"), "id")
+    texts = texts.select(F.col("row_key").alias("id"), "text")
     links = _confirmed_links(texts, groups.checkpoint(), percent)
-    components = connected_components(links).withColumnRenamed("node", "first_id")
-    classes = sets.drop("signature").join(components, "first_id", "left").select(
-        *same_set, F.coalesce("component", "first_id").alias("class_id")
-    )
+    components = connected_components(links).withColumnRenamed("node", "first_row")
+    classes = sets.drop("signature").join(components, "first_row", "left").select(
+        *same_set, "first", F.coalesce("component", "first_row").alias("class")
+    ).checkpoint()
+    kept = classes.groupBy("class").agg(F.min("first").alias("kept"))
+    classes = classes.drop("first").join(kept, "class").drop("class")
     return signed.drop("signature").join(classes, same_set, "left").select(
-        "id", "n_shingles", F.coalesce("class_id", "id").alias("component_id")
+        "row_key", "id", "n_shingles", F.when(F.col("kept").isNull(), F.col("id")).otherwise(F.col("kept.id")).alias("component_id"),
+        F.coalesce(F.col("row_key") == F.col("kept.row_key"), F.lit(True)).alias("kept"),
     )
 
 
@@ -85,7 +108,7 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("id")
+        keys, ids = batch.column("row_key"), batch.column("id")
         for first, hashes, bounds in shingle_sets(batch.column("text")):
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
@@ -100,13 +123,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     values[full, k] = mixed(least) >> np.uint64(48)
             yield pa.RecordBatch.from_arrays(
                 [
+                    keys.slice(first, len(sizes)),
                     ids.slice(first, len(sizes)),
                     pa.array(sizes, pa.int64()),
                     pa.array(checks[:, 0].view(np.int64)),
                     pa.array(checks[:, 1].view(np.int64)),
                     pa.array([row.tobytes() for row in values], pa.binary()),
                 ],
-                ["id", "n_shingles", "set_high", "set_low", "signature"],
+                ["row_key", "id", "n_shingles", "set_high", "set_low", "signature"],
             )
 
 
@@ -126,7 +150,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(mixed(key ^ (place << np.uint64(48))))
         keys = np.concatenate(keys, axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(batch.column("first_id").to_numpy(), VALUES)), pa.array(keys.ravel())],
+            [pa.array(np.repeat(batch.column("first_row").to_numpy(), VALUES)), pa.array(keys.ravel())],
             ["id", "key"],
         )
 
@@ -137,7 +161,7 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
     Small buckets give their pairs, kept if the whole signatures are near. A large bucket is
     joined as a whole; that can only add comparisons later on, never lose one.
     """
-    keys = sets.select("first_id", "signature").mapInArrow(_keys, "id long, key long")
+    keys = sets.select("first_row", "signature").mapInArrow(_keys, "id long, key long")
     shared = keys.groupBy("key").agg(F.count("id").alias("n"), F.min("id").alias("least"))
     members = keys.join(shared.where("n > 1"), "key").checkpoint()
 
@@ -152,7 +176,7 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
         .select("a", F.explode(F.expr("slice(ids, at + 2, size(ids))")).alias("b"))
         .distinct()
     )
-    signatures = sets.select(F.col("first_id").alias("a"), F.col("signature").alias("of_a"))
+    signatures = sets.select(F.col("first_row").alias("a"), F.col("signature").alias("of_a"))
     near = (
         pairs.join(signatures, "a")
         .join(signatures.withColumnsRenamed({"a": "b", "of_a": "of_b"}), "b")

@@ -108,7 +108,6 @@ def _cut(
     task = TaskContext.get().partitionId()
     met = np.zeros(size + 1, np.int64)
     for batch in batches:
-        doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for piece in pieces(batch.column("text")):
             ids, bounds = tokenizer.encode(piece)
             # Each document's end id goes behind its last token.
@@ -126,9 +125,10 @@ def _cut(
             place = np.empty(len(doc), np.int64)
             place[order] = np.arange(len(doc)) + np.repeat(met[kinds] - firsts, counts)
             met[kinds] += counts
-            columns = [doc_ids[piece.first + doc], start, length, crc, tokens[doc]]
+            doc_ids = batch.column("doc_id").take(pa.array(piece.first + doc))
+            columns = [start, length, crc, tokens[doc]]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns), pa.array(np.full(len(doc), task), pa.int32()),
+                [doc_ids, *(pa.array(c, pa.int64()) for c in columns), pa.array(np.full(len(doc), task), pa.int32()),
                  pa.array(place)],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "place"],
             )

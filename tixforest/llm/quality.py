@@ -60,6 +60,26 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
     ``training_docs`` documents with a ``quality`` in ``labels``; without any, only the fixed rules
     decide. A null text has no words. Ids may repeat; each row is judged by itself.
     """
+    model = fit_to_labels(docs, labels, training_docs)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(lambda batches: _judged(batches, model), _MEASURES)
+
+
+def keep_readable(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    model = fit_to_labels(docs, labels, training_docs)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                judged = pa.Table.from_batches(_judged(iter([batch]), model))
+                yield batch.filter(judged.column("kept").combine_chunks())
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
+def fit_to_labels(docs: DataFrame, labels: DataFrame, training_docs: int) -> np.ndarray | None:
+    """The weights that ``fit`` finds for a sample of the labelled documents."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sample = (
         labels.where("quality is not null and doc_id is not null")
@@ -69,11 +89,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
     examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(
         _examples, "quality int, lines int, features binary"
     ).collect()
-    model = fit(
+    return fit(
         [np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in examples],
         np.array([r.quality for r in examples]),
     )
-    return texts.mapInArrow(lambda batches: _judged(batches, model), _MEASURES)
 
 
 def line_features(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

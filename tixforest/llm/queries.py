@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tixforest.llm.language_model import score_documents
 from tixforest.llm.lines import remove_shared_lines
-from tixforest.llm.near_duplicates import link_near_duplicates
+from tixforest.llm.near_duplicates import link_rows, store_with_row_keys
 from tixforest.llm.packing import pack_documents
 from tixforest.llm.quality import judge_quality
 from tixforest.llm.sharding import shard_records
@@ -47,10 +47,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies; the first of a group is kept."""
-    linked = link_near_duplicates(table(spark, folder, "documents"))
-    return linked.select(
-        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
-    )
+    linked = link_rows(store_with_row_keys(table(spark, folder, "documents").select("doc_id", "text")))
+    return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
