@@ -16,7 +16,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tixforest.llm import language_model, near_duplicates
+from tixforest.llm import language_model, near_duplicates, quality
 from tixforest.llm.language_model import score_documents
 from tixforest.llm.lines import remove_shared_lines
 from tixforest.llm.near_duplicates import link_near_duplicates
@@ -217,6 +217,16 @@ def test_quality_measures_and_held_out_accuracy(spark, small, docs, texts, nothi
     assert sum(r.kept == (r.quality == 1) for r in tested) > 0.95 * len(tested) > 50
 
 
+def test_very_long_documents_fit_in_bounded_memory(spark, monkeypatch):
+    # Invented documents: two labelled ones of very many lines, one of them twice.
+    rows = [(1, "Some words that make a line.\n" * 30_000), (2, "# | $ 1 2 3\n" * 20_000), (2, "# | $ 1 2 3\n" * 20_000)]
+    lengths = []
+    monkeypatch.setattr(quality, "fit", lambda documents, _: lengths.extend(map(len, documents)))
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert lengths == [quality.TRAINING_LINES] * 2 and {r.n_words for r in judged} == {180_000, 120_000}
+
+
 def test_lines_on_many_sites_go(spark, nothing):
     # Invented pages: one line on twelve sites, one on nine, one often but on a single site.
     rows = [(i, f"text {i}\n Shared by all \n\n" + "on nine\n" * (i < 9), f"s{i}") for i in range(12)]

@@ -22,6 +22,8 @@ MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 MIN_CONTENT_SHARE = 0.5
 TRAINING_DOCS = 2000
+# Lines that each document adds to the fit at most; documents are judged by all of their lines.
+TRAINING_LINES = 1000
 EPOCHS = 150
 
 _LINE_FEED = np.zeros(256, bool)
@@ -57,8 +59,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
     Words are runs without ASCII white space. ``base_failed``: fewer than 20 words, or over 30% of
     them in eight-word windows that occur twice or more. Otherwise ``kept`` says whether at least
     half of the words are in lines labelled as content. The labelling is fitted to at most
-    ``training_docs`` documents with a ``quality`` in ``labels``; without any, only the fixed rules
-    decide. A null text has no words. Ids may repeat; each row is judged by itself.
+    ``training_docs`` documents with a ``quality`` in ``labels``, by the first 1,000 lines of each,
+    and all lines are judged. Without such documents, only the fixed rules decide. A null text has no words. Ids may repeat; each row is judged by itself.
     """
     model = fit_to_labels(docs, labels, training_docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -79,7 +81,8 @@ def keep_readable(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame, training_docs: int) -> np.ndarray | None:
-    """The weights that ``fit`` finds for a sample of the labelled documents."""
+    """The weights that ``fit`` finds for a sample of the labelled documents; rows that share an id
+    count as one."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sample = (
         labels.where("quality is not null and doc_id is not null")
@@ -87,8 +90,8 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, training_docs: int) -> np.
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
     )
     examples = texts.join(F.broadcast(sample), "doc_id").mapInArrow(
-        _examples, "quality int, lines int, features binary"
-    ).collect()
+        _examples, "doc_id long, quality int, features binary"
+    ).groupBy("doc_id", "quality").agg(F.max("features").alias("features")).collect()
     return fit(
         [np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in examples],
         np.array([r.quality for r in examples]),
@@ -222,11 +225,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch.column("text")):
             features, firsts, _ = line_features(piece)
-            rows = [features[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+            ends = np.minimum(firsts[1:], firsts[:-1] + TRAINING_LINES)
+            rows = [features[a:b].tobytes() for a, b in zip(firsts[:-1], ends, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("quality").slice(piece.first, len(piece)), pa.array(np.diff(firsts), pa.int32()),
+                [*(batch.column(c).slice(piece.first, len(piece)) for c in ("doc_id", "quality")),
                  pa.array(rows, pa.binary())],
-                ["quality", "lines", "features"],
+                ["doc_id", "quality", "features"],
             )
 
 
