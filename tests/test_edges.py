@@ -137,6 +137,20 @@ def test_lookup_keeps_row_count(spark):
     assert len(got) == 7 and sorted(r["id"] for r in got) == [-1, -1, 0, 0, 0, 0, 0]
 
 
+def test_published_csv_without_line_breaks_is_split(spark, scratch_dir):
+    from tixforest.sources.csv_files import read_published_extract
+
+    # Summons numbers and makes made up for the test.
+    path = f"{scratch_dir}/fy2021.csv"
+    with open(path, "w") as fh:
+        fh.write("Summons Number,Vehicle Make,Plate Type,Vehicle Body Type,Issuing Agency,Vehicle Expiration Date,"
+                 "Street Name,Intersecting Street,Vehicle Color,Vehicle Year,Violation Description\n")
+        fh.writelines(f"{i},MAKE{i},PAS,4DSD,T,0,Broadway,,GY,2015,No Standing\n" for i in range(400_000))
+    whole, split = (read_published_extract(spark, path, 2021, multi_line=m) for m in (True, False))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert split.where("vehicle_make = concat('MAKE', summons_number)").count() == whole.count() == 400_000
+
+
 def test_published_csv_headers_map_to_slugs(spark, scratch_dir):
     from tixforest.sources.csv_files import read_published_extract
 
