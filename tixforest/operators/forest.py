@@ -113,10 +113,12 @@ def _memory_mb(text: str) -> int:
 
 
 def executor_memory_mb(spark) -> int:
-    """Heap of one executor (the driver, in local mode) from the session's settings."""
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    return _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    """Heap of one executor. In local mode that is the running JVM's own limit, which may come from
+    the command line or the machine rather than from the session's settings."""
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        return sc._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+    return _memory_mb(sc.getConf().get("spark.executor.memory", "1g"))
 
 
 def fit_parallelism(spark, requested: int = MAX_CONCURRENT_FITS) -> int:

@@ -20,7 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tixforest.attributes import ATTRIBUTES, MODELLED_TARGETS, feature_order, resolve_target
 from tixforest.functions.columns import fold_of, holdout_part
-from tixforest.operators.crossval import cross_validate
+from tixforest.operators.crossval import RunningFolds, cross_validate, start_folds
 from tixforest.operators.dictionary import build_dictionaries, encode
 from tixforest.operators.examples import labelled_examples
 from tixforest.operators.forest import (
@@ -512,34 +512,46 @@ def test_forest_out_of_time(spark: SparkSession, folder: str, target: str = "veh
 def evaluate_all_targets(spark: SparkSession, folder: str, targets: tuple[str, ...] = MODELLED_TARGETS,
                          run_dir: str | None = None, k: int = 8, seed: int = 12345,
                          settings: ForestSettings = PROJECT_SETTINGS, parallelism: int = MAX_CONCURRENT_FITS) -> DataFrame:
-    """Cross-validate, save and test out of time one forest per target. Tickets are encoded once
-    for all targets. Each finished target appends its metric row, with the folder of
-    its model, to ``run_dir/metrics``, so a rerun with the same ``run_dir`` resumes with the targets not yet done."""
+    """Cross-validate, save and test out of time one forest per target.
+
+    Tickets are encoded once for all targets, and the folds of all targets share one queue, targets
+    with most classes first, since their fits take longest. Each finished target appends its metric
+    row, with the folder of its model, to ``run_dir/metrics``, so a rerun with the same ``run_dir``
+    resumes with the targets not yet done."""
     run_dir = run_dir or fresh_dir(spark, "evaluate-all-targets")
     done = _finished_targets(spark, f"{run_dir}/metrics")
     todo = [t for t in targets if t not in done]
     if todo:
         dictionary = all_year_dictionary(spark, folder)
         rows = tickets(spark, folder).select(*KEEP, *ATTRIBUTES)
-        encoded = encode(rows, dictionary, ATTRIBUTES).persist(StorageLevel.MEMORY_AND_DISK)
+        encoded = encode(rows, dictionary, ATTRIBUTES).withColumn("fold", fold_of("summons_number", k, seed))
+        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        running: dict[str, RunningFolds] = {}
+        pool = ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism))
         try:
+            train = encoded.where(F.col("fiscal_year").isin(list(TRAINING_YEARS)))
+            classes = train.agg(*[F.count_distinct(F.col(t)).alias(t) for t in todo]).head().asDict()
+            todo.sort(key=lambda t: -classes[t])
+            for t in todo:
+                examples = labelled_examples(train, t, ATTRIBUTES, KEEP + ("fold",))
+                running[t] = start_folds(pool, examples, k, settings, target=t, feature_names=feature_order(t),
+                                         dictionary=dictionary)
+            test = encoded.where(F.col("fiscal_year").isin(list(HOLDOUT_YEARS)))
             for t in todo:
-                examples = labelled_examples(encoded, t, ATTRIBUTES, KEEP)
-                data = TargetData(t, dictionary, examples.where(F.col("fiscal_year") < 2023),
-                                  examples.where(F.col("fiscal_year") == 2023))
-                folds, path = _train_best(spark, folder, t, k, seed, settings, f"{run_dir}/models/{t}-{uuid.uuid4().hex[:12]}",
-                                          False, parallelism, data=data)
-                f = folds.collect()
-                best = next(r for r in f if r["is_best"])
-                accs = [r["accuracy"] for r in f if r["accuracy"] is not None]
-                bundle = load_forest(spark, path)
-                m = error_rate(predict(bundle, data.test)).head()
-                n_classes = data.train.select("label").distinct().count()
-                row = (t, n_classes, sum(r["n_test"] for r in f), m["n_rows"], best["fold"], best["accuracy"],
-                       sum(accs) / len(accs) if accs else None, m["accuracy"],
-                       (1.0 - m["accuracy"]) if m["accuracy"] is not None else None, path)
+                cv = running.pop(t).result(spark)
+                path = f"{run_dir}/models/{t}-{uuid.uuid4().hex[:12]}"
+                save_forest(spark, cv.best_model, path)
+                folds = cv.folds.collect()
+                accuracies = [r["accuracy"] for r in folds if r["accuracy"] is not None]
+                m = error_rate(predict(cv.best_model, labelled_examples(test, t, ATTRIBUTES, KEEP))).head()
+                row = (t, classes[t], sum(r["n_test"] for r in folds), m["n_rows"], cv.best_fold,
+                       next(r["accuracy"] for r in folds if r["is_best"]),
+                       sum(accuracies) / len(accuracies) if accuracies else None, m["accuracy"], m["error"], path)
                 spark.createDataFrame([row], METRIC_SCHEMA).write.mode("append").parquet(f"{run_dir}/metrics")
         finally:
+            for folds_left in running.values():
+                folds_left.cancel()
+            pool.shutdown()
             encoded.unpersist()
     metrics = spark.read.schema(METRIC_SCHEMA).parquet(f"{run_dir}/metrics")
     return metrics.where(F.col("target").isin(list(targets))).drop("model")
