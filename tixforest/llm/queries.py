@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixforest.llm.language_model import score_documents
+from tixforest.llm.languages import identify_languages
 from tixforest.llm.lines import remove_shared_lines
 from tixforest.llm.near_duplicates import link_rows, store_with_row_keys
 from tixforest.llm.packing import pack_documents
 from tixforest.llm.quality import judge_quality
+from tixforest.llm.ranked_search import search_documents
 from tixforest.llm.sharding import shard_records
 from tixforest.llm.similar_vectors import link_similar_vectors
 from tixforest.llm.subwords import encode_documents
 from tixforest.llm.templates import extract_main_text
 from tixforest.llm.urls import judge_urls
+from tixforest.llm.whitening import whiten_vectors
 from tixforest.session import ensure_checkpoint_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -109,3 +112,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under a byte model and under word frequencies."""
     return score_documents(table(spark, folder, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of those whose language is known."""
+    return identify_languages(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector along the eight components of largest variance, scaled to variance one."""
+    return whiten_vectors(table(spark, folder, "embeddings"))
