@@ -10,6 +10,7 @@ from tixforest.attributes import ATTRIBUTES, feature_order, resolve_target
 from tixforest.functions.columns import holdout_part
 from tixforest.operators.dictionary import encode
 from tixforest.operators.examples import all_target_examples, cast_features, cast_label, labelled_examples, select_target
+from tixforest.operators.ranking import number_rows
 from tixforest.plans.inputs import all_year_dictionary, tickets
 from tixforest.session import fresh_dir
 from tixforest.sources.extracts import ALL_YEARS, HOLDOUT_YEARS, TRAINING_YEARS, read_extracts
@@ -68,10 +69,17 @@ def assemble_feature_vectors(spark: SparkSession, folder: str, target: str = "pl
     return examples_for(spark, folder, target, TRAINING_YEARS)
 
 
+def _stored(encoded: DataFrame) -> DataFrame:
+    """The same rows from storage, so that writing and returning examples doesn't encode them twice."""
+    path = fresh_dir(encoded.sparkSession, "encoded-tickets")
+    encoded.write.parquet(path)
+    return encoded.sparkSession.read.schema(encoded.schema).parquet(path)
+
+
 def _encode_and_write(spark: SparkSession, folder: str, target: str, years: tuple[int, ...],
                       out: str | None, overwrite: bool, name: str) -> DataFrame:
     target = resolve_target(target)  # before any Spark work
-    examples = examples_for(spark, folder, target, years)
+    examples = labelled_examples(_stored(encoded_tickets(spark, folder, years)), target, ATTRIBUTES, KEEP)
     out = out or fresh_dir(spark, name)
     write_libsvm(examples, out, "overwrite" if overwrite else "errorifexists")
     return examples
@@ -94,7 +102,7 @@ def encode_examples_all_targets(spark: SparkSession, folder: str, out: str | Non
                                 overwrite: bool = False) -> DataFrame:
     """Examples for every attribute as target and both periods from one encoding pass; written
     as one LibSVM folder per target and period."""
-    encoded = encoded_tickets(spark, folder, ALL_YEARS)
+    encoded = _stored(encoded_tickets(spark, folder, ALL_YEARS))
     examples = all_target_examples(encoded, ATTRIBUTES, KEEP).withColumn(
         "period", F.when(F.col("fiscal_year") == F.lit(HOLDOUT_YEARS[0]), "holdout").otherwise("train")
     )
@@ -117,11 +125,8 @@ def index_labels_by_frequency(spark: SparkSession, folder: str, target: str = "p
     counts = examples.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).withColumn(
         "label_text", F.col("label").cast("string")
     )
-    # One row per class: the ordering window runs over the class list, not over examples.
-    w = Window.orderBy(F.col("n_rows").desc(), F.col("label_text").asc())
-    return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int")).select(
-        "label", "label_text", "n_rows", "label_index"
-    )
+    numbered = number_rows(counts, order=[F.col("n_rows").desc(), F.col("label_text").asc()], out="label_index")
+    return numbered.select("label", "label_text", "n_rows", F.col("label_index").cast("int").alias("label_index"))
 
 
 def _lines(spark: SparkSession, folder: str, table: str = "libsvm_lines") -> DataFrame:

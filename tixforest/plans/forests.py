@@ -170,8 +170,9 @@ def fit_forest_project_settings(spark: SparkSession, folder: str, target: str =
     return _fit_summary(spark, folder, target, PROJECT_SETTINGS, model_out, overwrite)
 
 
-def _scored_plate_types(spark: SparkSession, folder: str, keep_vectors: bool = False,
-                        keep: tuple[str, ...] = KEEP) -> tuple[TargetData, FittedForest, DataFrame]:
+def scored_plate_types(spark: SparkSession, folder: str, keep_vectors: bool = False,
+                       keep: tuple[str, ...] = KEEP) -> tuple[TargetData, FittedForest, DataFrame]:
+    """FY2023 tickets scored by a default forest for the plate type, with the data and the forest."""
     data = prepare(spark, folder, "plate_type", keep=keep)
     fitted = fit_target(data, DEFAULT_SETTINGS)
     return data, fitted, predict(fitted, data.test, keep_vectors=keep_vectors)
@@ -180,7 +181,7 @@ def _scored_plate_types(spark: SparkSession, folder: str, keep_vectors: bool = F
 def predict_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Every FY2023 ticket with the plate type a forest trained on FY2021-22 predicts for it,
     as dictionary id and raw text, and the forest's confidence."""
-    data, _, scored = _scored_plate_types(spark, folder)
+    data, _, scored = scored_plate_types(spark, folder)
     values = _label_values(data.dictionary, "plate_type", "_pid", "predicted_value")
     return scored.join(values, scored["predicted_label"] == values["_pid"], "left").select(
         "summons_number", "extracted_at", "label", "predicted_label", "predicted_value", "confidence"
@@ -189,14 +190,14 @@ def predict_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """For each FY2023 ticket, the probability of every plate type seen in training."""
-    _, fitted, scored = _scored_plate_types(spark, folder, keep_vectors=True)
+    _, fitted, scored = scored_plate_types(spark, folder, keep_vectors=True)
     rows = class_probability_rows(fitted, scored, ["summons_number", "extracted_at"])
     return rows.select("summons_number", "extracted_at", F.col("class_label").alias("label"), "probability")
 
 
 def confusion_matrix_out_of_time(spark: SparkSession, folder: str) -> DataFrame:
     """True against predicted plate types of FY2023 tickets, with raw texts and counts."""
-    data, _, scored = _scored_plate_types(spark, folder)
+    data, _, scored = scored_plate_types(spark, folder)
     cm = confusion_matrix(scored)
     truth = _label_values(data.dictionary, "plate_type", "_lid", "label_value")
     guess = _label_values(data.dictionary, "plate_type", "_pid", "predicted_value")
@@ -211,16 +212,16 @@ def error_by_group(spark: SparkSession, folder: str, group: str = "registration_
     """FY2023 error rate and ticket share per raw value of a grouping column."""
     group = f"raw_{group}" if group in ATTRIBUTES else group
     keep = tuple(dict.fromkeys(KEEP + (group,)))
-    _, _, scored = _scored_plate_types(spark, folder, keep=keep)
+    _, _, scored = scored_plate_types(spark, folder, keep=keep)
     grouped = scored.groupBy(F.col(group).cast("string").alias("group_value")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(is_correct()).cast("bigint").alias("n_correct"),
-    )
-    everything = Window.partitionBy()  # one row per group
+    ).checkpoint()
+    total = grouped.agg(F.sum("n_rows")).head()[0]
     return grouped.select(
         "group_value",
         "n_rows",
-        (F.col("n_rows") / F.sum("n_rows").over(everything)).alias("share"),
+        (F.col("n_rows") / F.lit(total)).alias("share"),
         "n_correct",
         (F.lit(1.0) - F.col("n_correct") / F.col("n_rows")).alias("error"),
     )
@@ -230,7 +231,7 @@ def error_by_confidence(spark: SparkSession, folder: str, buckets: int = 10) ->
     """FY2023 plate-type predictions grouped by the forest's confidence (equal-width buckets over
     [0, 1]): rows, mean confidence and accuracy per bucket, to see whether confident predictions
     can be trusted more than the others."""
-    _, _, scored = _scored_plate_types(spark, folder)
+    _, _, scored = scored_plate_types(spark, folder)
     bucket = F.least(F.floor(F.col("confidence") * buckets), F.lit(buckets - 1)).cast("int")
     return scored.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

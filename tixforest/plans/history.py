@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES
-from tixforest.operators.versions import current_versions
+from tixforest.operators.versions import current_versions, known_at, version_history
 from tixforest.plans.inputs import tickets
 from tixforest.session import fresh_dir
 from tixforest.sources.csv_files import read_csv_extracts, write_csv_extracts
@@ -29,7 +29,7 @@ def extract_csv_round_trip(spark: SparkSession, folder: str, out: str | None = N
     """Export the tickets as headed CSV (one folder per fiscal year) and read them back as text."""
     out = out or fresh_dir(spark, "extract-csv")
     write_csv_extracts(tickets(spark, folder), out, "overwrite" if overwrite else "errorifexists")
-    back = read_csv_extracts(spark, out)
+    back = read_csv_extracts(spark, out, same_header=True)
     return back.select("fiscal_year", "summons_number", "extracted_at", *ATTRIBUTES)
 
 
@@ -48,6 +48,13 @@ def current_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return current_versions(tickets(spark, folder))
 
 
+def ticket_version_history(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every delivered version of each ticket with the time span in which it was current. With
+    ``as_of`` only the versions that were current at that time, so any past state can be restored."""
+    history = version_history(tickets(spark, folder))
+    return history if as_of is None else known_at(history, as_of)
+
+
 def duplicate_ticket_report(spark: SparkSession, folder: str) -> DataFrame:
     """Summons numbers held by more than one row: rows, versions, exact copies, years, and the
     first and last delivery time."""

@@ -57,6 +57,12 @@ REFERENCE_FILES: dict[str, str] = {
     "index_categorical_features": "libsvm_categorical_slots.sql",
     "encode_examples_all_targets": "all_target_examples.sql",
     "violation_disparity_by_state": "state_disparity.sql",
+    "repeat_ticket_factors": "repeat_factors.sql",
+    "ticket_rate_by_place_and_hour": "hourly_rates.sql",
+    "single_attribute_predictors": "single_predictors.sql",
+    "violation_patterns": "violation_patterns.sql",
+    "ticket_version_history": "version_history.sql",
+    "stream_attribute_drift": "weekly_drift.sql",
 }
 
 

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.versions import CURRENT_COLUMNS, reduce_current
@@ -107,7 +108,16 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame) -> int:
     version. Only the summons ranges the batch touches are rewritten."""
     nxt = latest_version(spark, path) + 1
     folder = f"v{nxt:06d}-{uuid.uuid4().hex[:12]}"
-    incoming = batch.select(*_ROW_COLUMNS).where(F.col("summons_number").isNotNull())
+    incoming = batch.select(*_ROW_COLUMNS).where(F.col("summons_number").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_ranges(spark, path, incoming, nxt, folder)
+    finally:
+        incoming.unpersist()
+    return nxt
+
+
+def _write_ranges(spark: SparkSession, path: str, incoming: DataFrame, version: int, folder: str) -> None:
+    """Write the new version of every range that the rows touch, then commit it."""
     touched = sorted(int(r[0]) for r in incoming.select(range_of()).distinct().collect())
     live = {r: f for r, f in _live_ranges(spark, path).items() if r in set(touched)}
     rows, pairs = incoming, incoming.select("summons_number", "extracted_at")
@@ -121,6 +131,5 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame) -> int:
         current.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/current/{folder}")
         seen = pairs.distinct().withColumn("range_id", range_of()).repartition("range_id")
         seen.write.mode("errorifexists").partitionBy("range_id").parquet(f"{path}/versions/{folder}")
-    manifest = [(nxt, r, folder) for r in touched] + [(nxt, None, None)]
+    manifest = [(version, r, folder) for r in touched] + [(version, None, None)]
     spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
-    return nxt
