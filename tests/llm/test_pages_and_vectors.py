@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from tixforest.llm.similar_vectors import link_similar_vectors
-from tixforest.llm.templates import extract_main_text
+from tixforest.llm.templates import extract_main_text, main_text
 from tixforest.llm.urls import judge_urls
 
 
@@ -89,3 +91,26 @@ def test_similar_vectors_equal_brute_force(spark):
         assert row.n_links == len(links.get(i, []))
         assert row.component_id <= min([i, *links.get(i, [])])
     assert found[0].n_links == 2 and found[900].component_id == 900
+
+
+def test_odd_markup_swallows_no_text_and_no_time():
+    assert main_text("<p title=it's>Text that isn't here</p>") == "Text that isn't here"
+    assert main_text("<article a='1>2' b=\"x>y\">One</article>") == "One"
+    assert main_text("<p>1 < 2 and 3 > 2<p>End") == "1 < 2 and 3 > 2\nEnd"
+    start = time.monotonic()
+    for odd in ("<p ", "<div>", "<!x", "<script ", "<a b=\"", "<a b='\"", "</ul><div>", "<!--", "<article><form>"):
+        main_text("<body><p>First</p>" + odd * 100_000)
+    assert time.monotonic() - start < 20
+
+
+def test_other_hosts_change_no_text(spark):
+    # Invented pages of two small hosts, alone and next to many pages with another layout.
+    page = "<body><div class='post'><p>Text {0}</p></div><div>All rights reserved</div><div class='comments'><p>Hi {0}</div></body>"
+    few = {f"http://few.example/{i}": page.format(i) for i in range(4)}
+    few |= {"http://one.example/": "<section><p>Text</section><section class=x>Note</section>"}
+    alone = page_texts(spark, few)
+    crowd = {f"http://h{i % 7}.example/{i}": f"<div id=a><div><p>Other {i}</div>Fixed</div>" for i in range(600)}
+    assert {url: text for url, text in page_texts(spark, few | crowd).items() if url in few} == alone
+    assert alone["http://few.example/1"] == "Text 1" and alone["http://one.example/"] == "Text\nNote"
+    nothing = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_main_text(nothing).count() == 0

@@ -7,7 +7,8 @@ text that hardly ever changes belongs to the template, all other text to the pag
 that pages have exactly once is their main article; several of a kind are comments or teasers.
 
 Slots are counted once per page, then added up by host, so a host with very many pages is never
-gathered anywhere. Hosts with few pages use the template that all pages together have.
+gathered anywhere. A host with few pages borrows what at least three pages of any hosts show about its
+own slots, so pages that look different never matter to it, however many there are.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -28,19 +30,20 @@ from tixforest.session import ensure_checkpoint_dir
 MIN_PAGES = 3
 # Share of a slot's pages that must agree; the others may be odd or broken.
 AGREEMENT = 0.9
-# Share of all pages that a slot of the common template must have, which bounds its size.
-COMMON_SUPPORT = 0.01
-MAX_BROADCAST_HOSTS = 100_000
+# Templates of all hosts together are sent to every task up to this size; larger ones are joined.
+MAX_BROADCAST_BYTES = 64 << 20
 
+# A quote only counts behind an equals sign. Nothing is read twice, so odd pages take no longer, and what is
+# left open ends with the page.
 TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<![^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)|<![^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Whole class names of slots that differ from page to page without being the page's own text.
 _SIDE_SLOT = re.compile(
-    r"(?:ads?|advert\w*|sponsored|sidebar|breadcrumbs?|related|(?:comments?|replies|respond)(?:-(?:area|section|list))?)",
+    r" (?:ads?|advert\w*|sponsored|sidebar|breadcrumbs?|related|(?:comments?|replies|respond)(?:-(?:area|section|list))?)(?= |$)",
     re.IGNORECASE,
 )
 
@@ -55,14 +58,29 @@ INLINE = frozenset((
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 ))
 
-_SLOTS = "host string, page long, slot string, times int, text long"
+_SLOTS = "host string, page long, slot long, is_article boolean, times int, text long"
+PAGE = 0  # the slot that stands for the page itself
+
+
+@dataclass(slots=True, eq=False)
+class Slot:
+    """An opened container. ``key`` stands for the chain of labels from the page down to it."""
+
+    parent: Slot | None
+    element: str
+    key: int
+    aside: bool  # it or a container around it is a menu, an advert or the like
+    content: bool = False  # it or a container around it is an article or the main part
+    form: bool = False  # within content, in a form for readers' input
+    articles: int = 0
+    article: int | None = None  # the outermost article
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id, url, text`` for every page: the blocks of its own text, one per line.
 
     That is the text in ``main`` and ``article``; of several articles only the main one counts where
-    the template tells which it is. A page with neither gives all text outside menus and the like.
+    the host's template tells which it is. A page with neither gives all text outside menus and the like.
     Text that belongs to the template is left out. Character references are decoded, white space inside a block
     becomes one space, and empty blocks vanish. A null page or one without tags gives an empty
     text. Repeated pages are handled one by one, but count once for the template.
@@ -73,36 +91,33 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     rows = rows.withColumn("host", host)
     seen = rows.select("host", "html").mapInArrow(_page_slots, _SLOTS).distinct()
-    texts = seen.groupBy("host", "slot", "text").agg(
+    texts = seen.groupBy("host", "slot", "is_article", "text").agg(
         F.count("page").alias("pages"), F.count_if(F.col("times") == 1).alias("once")
     ).checkpoint()
-    own = _templates(texts, min_pages).where(F.col("host") != "")
-    common = texts.groupBy("slot", "text").agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"))
-    whole = texts.where("slot = ''").agg(F.sum("pages")).first()[0] or 0
-    common = _templates(common.withColumn("host", F.lit("*")), max(min_pages, COMMON_SUPPORT * whole)).first()
-    common_template = common.template if common else []
-    own = own.checkpoint()
-    own = F.broadcast(own) if own.count() <= MAX_BROADCAST_HOSTS else own
-    return rows.join(own, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
-        lambda batches: _extracted(batches, common_template), "page_id long, url string, text string"
+    hosts = texts.where(F.col("slot") == PAGE).groupBy("host").agg(F.sum("pages").alias("pages"))
+    few = texts.join(hosts.where(F.col("pages") < min_pages), "host", "left_semi").select("host", "slot").distinct()
+    marks = _marks(texts, ["host"], min_pages).unionByName(few.join(_marks(texts, [], min_pages), "slot"))
+    templates = marks.groupBy("host").agg(F.collect_list(F.concat("mark", F.col("slot").cast("string"))).alias("template"))
+    templates = templates.checkpoint()
+    size = templates.agg(F.sum(20 * F.size("template") + F.octet_length("host") + 64)).first()[0] or 0
+    templates = F.broadcast(templates) if size <= MAX_BROADCAST_BYTES else templates
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+        _extracted, "page_id long, url string, text string"
     )
 
 
-def _templates(texts: DataFrame, min_pages: float) -> DataFrame:
-    """``host, template``: its slots with a mark in front. ``=``: the text hardly changes, ``1``: a
-    main article, ``-``: a side slot. Each host with enough pages has one, if only for the page."""
-    slots = texts.groupBy("host", "slot").agg(
+def _marks(texts: DataFrame, keys: list[str], min_pages: int) -> DataFrame:
+    """``slot, mark`` within ``keys`` for slots on at least ``min_pages`` pages. ``=``: the text hardly
+    changes, ``1``: a main article."""
+    counts = texts.groupBy(*keys, "slot", "is_article", "text").agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"))
+    slots = counts.groupBy(*keys, "slot", "is_article").agg(
         F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.max("pages").alias("alike")
     ).where(F.col("pages") >= min_pages)
-    last = F.element_at(F.split("slot", ">"), -1)
     marks = F.array_compact(F.array(
         F.when(F.col("alike") >= AGREEMENT * F.col("pages"), "="),
-        F.when(last.rlike("^article( |$)") & (F.col("once") >= AGREEMENT * F.col("pages")), "1"),
-        F.when(last.rlike(f"(?i) {_SIDE_SLOT.pattern}( |$)"), "-"),
+        F.when(F.col("is_article") & (F.col("once") >= AGREEMENT * F.col("pages")), "1"),
     ))
-    marked = slots.select("host", "slot", F.explode(marks).alias("mark"))
-    templates = marked.groupBy("host").agg(F.collect_list(F.concat("mark", "slot")).alias("template"))
-    return templates.where(F.array_contains("template", "="))
+    return slots.select(*keys, "slot", F.explode(marks).alias("mark"))
 
 
 @lru_cache(100_000)
@@ -112,11 +127,16 @@ def _label(name: str, attributes: str) -> str:
     return " ".join([name, *re.sub(r"\d+", "0", names.replace(">", "")).split()])
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Each opened container as ``(slots, "")`` and each block of text as ``(slots, text)``, where
-    ``slots`` are those around it, from the outermost to its own."""
-    opened: list[str] = []
-    slots: tuple[str, ...] = ()
+@lru_cache(100_000)
+def _key(parent: int, label: str) -> int:
+    return _hash(f"{parent}>{label}")
+
+
+def blocks(page: str) -> Iterator[tuple[Slot | None, str]]:
+    """Each opened container as ``(slot, "")`` and each block of text as ``(slot, text)``, where ``slot``
+    is the innermost container around it."""
+    slot: Slot | None = None
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     at = 0
     for match in TAG.finditer(page):
@@ -133,86 +153,88 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         text = "".join(parts)
         parts = []
         if text and not text.isspace():
-            yield slots, text
-        if opened == ["head"] and name not in HEAD:
-            opened, slots = [], ()
+            yield slot, text
+        if slot is not None and slot.parent is None and slot.element == "head" and name not in HEAD:
+            slot = None
+            opened.clear()
         if name not in CONTAINERS:
             continue
         if not match[2]:
-            opened.append(name)
             label = _label(name, match[4])
-            slots = (*slots, f"{slots[-1]}>{label}" if slots else label)
-            yield slots, ""
-        elif name in opened:
+            aside = name in UNWANTED or bool(_SIDE_SLOT.search(label)) or (slot is not None and slot.aside)
+            slot = Slot(slot, name, _key(slot.key if slot else PAGE, label), aside)
+            opened[name] += 1
+            yield slot, ""
+        elif opened[name]:
             # Elements still open inside the closed one end with it.
-            level = len(opened) - 1 - opened[::-1].index(name)
-            del opened[level:]
-            slots = slots[:level]
+            closed = None
+            while closed != name:
+                closed = slot.element
+                opened[closed] -= 1
+                slot = slot.parent
     text = "".join([*parts, page[at:]])
     if at and text and not text.isspace():
-        yield slots, text
-
-
-@lru_cache(100_000)
-def _element(slot: str) -> str:
-    return slot.rpartition(">")[2].partition(" ")[0]
+        yield slot, text
 
 
-def main_text(page: str, template: Iterable[str]) -> str:
-    """The page's own text, given the marked slots of its template."""
-    template = frozenset(template)
+def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+    """The page's own text, given the marked slots of its host's template."""
     found = list(blocks(page))
-    content = {
-        slots[-1] for slots, text in found
-        if not text and _element(slots[-1]) in CONTENT and not _is_aside(slots, template)
-    }
-    main_articles = {slot for slot in content if "1" + slot in template}
-    texts = []
-    for slots, text in found:
-        if not text or (slots and "=" + slots[-1] in template) or _is_aside(slots, template):
+    has_content = has_main = False
+    for slot, text in found:
+        if text:
             continue
-        level = next((i for i, slot in enumerate(slots) if slot in content), None)
-        if content and level is None:
+        above = slot.parent
+        is_content = slot.element in CONTENT and not slot.aside
+        slot.content = is_content or (above is not None and above.content)
+        slot.form = slot.content and (slot.element == "form" or (above is not None and above.form))
+        is_article = slot.element == "article"
+        slot.articles = is_article + (above.articles if above else 0)
+        slot.article = above.article if above and above.articles else slot.key if is_article else None
+        has_content |= is_content
+        has_main |= is_content and f"1{slot.key}" in template
+    texts = []
+    for slot, text in found:
+        if not text:
             continue
-        if level is not None:
-            # Forms in here are for readers' input, and articles within an article are comments on it.
-            articles = [slot for slot in slots if _element(slot) == "article"]
-            if len(articles) > 1 or any(_element(slot) == "form" for slot in slots[level:]):
-                continue
-            if main_articles and articles and articles[0] not in main_articles:
+        if slot is None:
+            if has_content:
                 continue
+        elif slot.aside or f"={slot.key}" in template or (has_content and not slot.content):
+            continue
+        # Forms in here are for readers' input, and articles within an article are comments on it.
+        elif slot.content and (slot.form or slot.articles > 1):
+            continue
+        elif has_main and slot.articles and f"1{slot.article}" not in template:
+            continue
         texts.append(" ".join(html.unescape(text).split()))
     return "\n".join(text for text in texts if text)
 
 
-def _is_aside(slots: tuple[str, ...], template: frozenset[str]) -> bool:
-    return any(_element(slot) in UNWANTED or "-" + slot in template for slot in slots)
-
-
 def _page_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page with tags and each of its slots: how often it occurs, and a hash of its text.
-    The empty slot stands for the page itself."""
+    """For each page with tags and each of its slots: how often it occurs, and a hash of its text."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             times, texts = Counter(), defaultdict(list)
-            for slots, text in blocks(page):
-                if any(_element(slot) in UNWANTED for slot in slots):
+            for slot, text in blocks(page):
+                if slot is not None and slot.aside:
                     continue
                 if text:
-                    texts[slots[-1] if slots else "-"].append(" ".join(text.split()))
+                    texts[slot.key if slot else None].append(" ".join(text.split()))
                 else:
-                    times[slots[-1]] += 1
+                    times[slot.key, slot.element == "article"] += 1
             if times or texts:
                 hashes = {slot: _hash("\n".join(own)) for slot, own in texts.items()}
-                key = _hash(repr(sorted(hashes.items())))
-                rows.append((host, key, "", 1, 0))
+                page_key = _hash(repr(sorted(hashes.values())))
+                rows.append((host, page_key, PAGE, False, 1, 0))
                 # A container without text of its own is told apart by the page.
-                rows += [(host, key, slot, n, hashes.get(slot, key)) for slot, n in times.items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64()]
+                rows += [(host, page_key, slot, is_article, n, hashes.get(slot, page_key)) for (slot, is_article), n in times.items()]
+        columns = list(zip(*rows, strict=True)) or [()] * 6
+        types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "page", "slot", "times", "text"]
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+            ["host", "page", "slot", "is_article", "times", "text"],
         )
 
 
@@ -220,10 +242,10 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _extracted(batches: Iterator[pa.RecordBatch], common_template: list[str]) -> Iterator[pa.RecordBatch]:
+def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
-            main_text(page, common_template if template is None else template)
+            main_text(page, frozenset(template or ()))
             for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
         ]
         yield pa.RecordBatch.from_arrays(
