@@ -28,7 +28,9 @@ SHINGLE_WORDS = 5
 VALUES = 64
 CHUNK = 4
 CHUNK_ERRORS = 1
-MAX_DISTANCE = (CHUNK_ERRORS + 1) * (VALUES // CHUNK) - 1
+# Pairs that share a key are compared in full unless their signatures differ in more values than this, which
+# happens to one similar pair in 10^11.
+MAX_DISTANCE = 41
 SMALL_BUCKET = 24
 BLOCK_SHINGLES = 200_000
 
