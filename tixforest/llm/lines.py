@@ -24,13 +24,17 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     Lines end at a line feed and are compared without white space at their ends. All other lines
     stay as they are, in order; blank lines always stay. ``removed_lines`` is added; every row
     stays, even when nothing is left of its text. A null text stays null, and rows without a
-    source don't add to any line's spread. Ids must be unique.
-    Columns called ``removed_lines``, ``kept_lines`` or ``shared`` are not carried along.
+    source don't add to any line's spread. Ids may be null or repeat. A column that is already called
+    ``removed_lines`` is replaced; all others are carried along.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.drop("removed_lines", "kept_lines", "shared")
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    # Rows meet their shared lines by a hash. Should two rows have the same one, each also sees the other's
+    # shared lines, which changes nothing: a shared line goes wherever it is.
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
+    docs = docs.select(row.alias("row"), F.struct(*columns).alias("doc"))
     lines = docs.select(
-        "doc_id", "source", F.explode(F.transform(F.split("text", "\n"), _key)).alias("line")
+        "row", "doc.source", F.explode(F.transform(F.split("doc.text", "\n"), _key)).alias("line")
     ).where("line is not null")
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("sites")
@@ -42,14 +46,15 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
         .where(F.col("sites") >= min_sites)
     )
     shared = spread.where(clear).select("line").union(counted.select("line"))
-    found = lines.join(shared, "line", "left_semi").groupBy("doc_id").agg(
+    found = lines.join(shared, "line", "left_semi").groupBy("row").agg(
         F.collect_set("line").alias("shared")
     ).checkpoint()
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("shared", _key(x)), F.lit(False)))
-    cleaned = docs.join(found, "doc_id", "left").withColumn("kept_lines", F.when(F.col("shared").isNotNull(), kept))
-    removed = F.size(F.split("text", "\n")) - F.size("kept_lines")
+    kept = F.filter(F.split("doc.text", "\n"), lambda x: ~F.coalesce(F.array_contains("shared", _key(x)), F.lit(False)))
+    cleaned = docs.join(found, "row", "left").withColumn("kept_lines", F.when(F.col("shared").isNotNull(), kept))
+    removed = F.size(F.split("doc.text", "\n")) - F.size("kept_lines")
     return cleaned.select(
-        *(F.coalesce(F.array_join("kept_lines", "\n"), "text").alias("text") if c == "text" else c for c in docs.columns),
+        *(F.coalesce(F.array_join("kept_lines", "\n"), "doc.text").alias("text") if c == "text" else F.col("doc")[c].alias(c)
+          for c in columns),
         F.when(F.col("shared").isNotNull(), removed).otherwise(0).alias("removed_lines"),
     )
 

@@ -10,6 +10,7 @@ rule out is compared by the cosine of the original vectors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ def link_similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     ``component_id`` is the smallest id reachable. Null labels, and vectors that are null, empty,
     zero or hold a null or non-finite number, link with nothing. The rotation is fitted to at most
     ``training_vectors`` vectors; every vector is searched. Rows with equal label and vector are
-    searched once and counted each. Ids must be unique and vectors equally long.
+    searched once and counted each. Vectors of different lengths don't link. Ids must be
+    unique.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(
@@ -50,6 +52,11 @@ def link_similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     distinct = rows.where(usable).groupBy(*_COPIES).agg(
         F.min("vec_id").alias("id"), F.count("vec_id").alias("copies")
     ).checkpoint()
+    lengths = [r.n for r in distinct.select(F.size("vector").alias("n")).distinct().collect()]
+    if len(lengths) > 1:
+        length = F.coalesce(F.size("embedding"), F.lit(-1))
+        parts = [vectors.where(length == n) for n in sorted(lengths)] + [vectors.where(~length.isin(lengths))]
+        return reduce(DataFrame.union, [link_similar_vectors(p, min_cosine, training_vectors) for p in parts])
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(training_vectors).select("vector").collect()
     if not sample:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
