@@ -25,17 +25,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that ten or more sources share; ``n_chars`` follows the text."""
-    cleaned = remove_shared_lines(docs)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    # The row travels as one column, so that none of its names can clash with the operator's.
+    cleaned = remove_shared_lines(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("doc")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return cleaned.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without near copies of an earlier one."""
-    rows = store_with_row_keys(docs)
+    rows = store_with_row_keys(docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc")))
     copies = link_rows(rows).where(~F.col("kept")).select("row_key")
-    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
+    return rows.join(copies, "row_key", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
