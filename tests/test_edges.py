@@ -207,9 +207,11 @@ def test_csv_tells_nulls_empty_texts_and_null_markers_apart(spark, scratch_dir):
     assert {int(r.n): (r.vehicle_make, r.street_name) for r in back} == {i: (v, v) for i, v in enumerate(values)}
 
 
-def test_csv_files_of_one_folder_with_different_headers_fail(spark, scratch_dir):
+def test_csv_files_of_one_folder_with_different_headers_never_mix(spark, scratch_dir):
     df = spark.createDataFrame([("FORD", "MAIN ST")], "vehicle_make string, street_name string")
     write_csv_extracts(df, f"{scratch_dir}/csv", partition_by=None)
     write_csv_extracts(df.select("street_name", "vehicle_make"), f"{scratch_dir}/csv", "append", partition_by=None)
     with pytest.raises(Exception, match="CSV header"):
-        read_csv_extracts(spark, f"{scratch_dir}/csv").collect()
+        read_csv_extracts(spark, f"{scratch_dir}/csv", same_header=True).collect()
+    rows = read_csv_extracts(spark, f"{scratch_dir}/csv").select("vehicle_make", "street_name").collect()
+    assert [tuple(r) for r in rows] == [("FORD", "MAIN ST")] * 2
