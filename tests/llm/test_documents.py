@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -247,3 +248,34 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes) - min(sizes) < 0.25 * sum(sizes) / 8 and sum(map(len, shards.values())) == len(rows)
     assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in shards.values())
     assert shard_records(spark.createDataFrame([], "id long, key long, size long")).count() == 0
+
+
+def test_best_labels_equal_trying_all():
+    rng = np.random.default_rng(2)
+    scores, moves, firsts = rng.normal(size=14), rng.normal(size=(2, 2)), np.array([0, 6, 6, 7, 14])
+    labels = quality.viterbi(scores, firsts, moves)
+
+    def total(labelling: tuple[int, ...], own: np.ndarray) -> float:
+        return sum(own[list(map(bool, labelling))]) + sum(moves[a, b] for a, b in itertools.pairwise(labelling))
+
+    for a, b in itertools.pairwise(firsts):
+        best = max(itertools.product((0, 1), repeat=b - a), key=lambda tried: total(tried, scores[a:b]))
+        assert tuple(labels[a:b]) == best
+
+
+def test_lines_of_mixed_documents_get_their_own_labels():
+    # Invented features: content lines score high on one measure, boilerplate lines on another.
+    rng = np.random.default_rng(3)
+
+    def lines(good: bool, count: int) -> np.ndarray:
+        features = np.zeros((count, quality.FEATURES), np.float32)
+        features[:, 0] = 1
+        features[:, 2 + good] = rng.random(count)
+        return features
+
+    kinds = [i % 4 > 0 for i in range(200)]
+    model = quality.fit([lines(good, 1 + i % 20) for i, good in enumerate(kinds)], np.array(kinds).astype(int))
+    mixed = np.concatenate([lines(True, 12), lines(False, 9), lines(True, 15)])
+    labels = quality.viterbi(mixed @ model[: quality.FEATURES], np.array([0, 36]), model[quality.FEATURES :].reshape(2, 2))
+    assert (labels == [1] * 12 + [0] * 9 + [1] * 15).mean() > 0.9
+    assert quality.fit([lines(True, 5)], np.array([1])) is None and quality.fit([], np.array([])) is None

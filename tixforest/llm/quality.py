@@ -23,7 +23,7 @@ WINDOW_WORDS = 8
 MIN_CONTENT_SHARE = 0.5
 TRAINING_DOCS = 2000
 # Lines that each document adds to the fit at most; documents are judged by all of their lines.
-TRAINING_LINES = 1000
+TRAINING_LINES = 500
 EPOCHS = 150
 
 _LINE_FEED = np.zeros(256, bool)
@@ -59,8 +59,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAIN
     Words are runs without ASCII white space. ``base_failed``: fewer than 20 words, or over 30% of
     them in eight-word windows that occur twice or more. Otherwise ``kept`` says whether at least
     half of the words are in lines labelled as content. The labelling is fitted to at most
-    ``training_docs`` documents with a ``quality`` in ``labels``, by the first 1,000 lines of each,
-    and all lines are judged. Without such documents, only the fixed rules decide. A null text has no words. Ids may repeat; each row is judged by itself.
+    ``training_docs`` documents with a ``quality`` in ``labels``, by the first 500 lines of each,
+    and all lines are judged. Without documents of both kinds, only the fixed rules decide. A null
+    text has no words. Ids may repeat; each row is judged by itself.
     """
     model = fit_to_labels(docs, labels, training_docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -136,32 +137,40 @@ def line_features(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit(documents: list[np.ndarray], quality: np.ndarray) -> np.ndarray | None:
     """Weights of the field: a row of feature weights for content, then the 2 x 2 transitions.
 
-    The lines of a good document are content and those of a bad one boilerplate. The mean
-    log-likelihood of the label sequences is raised by gradient steps (Adam), with a small penalty.
+    The lines of a good document are content and those of a bad one boilerplate. Each training
+    sequence joins a good and a bad document of similar rank in length, in either order, so that
+    the field also learns what a change of label looks like. The mean log-likelihood of the label
+    sequences is raised by gradient steps (Adam), with a small penalty.
     """
-    documents, quality = zip(*((d, q) for d, q in zip(documents, quality, strict=True) if len(d))) if any(
-        map(len, documents)
-    ) else ((), ())
-    if len(set(quality)) < 2:
+    kinds = [
+        sorted((d for d, q in zip(documents, quality, strict=True) if len(d) and (q > 0) == good), key=len)
+        for good in (False, True)
+    ]
+    if not all(kinds):
         return None
-    lengths = np.array([len(d) for d in documents])
-    order = np.argsort(-lengths, kind="stable")
-    lengths, labels = lengths[order], (np.array(quality)[order] > 0).astype(int)
-    lines = np.zeros((lengths[0], len(order), FEATURES))
-    for place, i in enumerate(order):
-        lines[: lengths[place], place] = documents[i]
+    count = max(map(len, kinds))
+    joined = []
+    for i in range(count):
+        parts = [(kinds[k][i * len(kinds[k]) // count], k) for k in ((0, 1) if i % 2 else (1, 0))]
+        joined.append((np.concatenate([d for d, _ in parts]), np.concatenate([np.full(len(d), k) for d, k in parts])))
+    joined.sort(key=lambda sequence: -len(sequence[0]))
+    lengths = np.array([len(features) for features, _ in joined])
+    lines = np.zeros((lengths[0], count, FEATURES), np.float32)
+    truth = np.zeros((lengths[0], count), int)
+    seen = np.zeros((2, 2))
+    for place, (features, labels) in enumerate(joined):
+        lines[: len(labels), place], truth[: len(labels), place] = features, labels
+        np.add.at(seen, (labels[:-1], labels[1:]), 1 / len(labels) / count)
     active = np.arange(lengths[0])[:, None] < lengths[None, :]
-    # Documents count alike, and so do the two classes.
-    weight = (0.5 / np.bincount(labels, minlength=2))[labels]
-    truth = np.where(active, labels, 0)
-    steps = weight * (lengths - 1)
+    # Sequences count alike, whatever their length.
+    weight = 1 / lengths / count
     model, mean, square = np.zeros(FEATURES + 4), np.zeros(FEATURES + 4), np.zeros(FEATURES + 4)
     for epoch in range(1, EPOCHS + 1):
-        content, moves = _marginals(lines @ model[:FEATURES], model[FEATURES:].reshape(2, 2), lengths)
-        wrong = np.where(active, truth - content, 0) * weight / lengths
-        seen = np.diag([(steps / lengths)[labels == k].sum() for k in (0, 1)])
+        scores = lines @ model[:FEATURES].astype(np.float32)
+        content, moves = _marginals(scores.astype(float), model[FEATURES:].reshape(2, 2), lengths)
+        wrong = (np.where(active, truth - content, 0) * weight).astype(np.float32)
         gradient = np.concatenate([
-            np.einsum("td,tdf->f", wrong, lines), (seen - (moves * (weight / lengths)[:, None, None]).sum(0)).ravel()
+            np.einsum("td,tdf->f", wrong, lines), (seen - (moves * weight[:, None, None]).sum(0)).ravel()
         ]) - 1e-3 * model
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         model += 0.2 * (mean / (1 - 0.9**epoch)) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
