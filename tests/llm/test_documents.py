@@ -157,7 +157,8 @@ def test_subwords_equal_the_library(docs, texts, nothing):
     assert encode_documents(nothing, file).count() == 0
 
 
-def test_scores_equal_a_trie_of_contexts(docs, texts, nothing):
+def test_scores_equal_a_trie_of_contexts(docs, texts, nothing, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 40_000)
     order, contexts, tokens = language_model.ORDER, collections.defaultdict(collections.Counter), collections.Counter()
     before = b"\xfe" * order
     data = {i: before + (t or "").translate(LOWER).encode() + b"\xff" for i, t in texts.items()}

@@ -63,11 +63,10 @@ def score_documents(docs: DataFrame, held_out_share: int = 10) -> DataFrame:
         F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("block"),
     )
     lists = texts.groupBy("block").applyInArrow(lambda t: _listed(t, blocks), _LISTS).checkpoint()
-    # At most 256 * 256 rows, whatever the size of the corpus.
-    pairs = lists.where(F.col("kind") == RUNS).mapInArrow(_byte_pairs, "pair int, n long")
-    short = np.zeros(1 << 16, np.int64)
-    for row in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        short[row.pair] = row.n
+    # At most 256 ** 3 rows, whatever the size of the corpus; UTF-8 leaves about three million.
+    triples = lists.where(F.col("kind") == RUNS).mapInArrow(_byte_triples, "run long, n long")
+    triples = triples.groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    short = _summed(triples.column("run").to_numpy(), triples.column("n").to_numpy())
     entries = lists.groupBy("bucket", "kind").applyInArrow(lambda t: _entries(t, short), _ENTRIES)
     entries = entries.checkpoint()
     totals = entries.agg(F.sum("n_words"), F.sum("n_distinct")).first()
@@ -164,8 +163,8 @@ def _unpacked_keys(packed: bytes) -> np.ndarray:
 
 
 def _bucket(keys: np.ndarray, kind: int, buckets: int) -> np.ndarray:
-    """Byte runs meet by the last two bytes of context, so that all longer contexts are whole."""
-    shared = (keys >> 8) & 0xFFFF if kind == RUNS else keys
+    """Byte runs meet by the last three bytes of context, so that all longer contexts are whole."""
+    shared = (keys >> 8) & 0xFFFFFF if kind == RUNS else keys
     return (mixed(shared.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
@@ -176,17 +175,17 @@ def _table(rows: list[tuple], names: list[str]) -> pa.Table:
     return pa.table({n: pa.array(list(c), kinds.get(n, pa.int32())) for n, c in zip(names, columns, strict=True)})
 
 
-def _byte_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 16, np.int64)
+def _byte_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run of three bytes was learnt, also those that never were."""
+    runs, totals = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         for keys, counts in zip(*(batch.column(c).to_pylist() for c in ("keys", "counts")), strict=True):
-            keys, counts = _unpacked_keys(keys), _unpacked(counts, np.int32)
-            total += np.bincount(keys & 0xFFFF, counts, 1 << 16).astype(np.int64)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["pair", "n"])
+            found = _summed(_unpacked_keys(keys) & 0xFFFFFF, _unpacked(counts, np.int32))
+            runs, totals = _summed(np.concatenate([runs, found[0]]), np.concatenate([totals, found[1]]))
+    yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(totals)], ["run", "n"])
 
 
-def _entries(table: pa.Table, short: np.ndarray) -> pa.Table:
+def _entries(table: pa.Table, short: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """Add up a bucket's counts and return to each block its keys' counts or log10 probabilities."""
     kind = table.column("kind")[0].as_py()
     own = [_unpacked_keys(x) for x in table.column("keys").to_pylist()]
@@ -202,36 +201,36 @@ def _entries(table: pa.Table, short: np.ndarray) -> pa.Table:
     return _table(rows, ["block", "kind", "keys", "entries", "n_words", "n_distinct"])
 
 
-def byte_log10s(runs: np.ndarray, counts: np.ndarray, short: np.ndarray) -> np.ndarray:
+def byte_log10s(runs: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Log10 probability of each run's last byte after the bytes before it.
 
-    ``runs`` are distinct and complete for every context of two or more bytes that they end in;
-    ``short`` counts all pairs of neighbouring bytes.
+    ``runs`` are distinct and complete for every context of three or more bytes that they end in;
+    ``short`` holds all runs of three bytes in ascending order and their counts.
     """
+
+    def level(order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All runs with a context of ``order`` bytes, their counts, and where each of ``runs`` is."""
+        mask = (1 << 8 * (order + 1)) - 1
+        if order < 3:
+            grams, seen = _summed(short[0] & mask, short[1])
+            return grams, seen, np.searchsorted(grams, runs & mask)
+        grams, picked = np.unique(runs & mask, return_inverse=True)
+        return grams, np.bincount(picked, counts, len(grams)).astype(np.int64), picked
+
     result = np.zeros(len(runs))
     open_ = np.ones(len(runs), bool)
     ruled_out = np.zeros(len(runs), np.int64)  # counts, one level below, of bytes ruled out above
     n_ruled_out = np.zeros(len(runs), np.int64)
+    lower = level(ORDER)
     for order in range(ORDER, -1, -1):
-        mask = (1 << 8 * (order + 1)) - 1
-        if order >= 2:
-            grams, picked = np.unique(runs & mask, return_inverse=True)
-            seen = np.bincount(picked, counts, len(grams)).astype(np.int64)
-        else:
-            table = short if order else short.reshape(256, 256).sum(axis=0)
-            grams = np.arange(len(table))
-            picked, seen = runs & mask, table
+        grams, seen, picked = lower
         contexts, at = np.unique(grams >> 8, return_inverse=True)
         total = np.bincount(at, seen, len(contexts)).astype(np.int64)
         kinds = np.bincount(at, seen > 0, len(contexts)).astype(np.int64)
         below = np.zeros(len(contexts), np.int64)
         if order:
-            if order >= 3:
-                lower, to = np.unique(runs & (mask >> 8), return_inverse=True)
-                lower_seen = np.bincount(to, counts, len(lower)).astype(np.int64)
-                less = lower_seen[np.searchsorted(lower, grams & (mask >> 8))]
-            else:
-                less = (short if order == 2 else short.reshape(256, 256).sum(axis=0))[grams & (mask >> 8)]
+            lower = level(order - 1)
+            less = lower[1][np.searchsorted(lower[0], grams & ((1 << 8 * order) - 1))]
             below = np.bincount(at, np.where(seen > 0, less, 0), len(contexts)).astype(np.int64)
         context = at[picked]
         new = kinds[context] - n_ruled_out
