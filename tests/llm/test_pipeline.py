@@ -38,7 +38,10 @@ def test_every_stage_on_odd_rows(spark, scratch_dir, monkeypatch):
             seen[name] = (docs.collect(), result.collect() if name != "packing" else None)
             return result
         monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, watched if n == name else s) for n, s in corpus_pipeline.STAGES])
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "fresh_dir", lambda _, name: stored.append(f"{scratch_dir}/{name}{len(stored)}") or stored[-1])
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert [os.path.exists(folder) for folder in stored] == [False, False, False, True]
 
     given, readable = seen["quality rules"]
     assert sorted(r.row for r in readable) == sorted(r[5] for r in rows[:26]) and len(given) == len(rows)
