@@ -52,10 +52,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each one's result for the next."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``, storing each one's result for the next.
+
+    A stored result is removed as soon as the next stage has written its own; the last one stays,
+    as the returned rows are read from it.
+    """
+    docs, read_from = table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         stored = fresh_dir(spark, "corpus")
         stage(spark, docs, sf_dir).write.parquet(stored)
         docs = spark.read.parquet(stored)
+        if read_from:
+            made_here = spark._jvm.org.apache.hadoop.fs.Path(read_from)
+            made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        read_from = stored
     return docs
