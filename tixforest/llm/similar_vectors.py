@@ -63,8 +63,8 @@ def link_similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     mean, rotation = fit_rotation(np.array([row.vector for row in sample]))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = binary_codes(np.array(batch.column("vector").to_pylist()), mean, rotation)
+        for batch in filter(len, batches):
+            codes = binary_codes(_matrix(batch.column("vector")), mean, rotation)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(codes)], ["id", "label", "code"])
 
     bits = rotation.shape[1]
@@ -140,9 +140,14 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length, without nulls, as rows."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _similar(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = (np.array(batch.column(c).to_pylist()).reshape(len(batch), -1) for c in ("of_a", "of_b"))
+    for batch in filter(len, batches):
+        a, b = _matrix(batch.column("of_a")), _matrix(batch.column("of_b"))
         cosine = (a * b).sum(axis=1) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
         names = ["a", "b", "copies_a", "copies_b"]
         yield batch.select(names).filter(pa.array(cosine >= min_cosine))
