@@ -17,6 +17,9 @@ from tixforest.llm.quality import keep_readable
 from tixforest.llm.queries import BYTE_VOCABULARY, table, vocabulary_file
 from tixforest.session import fresh_dir
 
+# Up to this many keys of copies (about 50 MB) go to every task, so that no text has to move to meet them.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose lines are mostly content; null and very short texts go."""
@@ -33,8 +36,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without near copies of an earlier one."""
-    rows = store_with_row_keys(docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc")))
-    copies = link_rows(rows).where(~F.col("kept")).select("row_key")
+    rows = store_with_row_keys(docs.select(F.struct(*docs.columns).alias("doc")))
+    linked = link_rows(rows.select("row_key", "doc.doc_id", "doc.text"))
+    copies = linked.where(~F.col("kept")).select("row_key").checkpoint()
+    if copies.count() <= MAX_BROADCAST_KEYS:
+        copies = F.broadcast(copies)
     return rows.join(copies, "row_key", "left_anti").select("doc.*")
 
 
