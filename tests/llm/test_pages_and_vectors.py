@@ -5,8 +5,9 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pytest
 
-from tixforest.llm.similar_vectors import link_similar_vectors
+from tixforest.llm.similar_vectors import _candidates, binary_codes, code_parts, fit_rotation, link_similar_vectors
 from tixforest.llm.templates import extract_main_text, main_text
 from tixforest.llm.urls import judge_urls
 
@@ -93,6 +94,29 @@ def test_similar_vectors_equal_brute_force(spark):
     assert found[0].n_links == 2 and found[900].component_id == 900
 
 
+def test_lookups_grow_far_more_slowly_than_the_number_of_vectors():
+    def rows_per_vector(vectors: int) -> float:
+        return sum((1 + len(part)) * (1 + vectors / 2 ** len(part)) for part in code_parts(64, vectors))
+
+    for vectors in (10**4, 10**5, 10**6, 10**7):
+        assert rows_per_vector(10 * vectors) < 5 * rows_per_vector(vectors)
+
+
+@pytest.mark.parametrize("vectors", [1_000, 1_000_000, 100_000_000])
+def test_few_pairs_at_the_least_cosine_are_missed(spark, vectors):
+    rng = np.random.default_rng(4)
+    one = rng.normal(size=(1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = rng.normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.932 * one + (1 - 0.932**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    codes = binary_codes(np.concatenate([one, other]), *fit_rotation(one))
+    table = spark.createDataFrame([(i, 0, int(code)) for i, code in enumerate(codes)], "id long, label int, code long")
+    found = [tuple(pair) for pair in _candidates(table, code_parts(64, vectors)).collect()]
+    assert len(found) == len(set(found))
+    assert sum(b - a == 1000 for a, b in found) >= 960
+
+
 def test_odd_markup_swallows_no_text_and_no_time():
     assert main_text("<p title=it's>Text that isn't here</p>") == "Text that isn't here"
     assert main_text("<article a='1>2' b=\"x>y\">One</article>") == "One"

@@ -5,16 +5,21 @@ the vectors themselves, so that codes differ in few bits exactly where vectors a
 are cut into five parts. Two codes that differ in at most nine bits have a part that differs in at
 most one; looking up each part and its one-bit neighbours finds them all. What the codes don't
 rule out is compared by the cosine of the original vectors.
+
+The more vectors share a label, the more of them share a part by chance. Large labels are therefore
+searched by wider parts, which overlap and are as many as it takes to miss no more near pairs. The work
+per vector then grows far more slowly than their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tixforest.llm.components import connected_components
@@ -27,6 +32,8 @@ PARTS = 5
 # Codes of vectors 21.6 degrees apart (cosine 0.93) differ in 12% of 64 bits: 7.7 on average, and in
 # more than 20 bits for one pair in 100,000.
 MAX_BITS = 20
+# Share of pairs at the least cosine that wider parts may miss, as many as five parts do.
+MAX_MISSED = 0.02
 
 _COPIES = ["label", "vector"]
 
@@ -70,7 +77,8 @@ def link_similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     bits = rotation.shape[1]
     label_type = dict(distinct.dtypes)["label"]
     codes = distinct.select("id", "label", "vector").mapInArrow(coded, f"id long, label {label_type}, code long").checkpoint()
-    pairs = _candidates(codes, bits).join(distinct.select(F.col("id").alias("a"), F.col("vector").alias("of_a"), F.col("copies").alias("copies_a")), "a")
+    largest = codes.groupBy("label").count().agg(F.max("count")).first()[0]
+    pairs = _candidates(codes, code_parts(bits, largest)).join(distinct.select(F.col("id").alias("a"), F.col("vector").alias("of_a"), F.col("copies").alias("copies_a")), "a")
     pairs = pairs.join(distinct.select(F.col("id").alias("b"), F.col("vector").alias("of_b"), F.col("copies").alias("copies_b")), "b")
     links = pairs.mapInArrow(
         lambda batches: _similar(batches, min_cosine), "a long, b long, copies_a long, copies_b long"
@@ -110,27 +118,53 @@ def binary_codes(vectors: np.ndarray, mean: np.ndarray, rotation: np.ndarray) ->
     return (signs << np.arange(signs.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
-def _candidates(codes: DataFrame, bits: int) -> DataFrame:
-    """Pairs ``a < b`` of equal label with near codes, each found in exactly one part."""
+def code_parts(bits: int, vectors: int) -> list[list[int]]:
+    """The bits of each part by which codes are looked up, for labels of up to ``vectors`` vectors.
+
+    Five parts that make up the code, or any number of wider ones drawn at random: whichever has the
+    fewest lookups and chance finds per vector.
+    """
     edges = [bits * i // PARTS for i in range(PARTS + 1)]
-    signed = [_signed((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
+    best = [list(range(a, b)) for a, b in zip(edges, edges[1:])]
+    least = sum((1 + len(part)) * (1 + vectors / 2 ** len(part)) for part in best)
+    apart = math.acos(MIN_COSINE) / math.pi
+    errors = np.arange(bits + 1)
+    likely = np.array([math.comb(bits, n) * apart**n * (1 - apart) ** (bits - n) for n in errors])
+    rng = np.random.default_rng(11)
+    for width in range(len(best[-1]) + 1, bits // 2 + 1):
+        # Chance that a part has two errors or more, by the number of errors in the code.
+        missed = np.array([
+            1 - (math.comb(bits - width, n) + (width * math.comb(bits - width, n - 1) if n else 0)) / math.comb(bits, n)
+            for n in errors
+        ])
+        lookups = (1 + width) * (1 + vectors / 2**width)
+        count = 1
+        while count * lookups < least and likely @ missed**count > MAX_MISSED:
+            count += 1
+        if count * lookups < least:
+            best, least = [rng.choice(bits, width, replace=False).tolist() for _ in range(count)], count * lookups
+    return best
+
+
+def _candidates(codes: DataFrame, parts: list[list[int]]) -> DataFrame:
+    """Pairs ``a < b`` of equal label with near codes, each found in exactly one part."""
+    signed = [_signed(sum(1 << bit for bit in part)) for part in parts]
 
-    def keys(flips: list[list[int]]) -> Column:
-        """Each part's bits, with each of its flips applied."""
+    def lookups(side: str, flips: list[list[int]]) -> DataFrame:
+        """Each code once for every part and each of the part's flips; ``key`` is the flipped part."""
         entries = [
-            F.struct(F.lit(i).alias("part"), F.col("code").bitwiseAND(F.lit(mask)).bitwiseXOR(F.lit(flip)).alias("key"))
-            for i, mask in enumerate(signed) for flip in flips[i]
+            F.struct(F.lit(i).alias("part"), F.lit(mask).cast("long").alias("mask"), F.lit(own).cast("array<long>").alias("flips"))
+            for i, (mask, own) in enumerate(zip(signed, flips, strict=True))
         ]
-        return F.inline(F.array(*entries))
+        dealt = codes.select("label", F.col("id").alias(side), F.col("code").alias(f"code_{side}"), F.inline(F.array(*entries)))
+        dealt = dealt.withColumn("flip", F.explode("flips"))
+        key = F.col(f"code_{side}").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
+        return dealt.select("label", side, f"code_{side}", "part", key.alias("key"))
 
-    one_off = [[0, *(_signed(1 << bit) for bit in range(a, b))] for a, b in zip(edges, edges[1:])]
-    held = codes.select("label", F.col("id").alias("b"), F.col("code").alias("code_b"), keys([[0]] * PARTS))
-    asked = codes.select("label", F.col("id").alias("a"), F.col("code").alias("code_a"), keys(one_off))
+    held = lookups("b", [[0]] * len(parts))
+    asked = lookups("a", [[0, *(_signed(1 << bit) for bit in part)] for part in parts])
     apart = F.col("code_a").bitwiseXOR(F.col("code_b"))
-    in_part = [F.bit_count(apart.bitwiseAND(F.lit(m))) for m in signed]
-    first = F.lit(PARTS)
-    for i in range(PARTS - 1, -1, -1):
-        first = F.when(in_part[i] <= 1, F.lit(i)).otherwise(first)
+    first = F.coalesce(*[F.when(F.bit_count(apart.bitwiseAND(F.lit(m))) <= 1, F.lit(i)) for i, m in enumerate(signed)])
     near = (F.col("a") < F.col("b")) & (F.bit_count(apart) <= MAX_BITS) & (first == F.col("part"))
     return asked.join(held, ["label", "part", "key"]).where(near).select("a", "b")
 
