@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import shutil
 from itertools import combinations
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,13 @@ def test_late_weeks_and_restarts_change_no_drift(spark, small, scratch_dir):
     found = read_drift(spark, f"{scratch_dir}/run")
     assert rows_of(found.where("attribute = 'vehicle_make'")) == rows_of(weekly_drift(counts, shares))
     assert {r[0] for r in found.groupBy("attribute").agg(F.sum("n_rows").alias("n")).select("n").collect()} == {rows.count()}
+
+
+def test_small_files_are_compared_in_one_batch(spark, small, scratch_dir):
+    rows = holdout_tickets(spark, small).drop("fiscal_year")
+    shares = training_shares(training_tickets(spark, small)).checkpoint()
+    rows.repartition(4).write.parquet(f"{scratch_dir}/in")
+    run_to_end(start_watching(spark, f"{scratch_dir}/in", shares, f"{scratch_dir}/run", fiscal_year=2023))
+    totals = read_drift(spark, f"{scratch_dir}/run").groupBy("attribute").agg(F.sum("n_rows").alias("n"))
+    assert {r["n"] for r in totals.collect()} == {rows.count()}
+    assert len(list(Path(f"{scratch_dir}/run/reports").glob("epoch=*"))) == 1

@@ -44,7 +44,7 @@ def weekly_drift(counts: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def start_watching(spark: SparkSession, source: str, shares: DataFrame, run_dir: str, fiscal_year: int | None = None,
-                   files_per_batch: int = 1, available_now: bool = True):
+                   files_per_batch: int | None = None, available_now: bool = True):
     """Start a stream that reports drift per week of delivery under ``run_dir``.
 
     The stream keeps the counts of every week and value as its state, without a watermark, so a row
