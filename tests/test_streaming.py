@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
@@ -20,6 +22,11 @@ def _land(df, path):
     df.drop("fiscal_year").write.mode("errorifexists").parquet(path)
 
 
+def _batches(checkpoint):
+    """How many micro-batches a stream has finished."""
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
+
+
 def test_encode_stream_restarts_exactly_once(spark, small, scratch_dir):
     rows = read_extract(spark, small, 2023)
     dictionary = build_dictionaries(tickets(spark, small, (2021, 2022)).select(*ATTRIBUTES))
@@ -64,3 +71,11 @@ def test_score_stream_matches_batch_scoring(spark, small, scratch_dir):
     got = rows_of(spark.read.parquet(out).select(*SCORED))
     expected = rows_of(predict(bundle, data.test).select(*SCORED))
     assert got == expected
+
+
+def test_small_files_are_merged_in_one_batch(spark, small, scratch_dir):
+    rows = read_extract(spark, small, 2023)
+    _land(rows.repartition(4), f"{scratch_dir}/summons_fy2023")
+    run_to_end(start_merging(spark, f"{scratch_dir}/summons_fy2023", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"))
+    assert _batches(f"{scratch_dir}/ckpt") == 1
+    assert rows_of(read_current(spark, f"{scratch_dir}/table")) == rows_of(current_versions(rows))

@@ -18,7 +18,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.versions import CURRENT_COLUMNS, reduce_current
@@ -105,14 +104,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Merge ticket rows into the table at ``path`` (created on first use) and return its new
-    version. Only the summons ranges the batch touches are rewritten."""
+    version. Only the summons ranges the batch touches are rewritten. The batch is read once for its
+    ranges, once for its delivery times and once whole, which takes less than storing its rows."""
     nxt = latest_version(spark, path) + 1
     folder = f"v{nxt:06d}-{uuid.uuid4().hex[:12]}"
-    incoming = batch.select(*_ROW_COLUMNS).where(F.col("summons_number").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_ranges(spark, path, incoming, nxt, folder)
-    finally:
-        incoming.unpersist()
+    incoming = batch.select(*_ROW_COLUMNS).where(F.col("summons_number").isNotNull())
+    _write_ranges(spark, path, incoming, nxt, folder)
     return nxt
 
 

@@ -9,7 +9,7 @@ from tixforest.sources.ticket_table import merge_into, read_current
 from tixforest.streaming.sources import extract_stream, run_to_end
 
 
-def start_merging(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1,
+def start_merging(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None,
                   available_now: bool = True):
     """Start a stream that upserts each micro-batch into the ticket table at ``table``.
 
