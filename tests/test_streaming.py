@@ -73,6 +73,15 @@ def test_score_stream_matches_batch_scoring(spark, small, scratch_dir):
     assert got == expected
 
 
+def test_small_files_are_encoded_in_one_batch(spark, small, scratch_dir):
+    rows = read_extract(spark, small, 2023)
+    dictionary = build_dictionaries(rows.select(*ATTRIBUTES))
+    _land(rows.repartition(4), f"{scratch_dir}/landing")
+    run_to_end(start_encoding(spark, f"{scratch_dir}/landing", dictionary, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", 2023))
+    assert _batches(f"{scratch_dir}/ckpt") == 1
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == rows.count()
+
+
 def test_small_files_are_merged_in_one_batch(spark, small, scratch_dir):
     rows = read_extract(spark, small, 2023)
     _land(rows.repartition(4), f"{scratch_dir}/summons_fy2023")

@@ -17,7 +17,7 @@ OUTPUT_COLUMNS = ("summons_number", "extracted_at") + tuple(f"{a}_id" for a in A
 
 
 def start_encoding(spark: SparkSession, source: str, dictionary: DataFrame, out: str, checkpoint: str,
-                   fiscal_year: int | None = None, files_per_batch: int = 1, available_now: bool = True):
+                   fiscal_year: int | None = None, files_per_batch: int | None = None, available_now: bool = True):
     """Start a stream that appends encoded rows to the Parquet table ``out``. The dictionary is
     the static side of broadcast joins; the file sink and ``checkpoint`` make output exactly
     once across restarts."""
