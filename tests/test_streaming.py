@@ -71,6 +71,11 @@ def test_score_stream_matches_batch_scoring(spark, small, scratch_dir):
     got = rows_of(spark.read.parquet(out).select(*SCORED))
     expected = rows_of(predict(bundle, data.test).select(*SCORED))
     assert got == expected
+    # Small files that wait together are scored in one batch.
+    _land(rows.repartition(4), f"{scratch_dir}/many")
+    run_to_end(start_scoring(spark, f"{scratch_dir}/many", bundle, f"{scratch_dir}/out2", f"{scratch_dir}/ckpt2", fiscal_year=2023))
+    assert _batches(f"{scratch_dir}/ckpt2") == 1
+    assert rows_of(spark.read.parquet(f"{scratch_dir}/out2").select(*SCORED)) == expected
 
 
 def test_small_files_are_encoded_in_one_batch(spark, small, scratch_dir):
