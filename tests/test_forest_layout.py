@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tixforest.attributes import ATTRIBUTES
+from tixforest.operators import forest
 from tixforest.operators.forest import (
     MAX_ROWS_PER_FIT_PARTITION,
     ForestSettings,
     fit_forest,
+    fit_parallelism,
     fit_partitions,
     placed_examples,
 )
@@ -23,6 +25,20 @@ def test_partitions_follow_the_row_count():
     assert fit_partitions(n) * MAX_ROWS_PER_FIT_PARTITION >= n
 
 
+def test_large_forests_are_fitted_two_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(forest, "executor_memory_mb", lambda _: 16 << 10)
+    assert [fit_parallelism(spark, 8, n) for n in (0, 50_000, 10**9)] == [8, 8, 2]
+
+
+def test_persisted_examples_are_not_stored_again_to_count_them(spark, small, monkeypatch):
+    counts = []
+    monkeypatch.setattr(forests, "fit_forest", lambda *_, n_rows=None, **__: counts.append(n_rows))
+    data = forests.prepare(spark, small, "plate_type").persisted()
+    forests.fit_target(data, TINY)
+    assert counts == [data.train.count()]
+    data.release()
+
+
 def test_same_trees_for_any_input_layout(spark):
     rows = [(i, float(i * 7 % 3), [float(i % 5), float(i * 11 % 17)]) for i in range(400)]
     examples = spark.createDataFrame(rows, "key int, label double, features array<double>")
