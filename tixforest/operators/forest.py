@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tixforest.operators.examples import with_vector
+from tixforest.operators.tree_growing import grow_forest
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,10 @@ ROWS_PER_FIT_PARTITION = 50_000
 MAX_ROWS_PER_FIT_PARTITION = 500_000
 SPREAD_PARTITIONS = 8
 
+# Up to so many counts per node and feature, and so many rows, Spark's own forest classifier is used.
+MAX_DENSE_COUNTS = 1 << 15
+MAX_DENSE_ROWS = 1_000_000
+
 # Heap of an executor that one fit may count on while others run beside it.
 HEAP_MB_PER_FIT = 1024
 MAX_CONCURRENT_FITS = 8
@@ -137,6 +142,13 @@ def fit_partitions(n_rows: int) -> int:
     return max(1, spread, -(-n_rows // MAX_ROWS_PER_FIT_PARTITION))
 
 
+def needs_sparse_counts(settings: ForestSettings, n_classes: int, n_rows: int) -> bool:
+    """Whether Spark's own classifier would send mostly zeros between tasks, or hold too much beside each row."""
+    usual = (settings.impurity, settings.feature_subset, settings.bootstrap) == ("gini", "auto", True)
+    small_bins = settings.max_bins <= 256 and settings.max_categories <= 8
+    return usual and small_bins and (n_classes * settings.max_bins > MAX_DENSE_COUNTS or n_rows > MAX_DENSE_ROWS)
+
+
 def placed_examples(examples: DataFrame) -> DataFrame:
     """``label``, ``features`` and ``place``, a hash of the whole row. Keys that the examples carry
     spread equal examples over the partitions."""
@@ -187,20 +199,21 @@ def fit_forest(
             maxMemoryInMB=settings.max_memory_mb,
             cacheNodeIds=settings.cache_node_ids,
         )
-        pipeline = Pipeline(
-            stages=[
-                label_indexer,
-                VectorIndexer(
-                    inputCol="feature_vector",
-                    outputCol="indexed_features",
-                    maxCategories=settings.max_categories,
-                    handleInvalid="keep",
-                ),
-                forest,
-                IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels),
-            ]
-        )
-        model = pipeline.fit(train)
+        feature_indexer = VectorIndexer(
+            inputCol="feature_vector",
+            outputCol="indexed_features",
+            maxCategories=settings.max_categories,
+            handleInvalid="keep",
+        ).fit(train)
+        indexed = feature_indexer.transform(label_indexer.transform(train))
+        if needs_sparse_counts(settings, len(labels), n_rows):
+            # One more value and class than seen, for those met only after training.
+            categories = {int(i): len(m) + 1 for i, m in feature_indexer.categoryMaps.items()}
+            grown = grow_forest(indexed, forest, n_rows, len(labels) + 1, categories)
+        else:
+            grown = forest.fit(indexed)
+        decoder = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels)
+        model = PipelineModel([label_indexer, feature_indexer, grown, decoder])
     finally:
         train.unpersist()
         placed.unpersist()
