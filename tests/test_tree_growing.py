@@ -65,3 +65,19 @@ def test_sparse_counts_give_as_good_a_forest(spark, scratch_dir, monkeypatch):
     save_forest(spark, sparse, f"{scratch_dir}/model")
     loaded = load_forest(spark, f"{scratch_dir}/model")
     assert error_rate(predict(loaded, examples)).head()["accuracy"] == found[1]
+
+
+def test_classes_that_cannot_win_change_no_prediction(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, float(min(a * 2 + b, int(rng.integers(0, 200)))), [float(a), float(b), float(c)])
+            for i, (a, b, c) in enumerate(zip(*(rng.integers(0, n, 3000).tolist() for n in (100, 3, 50))))]
+    examples = spark.createDataFrame(rows, "key int, label double, features array<double>")
+    fitted = fit_forest(examples, SETTINGS)
+    expected = {r["key"]: r for r in predict(fitted, examples).collect()}
+    monkeypatch.setattr(forest, "MAX_SUMMED_CLASSES", 0)
+    found = predict(fitted, examples)
+    assert found.columns == predict(fitted.model, examples).columns
+    for row in found.collect():
+        assert row["predicted_label"] == expected[row["key"]]["predicted_label"]
+        assert row["prediction"] == expected[row["key"]]["prediction"]
+        assert row["confidence"] == pytest.approx(expected[row["key"]]["confidence"])
