@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,14 @@ def test_partitioned_text_is_readable_libsvm(spark, scratch_dir):
     back = with_array(spark.read.format("libsvm").option("numFeatures", "2").load(f"{scratch_dir}/p/target=t2"),
                       "features", "arr")
     assert [(r["label"], list(r["arr"])) for r in back.collect()] == [(3.0, [0.5, 0.0])]
+
+
+def test_partitioned_text_is_compressed_and_leaves_the_session_as_it_was(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    df = spark.createDataFrame([(t, float(i), [float(i), 0.0]) for i in range(500) for t in "ab"],
+                               "target string, label double, features array<double>").coalesce(1)
+    write_libsvm_partitioned(df, f"{scratch_dir}/p", ["target"])
+    files = list(Path(f"{scratch_dir}/p").rglob("part-*"))
+    assert len(files) == 2 and all(f.name.endswith(".txt.gz") for f in files)
+    assert read_libsvm(spark, f"{scratch_dir}/p/target=a", 2).count() == 500
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before

@@ -91,12 +91,25 @@ def libsvm_line(label: Column, features: Column) -> Column:
     return F.concat_ws(" ", label.cast("string"), F.array_join(pairs, " "))
 
 
+OPEN_FOLDERS = 64
+
+
 def write_libsvm_partitioned(examples: DataFrame, path: str, partition_by: list[str],
                              mode: str = "errorifexists") -> None:
     """Write dense LibSVM lines in one job, one folder per value of ``partition_by`` (for
-    example one per target and period). Each folder is readable with ``read_libsvm``."""
+    example one per target and period). Each folder is readable with ``read_libsvm``.
+
+    A task keeps the files of up to ``OPEN_FOLDERS`` folders open, so that its lines need no sorting.
+    The files are compressed, as such text takes far more room than the tickets behind it."""
     lines = examples.select(*partition_by, libsvm_line(F.col("label"), F.col("features")).alias("value"))
-    lines.write.mode(mode).partitionBy(*partition_by).text(path)
+    conf, setting = examples.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, str(OPEN_FOLDERS))
+    try:
+        writer = lines.write.mode(mode).partitionBy(*partition_by).option("zlib.compress.level", "BEST_SPEED")
+        writer.text(path, compression="gzip")
+    finally:
+        conf.set(setting, before)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
