@@ -7,10 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tixforest.operators import forest
+from tixforest.operators import forest, tree_growing
 from tixforest.operators.forest import ForestSettings, fit_forest, needs_sparse_counts, predict
 from tixforest.operators.metrics import error_rate
-from tixforest.operators.tree_growing import best_split, thresholds
+from tixforest.operators.tree_growing import Routes, best_split, counted, thresholds
 from tixforest.sources.model_store import load_forest, save_forest
 
 SETTINGS = ForestSettings(num_trees=12, max_depth=4, max_bins=32)
@@ -45,6 +45,25 @@ def test_cut_points():
     assert thresholds(np.array([5.0]), 4).tolist() == []
 
 
+@pytest.mark.parametrize("at_once", [1, 10**6])
+def test_cells_of_open_nodes_equal_brute_force(monkeypatch, at_once):
+    monkeypatch.setattr(tree_growing, "CELLS_AT_ONCE", at_once)
+    rng = np.random.default_rng(4)
+    labels, bins = rng.integers(0, 3, 500).astype(np.int32), rng.integers(0, 4, (3, 500)).astype(np.uint8)
+    low = np.array([True, True, False, False])
+    # The right child of the root is split again; of its children, 6 is a leaf.
+    routes = Routes.of_tree({1: (0, low), 3: (2, low)}, {2: np.array([1, 2]), 7: np.array([0, 1])}, 4)
+    rows = [rng.integers(0, 500, 400) for _ in range(3)]
+    found, counts = counted((routes.cells(labels, bins, own, 2, 4, 12) for own in rows), 48)
+    expected = np.zeros(48, int)
+    for i in np.concatenate(rows):
+        node = 0 if bins[0, i] < 2 else 1 if bins[2, i] >= 2 else None
+        for j, slot in enumerate([(1, 2), (0, 1)][node] if node is not None else ()):
+            expected[(node * 2 + j) * 12 + labels[i] * 4 + bins[slot, i]] += 1
+    assert found.tolist() == np.flatnonzero(expected).tolist()
+    assert counts.tolist() == expected[expected > 0].tolist()
+
+
 def test_many_classes_or_rows_need_sparse_counts():
     assert [needs_sparse_counts(ForestSettings(), c, n) for c, n in ((80, 1000), (2753, 1000), (80, 10**7))] == [False, True, True]
 

@@ -180,8 +180,12 @@ def fit_forest(
     if n_rows is None:
         placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
         n_rows = placed.count()
-    laid_out = placed.repartition(fit_partitions(n_rows), "place").drop("place").sortWithinPartitions("label", "features")
-    train = with_vector(laid_out).persist(StorageLevel.MEMORY_AND_DISK)
+    # Many rows are sorted by their hash, which takes a fraction of the time.
+    order = ["place"] if n_rows > MAX_DENSE_ROWS else ["label", "features"]
+    laid_out = placed.repartition(fit_partitions(n_rows), "place").sortWithinPartitions(*order).drop("place")
+    # Vectors would take as much room again as the features they are made from.
+    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    train = with_vector(laid_out)
     try:
         label_indexer = StringIndexer(
             inputCol="label",
@@ -220,7 +224,7 @@ def fit_forest(
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels)
         model = PipelineModel([label_indexer, feature_indexer, grown, decoder])
     finally:
-        train.unpersist()
+        laid_out.unpersist()
         placed.unpersist()
     names = feature_names or [f"f{i + 1}" for i in range(_width(examples))]
     return FittedForest(model, labels, target, names, settings, dictionary, n_rows)

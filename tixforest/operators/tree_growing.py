@@ -29,7 +29,10 @@ from pyspark.storagelevel import StorageLevel
 from tixforest.session import fresh_dir
 
 # Rows that one task holds at a time, some 100 bytes each.
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 4_000_000
+# Of these, so many are looked at together, as their bins fit into a processor's cache and their numbers into two bytes.
+ROWS_AT_ONCE = 1 << 16
+CELLS_AT_ONCE = 1 << 19
 # Splits are chosen in tasks of about so many nodes.
 NODES_PER_TASK = 16
 
@@ -90,15 +93,65 @@ def packed_rows(indexed: DataFrame, cuts: dict[int, np.ndarray], width: int) ->
     return indexed.mapInArrow(pack, "block int, labels binary, bins binary")
 
 
-def counted(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells in rising order and how often each occurs."""
-    if n_cells > 16 * len(cells):
-        found, counts = np.unique(cells, return_counts=True)
+def counted(parts: Iterator[np.ndarray], n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all parts in rising order and how often each occurs. Cells are held only until
+    there are about as many of them as counts."""
+    totals, waiting, n_waiting = None, [], 0
+    for part in parts:
+        waiting.append(part)
+        n_waiting += len(part)
+        if n_waiting > max(n_cells, CELLS_AT_ONCE):
+            own = np.bincount(np.concatenate(waiting), minlength=n_cells)
+            totals, waiting, n_waiting = own if totals is None else totals + own, [], 0
+    cells = np.concatenate(waiting) if waiting else np.zeros(0, np.int64)
+    if totals is None and n_cells > 16 * len(cells):
+        # Shorter numbers are sorted faster.
+        found, counts = np.unique(cells.astype(np.int32) if n_cells < 2**31 else cells, return_counts=True)
     else:
-        counts = np.bincount(cells, minlength=n_cells)
+        counts = np.bincount(cells, minlength=n_cells) + (0 if totals is None else totals)
         found = np.flatnonzero(counts)
         counts = counts[found]
-    return found.astype(np.int32), counts.astype(np.int32)
+    return found, counts.astype(np.int32)
+
+
+@dataclass
+class Routes:
+    """Where the rows of one tree go. Nodes are numbered anew: split ones, then open ones, then one for all leaves."""
+
+    n_split: int
+    n_open: int
+    slots: np.ndarray
+    following: np.ndarray
+    tried: np.ndarray
+
+    @classmethod
+    def of_tree(cls, splits: dict[int, tuple[int, np.ndarray]], open_nodes: dict[int, np.ndarray], n_bins: int) -> "Routes":
+        """``splits`` has the slot of each split node and the bins that go left, ``open_nodes`` the slots to try."""
+        number = {node: i for i, node in enumerate([*splits, *open_nodes])}
+        leaf = len(number)
+        following = np.repeat(np.arange(leaf + 1)[:, None], n_bins, axis=1)
+        slots = np.zeros(leaf + 1, np.int64)
+        for node, (slot, goes_left) in splits.items():
+            slots[number[node]] = slot
+            following[number[node]] = np.where(goes_left, number.get(2 * node, leaf), number.get(2 * node + 1, leaf))
+        return cls(len(splits), len(open_nodes), slots, following.ravel(), np.array(list(open_nodes.values())).T)
+
+    def cells(self, labels: np.ndarray, bins: np.ndarray, own: np.ndarray, steps: int, n_bins: int, n_cells: int) -> np.ndarray:
+        """The cells that the rows ``own`` add to, ``n_cells`` for each open node and slot to try."""
+        n_rows, flat = len(labels), bins.ravel()
+
+        def bin_in(slots: np.ndarray, node: np.ndarray) -> np.ndarray:
+            return flat.take((slots * n_rows).take(node, mode="clip") + own, mode="clip")
+
+        node = np.zeros(len(own), np.int64)
+        for _ in range(steps):
+            node = self.following.take(node * n_bins + bin_in(self.slots, node), mode="clip")
+        node -= self.n_split
+        if self.n_open + self.n_split < len(self.slots) and (node == self.n_open).any():
+            growing = np.flatnonzero(node < self.n_open)
+            own, node = own.take(growing), node.take(growing)
+        first = node * (len(self.tried) * n_cells) + labels.take(own, mode="clip") * np.int64(n_bins)
+        return np.concatenate([first + bin_in(slots, node) + i * n_cells for i, slots in enumerate(self.tried)])
 
 
 def best_split(parts: list[tuple[np.ndarray, np.ndarray]], n_bins: int, categorical: bool):
@@ -155,32 +208,38 @@ def grow_forest(indexed: DataFrame, classifier: RandomForestClassifier, n_rows:
     blocks = packed.rdd
     blocks = blocks.coalesce(max(spark.sparkContext.defaultParallelism, -(-n_rows // MAX_ROWS_PER_TASK)))
 
-    def counts_of(splits, open_nodes):
+    n_cells = n_classes * n_bins
+
+    def counts_of(splits, open_nodes, level):
         """Cell counts of every open node and slot to try, from the rows of one task."""
 
         def count(given):
-            given = list(given)
-            if not given:
-                return
-            labels = np.concatenate([np.frombuffer(r["labels"], np.int32) for r in given])
-            bins = np.concatenate([np.frombuffer(r["bins"], np.uint8).reshape(width, -1) for r in given], axis=1)
-            cells = labels * np.int32(n_bins) + bins
-            sizes = [(r["block"], len(r["labels"]) // 4) for r in given]
-            for tree in range(n_trees):
-                if not open_nodes.value[tree]:
+            blocks = [(r["block"], np.frombuffer(r["labels"], np.int32), np.frombuffer(r["bins"], np.uint8).reshape(width, -1))
+                      for r in given]
+            chunks = [(block, labels[i:i + ROWS_AT_ONCE], np.ascontiguousarray(bins[:, i:i + ROWS_AT_ONCE]))
+                      for block, labels, bins in blocks for i in range(0, len(labels), ROWS_AT_ONCE)]
+            for tree in range(n_trees) if chunks else ():
+                tried = {node: np.random.default_rng([seed, tree, node, 1]).choice(width, n_tried, replace=False)
+                         for node in sorted(open_nodes.value[tree])}
+                if not tried:
                     continue
-                drawn = [np.random.default_rng([seed, tree, block]).poisson(rate, size) for block, size in sizes]
-                waiting = [(1, np.repeat(np.arange(len(labels)), np.concatenate(drawn)))]
-                while waiting:
-                    node, own = waiting.pop()
-                    if (tree, node) in splits.value:
-                        slot, goes_left = splits.value[tree, node]
-                        left = goes_left[bins[slot][own]]
-                        waiting += [(2 * node, own[left]), (2 * node + 1, own[~left])]
-                    elif node in open_nodes.value[tree] and len(own):
-                        tried = np.random.default_rng([seed, tree, node, 1]).choice(width, n_tried, replace=False)
-                        for slot in tried.tolist():
-                            yield (tree, node), (slot, *counted(cells[slot][own], n_classes * n_bins))
+                routes = Routes.of_tree(splits.value[tree], tried, n_bins)
+                draws = {block: np.random.default_rng([seed, tree, block]) for block, _, _ in blocks}
+
+                def drawn_cells():
+                    for block, labels, bins in chunks:
+                        # As many rows as a Poisson draw says, each any row of the chunk: so every row has its own Poisson weight.
+                        n_drawn = draws[block].poisson(rate * len(labels))
+                        own = draws[block].integers(0, len(labels), n_drawn, np.uint16).astype(np.int64)
+                        yield routes.cells(labels, bins, own, level, n_bins, n_cells)
+
+                found, counts = counted(drawn_cells(), len(tried) * n_tried * n_cells)
+                ends = np.searchsorted(found, np.arange(len(tried) * n_tried + 1) * n_cells)
+                for i, (node, slots) in enumerate(tried.items()):
+                    for j, slot in enumerate(slots.tolist(), i * n_tried):
+                        part = slice(ends[j], ends[j + 1])
+                        if part.start < part.stop:
+                            yield (tree, node), (slot, (found[part] - j * n_cells).astype(np.int32), counts[part])
 
         return count
 
@@ -200,10 +259,14 @@ def grow_forest(indexed: DataFrame, classifier: RandomForestClassifier, n_rows:
             n_open = sum(map(len, open_nodes.values()))
             if not n_open:
                 break
-            splits = spark.sparkContext.broadcast({k: (x.slot, x.goes_left) for k, x in nodes.items() if x.slot >= 0})
+            known = {tree: {} for tree in range(n_trees)}
+            for (tree, node), own in sorted(nodes.items()):
+                if own.slot >= 0:
+                    known[tree][node] = own.slot, own.goes_left
+            splits = spark.sparkContext.broadcast(known)
             wanted = spark.sparkContext.broadcast(open_nodes)
             tasks = max(spark.sparkContext.defaultParallelism, -(-n_open // NODES_PER_TASK))
-            counts = blocks.mapPartitions(counts_of(splits, wanted))
+            counts = blocks.mapPartitions(counts_of(splits, wanted, level))
             chosen = counts.partitionBy(tasks, lambda key: key[0] + key[1] * n_trees).mapPartitions(choose).collect()
             open_nodes = {tree: set() for tree in range(n_trees)}
             for (tree, node), (slot, gain, goes_left, classes, totals, left) in chosen:

@@ -56,6 +56,7 @@ class TargetData:
     test: DataFrame
     examples: DataFrame | None = None
     input_partitions: int | None = None
+    tickets: DataFrame | None = None
 
     @property
     def features(self) -> list[str]:
@@ -73,7 +74,7 @@ class TargetData:
             examples = examples.repartition(cores)
         cached = examples.persist(StorageLevel.MEMORY_AND_DISK)
         return TargetData(self.target, self.dictionary, _period(cached, TRAINING_YEARS),
-                          _period(cached, HOLDOUT_YEARS), cached, self.input_partitions)
+                          _period(cached, HOLDOUT_YEARS), cached, self.input_partitions, self.tickets)
 
     def release(self) -> None:
         if self.examples is not None:
@@ -97,14 +98,14 @@ def prepare(spark: SparkSession, folder: str, target: str, dictionary: DataFrame
     # Partitions of the file scan (planning only, no job): tells whether the input is spread.
     n_in = rows.rdd.getNumPartitions()
     return TargetData(target, dictionary, _period(examples, TRAINING_YEARS), _period(examples, HOLDOUT_YEARS),
-                      examples, n_in)
+                      examples, n_in, rows)
 
 
 def fit_target(data: TargetData, settings: ForestSettings, n_rows: int | None = None) -> FittedForest:
     """Fit the forest pipeline on the training examples; the result keeps the dictionaries."""
-    # Persisted examples are counted where they lie, so the fit needs no copy of its own for that.
-    if n_rows is None and data.examples is not None and data.examples.is_cached:
-        n_rows = data.train.count()
+    # Every ticket gives one example, and counting tickets reads none of their attributes.
+    if n_rows is None and data.tickets is not None:
+        n_rows = _period(data.tickets, TRAINING_YEARS).count()
     return fit_forest(data.train, settings, target=data.target, feature_names=data.features,
                       dictionary=data.dictionary, n_rows=n_rows)
 
