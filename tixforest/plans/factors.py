@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES
+from tixforest.operators.dictionary import attribute_values, decode, encode, number_values
+from tixforest.operators.frequent_sets import frequent_sets
 from tixforest.operators.profile import most_frequent
 from tixforest.plans.history import fiscal_year_bounds, issue_date
 from tixforest.plans.inputs import tickets
@@ -140,40 +143,26 @@ def single_attribute_predictors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _item_value(items: str, number: int):
-    """The value of column ``number`` among a set's items, null if it has none."""
-    own = F.filter(items, lambda x: x.startswith(f"{number}:"))
-    return F.substr(F.try_element_at(own, F.lit(1)), F.lit(3))
-
-
 def violation_patterns(spark: SparkSession, folder: str, min_share: float = 0.001) -> DataFrame:
     """Combinations of attribute values that go with a violation, each with its confidence and lift.
 
     A pattern is a violation code with one or more conditions; it is listed if at least ``min_share``
     of all rows have them all. ``n_matching`` counts the rows with the conditions whatever the code.
-    Null is never a condition. Frequent sets are found by FP-growth, which spreads them over tasks
-    by item and never forms a combination that is too rare."""
+    Null is never a condition. Values that are too rare by themselves get no id, so that no
+    combination with them is ever formed."""
     ensure_checkpoint_dir(spark)
     columns = ("violation_code", *CONDITIONS)
-    # An item is a value with its column's number in front.
-    items = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{i}:"), F.col(c))) for i, c in enumerate(columns)]
-    rows = tickets(spark, folder).select(F.array_compact(F.array(*items)).alias("items")).persist()
-    try:
-        total = rows.count()
-        # Half a row less than needed, so that rounding can't shift the limit.
-        needed = max(math.ceil(Fraction(str(min_share)) * total), 1)
-        share = (needed - 0.5) / total if total else 1.0
-        found = FPGrowth(minSupport=share, minConfidence=1.0).fit(rows).freqItemsets.checkpoint()
-    finally:
-        rows.unpersist()
-    conditions = F.array_sort(F.filter("items", lambda x: ~x.startswith("0:")))
-    sets = found.select(_item_value("items", 0).alias("code"), conditions.alias("conditions"), F.col("freq").alias("n"))
-    codes = sets.where(F.size("conditions") == 0).select("code", F.col("n").alias("n_code"))
-    matching = sets.where(F.col("code").isNull()).select("conditions", F.col("n").alias("n_matching"))
-    patterns = sets.where(F.col("code").isNotNull() & (F.size("conditions") > 0)).join(matching, "conditions").join(codes, "code")
-    values = [_item_value("conditions", i).alias(c) for i, c in enumerate(columns) if i]
+    rows = tickets(spark, folder).select(*columns)
+    total = rows.count()
+    needed = max(math.ceil(Fraction(str(min_share)) * total), 1)
+    values = attribute_values(rows, columns).where(F.col("value").isNotNull()).groupBy("attribute", "value").count()
+    dictionary = number_values(values.where(F.col("count") >= needed).select("attribute", "value"))
+    sets = frequent_sets(encode(rows, dictionary, columns), total, needed)
+    codes = sets.where(reduce(and_, [F.col(c) < 0 for c in CONDITIONS])).select("violation_code", F.col("n").alias("n_code"))
+    matching = sets.where(F.col("violation_code") < 0).drop("violation_code").withColumnRenamed("n", "n_matching")
+    patterns = sets.where(F.col("violation_code") >= 0).join(matching, list(CONDITIONS)).join(codes, "violation_code")
     confidence = F.col("n") / F.col("n_matching")
-    return patterns.select(
-        F.col("code").alias("violation_code"), *values, F.col("n").alias("n_rows"), "n_matching",
+    return decode(patterns, dictionary, columns).select(
+        *columns, F.col("n").alias("n_rows"), "n_matching",
         confidence.alias("confidence"), (confidence / (F.col("n_code") / F.lit(total))).alias("lift"),
     )
