@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import shutil
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.test_versions import _rows as delivered_rows
+from tixforest.attributes import ATTRIBUTES
 from tixforest.operators.misspelling import fold_name, one_error_apart
 from tixforest.operators.versions import current_versions, join_as_of, known_at, version_history
+from tixforest.plans.factors import pair_counts
 from tixforest.plans.inputs import holdout_tickets, training_tickets
 from tixforest.streaming.attribute_drift import read_drift, start_watching, training_shares, weekly_drift
 from tixforest.streaming.sources import run_to_end
@@ -42,6 +45,20 @@ def test_rows_meet_the_version_of_their_time(spark):
         assert (r["version"] or 0) == known
 
 
+def test_pairs_are_counted_by_value_number(spark):
+    rng = random.Random(7)
+    rows = [(rng.random() < 0.3, *(rng.randrange(3) for _ in ATTRIBUTES)) for _ in range(200)]
+    table = spark.createDataFrame(rows, ", ".join(["late boolean", *(f"{a} long" for a in ATTRIBUTES)]))
+    expected = Counter()
+    for late, *values in rows:
+        for (a, x), (b, y) in combinations(zip(ATTRIBUTES, values), 2):
+            expected[a, b, x, y, late] += 1
+    found = pair_counts(table, F.col("late")).collect()
+    assert len(found) == len({key[:4] for key in expected})
+    for r in found:
+        assert [r["n_before"], r["n_after"]] == [expected[(*r[:4], late)] for late in (False, True)]
+
+
 def one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1

@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tixforest.attributes import ATTRIBUTES
@@ -17,7 +17,7 @@ from tixforest.operators.dictionary import attribute_values, decode, encode, num
 from tixforest.operators.frequent_sets import frequent_sets
 from tixforest.operators.profile import most_frequent
 from tixforest.plans.history import fiscal_year_bounds, issue_date
-from tixforest.plans.inputs import tickets
+from tixforest.plans.inputs import all_year_dictionary, tickets
 from tixforest.session import ensure_checkpoint_dir
 from tixforest.sources.extracts import ALL_YEARS, HOLDOUT_YEARS
 
@@ -99,6 +99,18 @@ def ticket_rate_by_place_and_hour(spark: SparkSession, folder: str) -> DataFrame
                          (per_hour / average).alias("ratio"))
 
 
+def pair_counts(encoded: DataFrame, held_out: Column) -> DataFrame:
+    """For every two attributes ``a`` and ``b``, how many rows have each pair of value numbers: those not
+    ``held_out`` as ``n_before``, the others as ``n_after``. Names are added only once the rows are counted."""
+    names = list(combinations(ATTRIBUTES, 2))
+    pairs = [F.struct(F.lit(i).alias("pair"), F.col(a).alias("value_a"), F.col(b).alias("value_b")) for i, (a, b) in enumerate(names)]
+    rows = encoded.select(held_out.alias("held_out"), F.inline(F.array(*pairs)))
+    counts = rows.groupBy("pair", "value_a", "value_b").agg(
+        F.count_if(~F.col("held_out")).alias("n_before"), F.count_if("held_out").alias("n_after"))
+    a, b = (F.get(F.array(*[F.lit(own[i]) for own in names]), F.col("pair")) for i in (0, 1))
+    return counts.select(a.alias("a"), b.alias("b"), "value_a", "value_b", "n_before", "n_after")
+
+
 def single_attribute_predictors(spark: SparkSession, folder: str) -> DataFrame:
     """How well each attribute alone foretells each other one in FY2023.
 
@@ -107,14 +119,9 @@ def single_attribute_predictors(spark: SparkSession, folder: str) -> DataFrame:
     order). ``gain`` compares the accuracy with always guessing the most frequent value."""
     ensure_checkpoint_dir(spark)
     held_out = F.col("fiscal_year").isin(list(HOLDOUT_YEARS))
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("value_a"), F.col(b).alias("value_b"))
-        for a, b in combinations(ATTRIBUTES, 2)
-    ]
-    rows = tickets(spark, folder).select(held_out.alias("held_out"), F.explode(F.array(*pairs)).alias("pair"))
-    counts = rows.groupBy("pair").agg(
-        F.count_if(~F.col("held_out")).alias("n_before"), F.count_if("held_out").alias("n_after")
-    ).select("pair.*", "n_before", "n_after").checkpoint()
+    # Value numbers sort like the values, null first, and take a fraction of their room.
+    rows = encode(tickets(spark, folder).select("fiscal_year", *ATTRIBUTES), all_year_dictionary(spark, folder))
+    counts = pair_counts(rows, held_out).checkpoint()
     either_way = counts.selectExpr("a attribute", "b target", "value_a value", "value_b outcome", "n_before", "n_after")
     either_way = either_way.union(counts.selectExpr("b", "a", "value_b", "value_a", "n_before", "n_after"))
 
